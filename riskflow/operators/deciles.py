@@ -53,8 +53,9 @@ def bins_table(spark: SparkSession, bins: Sequence[Bins]) -> DataFrame:
 
 def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and feature: ``feature_no``, from 1, and ``value``, as a 32-bit float."""
+    # Spark takes int to float for lossless and would skip it, hence the innermost cast.
     pairs = ", ".join(
-        f"{number}, CAST(CAST(`{name}` AS float) AS double)"
+        f"{number}, double(float(double(`{name}`)))"
         for number, name in enumerate(features, start=1)
     )
     return rows.select(*keep, F.expr(f"stack({len(features)}, {pairs}) AS (feature_no, value)"))

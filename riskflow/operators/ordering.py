@@ -37,7 +37,8 @@ def with_insertion_point(
         further = found + (1 << bit)
         reached = F.try_element_at(boundaries, further) <= value
         rows = rows.withColumn(name, F.when(reached, further).otherwise(found))
-    return rows
+    # A filter pushed through the steps would triple in size with each; a generator stops it.
+    return rows.withColumn(name, F.explode(F.array(found)))
 
 
 @dataclass(frozen=True)

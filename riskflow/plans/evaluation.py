@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskflow.operators.bootstrap import gain_interval
 from riskflow.operators.comparison import FAILED, NOT_PROMOTED, PROMOTED, contest, mean_score_t_test
 from riskflow.operators.precision import estimated_average_precision, precision_recall
+from riskflow.sources.registry import Registry
 from riskflow.sources.sinks import replace_table
 from riskflow.sources.tables import read_table
 from riskflow.workspace import new_work_folder
@@ -48,7 +49,7 @@ def promotion_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("challenger_wins"), PROMOTED)
         .otherwise(NOT_PROMOTED)
     )
-    runs = read_table(spark, data_dir, "training_runs")
+    runs = Registry(spark, data_dir).runs().select("run_id", "run_state", "training_cutoff")
     decisions = runs.join(contest(_scores(spark, data_dir), _BY_RUN), "run_id", "left").select(
         "run_id",
         "training_cutoff",
