@@ -38,9 +38,12 @@ def clean_applications(raw: RawApplications) -> DataFrame:
     return cleaning.number_and_date(inspected.where(F.col("fault").isNull()), usable_count)
 
 
-def prepare_raw_files(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
+def prepare_raw_files(
+    spark: SparkSession, source_dir: str, path: str, numbered: bool = True
+) -> DataFrame:
     """Replace the table at ``path`` by the cleaned content of the raw files, and return it."""
-    return store_training_table(clean_applications(read_raw_files(spark, source_dir)), path)
+    raw = read_raw_files(spark, source_dir, numbered)
+    return store_training_table(clean_applications(raw), path)
 
 
 def quarantine(raw: RawApplications, path: str) -> DataFrame:
@@ -76,14 +79,18 @@ def drift_batch_rows(training_rows: DataFrame, after: date = DRIFT_BATCH_AFTER)
 
 
 def build_training_table(
-    spark: SparkSession, source_dir: str, output_dir: str, period: MockPeriod = MockPeriod()
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    period: MockPeriod = MockPeriod(),
+    numbered: bool = True,
 ) -> DataFrame:
     """Clean the raw files, add the mock period, and store the table and the drift test batch.
 
     Returns rows and label rate per origin and year of the stored table. Both outputs are
     replaced as a whole, so a stopped run is simply started again.
     """
-    base = materialize(clean_applications(read_raw_files(spark, source_dir)))
+    base = materialize(clean_applications(read_raw_files(spark, source_dir, numbered)))
     extended = extend_with_mock_period(base, period)
     stored = store_training_table(extended, table_path(output_dir, "training_rows"))
     write_first_batch(drift_batch_rows(stored), f"{output_dir}/{DRIFT_BATCH_FILE}")

@@ -17,6 +17,20 @@ def yearly_label_rates(rows: DataFrame, group_by: Sequence[str] = ()) -> DataFra
     )
 
 
+def calibration(scored: DataFrame, band_count: int = 20) -> DataFrame:
+    """Mean ``probability`` against the observed label rate, in equally wide bands of probability.
+
+    Class weights make a model overstate the risk; this tells what a given answer really means.
+    """
+    band_no = F.least(F.floor(F.col("probability") * band_count), F.lit(band_count - 1))
+    return scored.groupBy((band_no / band_count).alias("band_start")).agg(
+        F.count("*").alias("row_count"),
+        F.sum("label").alias("positives"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("label_rate"),
+    )
+
+
 def class_mix(rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Per group, the share of positives and the weight that would balance the classes."""
     size, positives = F.count("*"), F.count_if(F.col("label") == 1)

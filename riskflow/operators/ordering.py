@@ -10,12 +10,12 @@ Once chosen they are constants in the plan, so a task that runs again sees the s
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 MIN_ROWS_PER_RANGE = 2_000
 MAX_ROWS_PER_RANGE = 1_000_000
@@ -27,27 +27,20 @@ _SAMPLE_PER_RANGE = 20
 def with_insertion_point(
     rows: DataFrame, name: str, value: Column, boundaries: Column, max_boundaries: int
 ) -> DataFrame:
-    """Add how many entries of the sorted array ``boundaries`` are at most ``value``.
+    """Add how many entries of the sorted array ``boundaries`` are at most ``value``."""
 
-    This is a binary search, unrolled so that it stays in generated code.
-    """
-    found = F.col(name)
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(max_boundaries.bit_length())):
-        further = found + (1 << bit)
-        reached = F.try_element_at(boundaries, further) <= value
-        rows = rows.withColumn(name, F.when(reached, further).otherwise(found))
-    # A filter pushed through the steps would triple in size with each; a generator stops it.
-    return rows.withColumn(name, F.explode(F.array(found)))
+    def boundary_ahead(step: int) -> Column:
+        return F.get(boundaries, F.expr(f"{name} + {step - 1}"))
+
+    return _binary_search(rows, name, value, boundary_ahead, max_boundaries)
 
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """A sort order cut into at most ``MAX_RANGES`` consecutive ranges."""
+    """A sort order cut into at most ``MAX_RANGES`` consecutive ranges at ascending JSON keys."""
 
-    keys: tuple[str, ...]
-    cuts: Column
-    cut_count: int
+    key_type: StructType
+    cuts: Sequence[str]
 
     @classmethod
     def balanced(cls, rows: DataFrame, keys: Sequence[str], row_count: int) -> KeyRanges:
@@ -56,29 +49,32 @@ class KeyRanges:
         wanted = max(tasks * _RANGES_PER_TASK, row_count // MAX_ROWS_PER_RANGE)
         ranges = min(wanted, row_count // MIN_ROWS_PER_RANGE, MAX_RANGES)
         key_rows = rows.select(*keys)
-        cuts = _sample_cuts(key_rows, ranges, row_count) if ranges > 1 else []
-        literal = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_rows.schema))
-        return cls(tuple(keys), literal, len(cuts))
+        return cls(key_rows.schema, _sample_cuts(key_rows, ranges, row_count) if ranges > 1 else [])
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``range_no``, which counts from 0 and never decreases along the sort order."""
-        key = F.struct(*self.keys)
-        return with_insertion_point(rows, "range_no", key, self.cuts, self.cut_count)
+
+        def cut_ahead(step: int) -> Column:
+            # Each step holds only the cuts that it can meet, so the plan holds each cut once.
+            reachable = _json_array(self.cuts[step - 1 :: 2 * step], self.key_type)
+            return F.get(reachable, F.expr(f"shiftright(range_no, {step.bit_length()})"))
+
+        key = F.struct(*self.key_type.names)
+        return _binary_search(rows, "range_no", key, cut_ahead, len(self.cuts))
 
     def continues_before(self, prefix: Sequence[str]) -> Column:
         """Whether the previous range may hold rows that equal this one in the leading keys."""
-        return self._matches_cut(F.col("range_no") - 1, prefix)
+        return self._matches_cut("range_no - 1", prefix)
 
     def continues_after(self, prefix: Sequence[str]) -> Column:
         """Whether the next range may hold rows that equal this one in the leading keys."""
-        return self._matches_cut(F.col("range_no"), prefix)
+        return self._matches_cut("range_no", prefix)
 
-    def _matches_cut(self, cut_no: Column, prefix: Sequence[str]) -> Column:
-        cut = F.get(self.cuts, cut_no)
-        matches = cut.isNotNull()
-        for name in prefix:
-            matches &= cut[name].eqNullSafe(F.col(name))
-        return matches
+    def _matches_cut(self, cut_no: str, prefix: Sequence[str]) -> Column:
+        if not prefix:
+            return F.lit(True)
+        leading = _json_array(self.cuts, self.key_type[: len(prefix)])
+        return F.get(leading, F.expr(cut_no)).eqNullSafe(F.struct(*prefix))
 
 
 def with_running_totals(
@@ -107,7 +103,7 @@ def with_running_totals(
         {name: F.sum(amount).over(so_far) for name, amount in running.items()}
         | {name: F.sum(amount).over(piece) for name, amount in overall.items()}
     )
-    if not ranges.cut_count:
+    if not ranges.cuts:
         return totals.drop("range_no")
 
     # Only the first and the last group of a range reach beyond it, so however many groups
@@ -142,6 +138,25 @@ def with_ordinal(
     return counted.withColumn(name, F.col(name) - 1)
 
 
+def _binary_search(
+    rows: DataFrame, name: str, value: Column, ahead: Callable[[int], Column], size: int
+) -> DataFrame:
+    """Count the boundaries up to ``value``, in halving steps that stay in generated code.
+
+    ``ahead(step)`` is the last boundary that so long a step would pass, or null beyond the end.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(size.bit_length())):
+        further = F.when(ahead(1 << bit) <= value, F.expr(f"{name} + {1 << bit}"))
+        rows = rows.withColumn(name, F.coalesce(further, name))
+    # A filter pushed through the steps would triple in size with each; a generator stops it.
+    return rows.withColumn(name, F.expr(f"explode(array({name}))"))
+
+
+def _json_array(texts: Sequence[str], element_type: StructType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(element_type))
+
+
 def _sample_cuts(key_rows: DataFrame, ranges: int, row_count: int) -> list[str]:
     """Ascending keys, as JSON, that cut the rows into ``ranges`` parts of about equal size."""
     fraction = min(1.0, ranges * _SAMPLE_PER_RANGE / row_count)

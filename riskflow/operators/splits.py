@@ -152,6 +152,32 @@ class HoldoutSplit:
         side = F.when(self.is_test(), "test").otherwise("train")
         return self.whole.rows.withColumn("split_name", side)
 
+    def overlap(self, features: Sequence[str]) -> DataFrame:
+        """Per label, how many hold-out rows have a twin, equal in all features, among train rows.
+
+        A model can know such rows by heart, so they flatter its hold-out score. Twins are counted
+        per distinct input and never paired up.
+        """
+        counts = [
+            F.expr(f"count_if(split_name = '{side}' AND label = {label}) AS {side}_{label}")
+            for side in ("train", "test")
+            for label in (0, 1)
+        ]
+        inputs = self.named_rows().groupBy(*features).agg(*counts)
+        by_label = inputs.selectExpr(
+            "stack(2, 0, test_0, train_0, 1, test_1, train_1) AS (label, held_out, agreeing)",
+            "train_0 + train_1 AS twins",
+        )
+        return (
+            by_label.where("held_out > 0")
+            .groupBy("label")
+            .agg(
+                F.sum("held_out").alias("test_size"),
+                F.expr("sum(IF(twins > 0, held_out, 0)) AS with_twin"),
+                F.expr("sum(IF(agreeing > 0, held_out, 0)) AS with_agreeing_twin"),
+            )
+        )
+
     def require_holdout(self) -> None:
         if self.test_start is None:
             raise UnusableTrainingData(

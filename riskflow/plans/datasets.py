@@ -1,11 +1,9 @@
 """The training table: reports, splits, scaling, resampling and exports."""
 
 from datetime import date
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskflow.errors import InvalidInput
 from riskflow.jobs.preparation import DRIFT_BATCH_FILE, drift_batch_rows, store_training_table
 from riskflow.operators import resampling, scaling
 from riskflow.operators.label_rates import class_mix, yearly_label_rates
@@ -17,7 +15,7 @@ from riskflow.sources import request_files
 from riskflow.sources.database import Database
 from riskflow.sources.sinks import replace_table
 from riskflow.sources.tables import read_table, rows_before
-from riskflow.workspace import new_work_folder, runs_in_one_process, small_table
+from riskflow.workspace import new_work_folder, small_table
 
 
 def yearly_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +57,11 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_mix(_latest_split(spark, data_dir).named_rows(), ["split_name"])
 
 
+def holdout_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the hold-out repeats train rows, as happens once a table has been resampled."""
+    return _latest_split(spark, data_dir).overlap(FEATURES)
+
+
 def walk_forward_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes, class ratios and class weight of each monthly run, without training anything."""
     splits = holdout_splits(_training_rows(spark, data_dir), MONTHLY_CUTOFFS)
@@ -146,27 +149,12 @@ def export_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_load_and_fetch(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Replace the database's training table, then fetch 2025 and the first day of 2026 from it.
-
-    Without a ``database``, the session's ``spark.riskflow.jdbc.url``, ``.user`` and ``.password``
-    name one. A local session may leave them unset and gets an embedded Derby database.
-    """
-    database = database or _configured_database(spark)
+    """Replace the database's training table, then fetch 2025 and the first day of 2026."""
+    database = database or Database.of_session(spark)
     database.replace_table(_training_rows(spark, data_dir), "training_rows")
     return database.fetch(spark, "training_rows", "loan_date", date(2025, 1, 1), date(2026, 1, 1))
 
 
-def _configured_database(spark: SparkSession) -> Database:
-    url, user, password = [
-        spark.conf.get(f"spark.riskflow.jdbc.{name}", None) for name in ("url", "user", "password")
-    ]
-    if url:
-        return Database(url, user, password)
-    if not runs_in_one_process(spark):
-        raise InvalidInput("set spark.riskflow.jdbc.url to a database that all executors reach")
-    return Database(f"jdbc:derby:{urlparse(new_work_folder(spark, 'derby')).path};create=true")
-
-
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "training_rows")
 

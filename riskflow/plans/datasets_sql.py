@@ -50,6 +50,18 @@ FROM {split_rows()}
 GROUP BY is_test
 """
 
+HOLDOUT_TWINS = f"""
+SELECT label, count(*) AS test_size, count(*) FILTER (has_twin) AS with_twin,
+       count(*) FILTER (has_agreeing_twin) AS with_agreeing_twin
+FROM (
+    SELECT *, bool_or(NOT is_test) OVER (PARTITION BY {FEATURE_COLUMNS}) AS has_twin,
+           bool_or(NOT is_test) OVER (PARTITION BY {FEATURE_COLUMNS}, label) AS has_agreeing_twin
+    FROM {split_rows()}
+)
+WHERE is_test
+GROUP BY label
+"""
+
 MONTHLY_SPLITS = f"""
 SELECT training_cutoff,
        count(*) FILTER (NOT is_test) AS train_size, count(*) FILTER (is_test) AS test_size,

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.jobs import backtests
+from riskflow.model import Model
+from riskflow.operators.label_rates import calibration
 from riskflow.operators.scoring import quality_by_tree_count, with_probability
 from riskflow.plans.periods import LATEST_CUTOFF
 from riskflow.sources.registry import PRODUCTION, Registry
@@ -52,14 +54,15 @@ def score_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model's quality on the rows from its cutoff on, as its trees are added."""
-    registry = Registry(spark, data_dir)
-    version = registry.production_version()
-    rows = read_table(spark, data_dir, "training_rows")
-    unseen = between(rows, "loan_date", since=registry.cutoffs()[version])
-    curve = quality_by_tree_count(unseen, registry.load(version))
+    curve = quality_by_tree_count(*_production_trial(spark, data_dir))
     return curve.select("n_trees", "log_loss", "average_precision")
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label rate behind each band of the production model's answers, from its cutoff on."""
+    return calibration(with_probability(*_production_trial(spark, data_dir)))
+
+
 def backtest_versions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each stored version ages: its quality on every month of data from its cutoff on."""
     rows = read_table(spark, data_dir, "training_rows")
@@ -85,6 +88,13 @@ def replay_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.replay_contests(rows, Registry(spark, data_dir))
 
 
+def _production_trial(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Model]:
+    """The rows that the production model was not trained on, and that model."""
+    registry, rows = Registry(spark, data_dir), read_table(spark, data_dir, "training_rows")
+    version = registry.production_version()
+    return between(rows, "loan_date", since=registry.cutoffs()[version]), registry.load(version)
+
+
 def _aliased_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = Registry(spark, data_dir)
     return registry.alias_table().join(registry.catalogue(), "model_version")

@@ -61,6 +61,15 @@ SELECT n_trees, log_loss, average_precision
 FROM losses JOIN {quality("staged", "n_trees")} USING (n_trees)
 """
 
+CALIBRATION_BANDS = f"""
+SELECT least(floor(score * 20), 19) / 20 AS band_start, count(*) AS row_count,
+       count(*) FILTER (label = 1) AS positives, avg(score) AS mean_probability,
+       avg(label) AS label_rate
+FROM {_PRODUCTION_SCORES}
+WHERE loan_date >= {PRODUCTION_CUTOFF}
+GROUP BY band_start
+"""
+
 _UNSEEN_ROWS = f"""(
     SELECT training_rows.*, model_version, CAST(date_trunc('month', loan_date) AS DATE) AS loan_month
     FROM training_rows JOIN {VERSIONS} ON training_cutoff <= loan_date

@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Long-running streams checkpoint in every micro-batch; Spark drops those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression makes plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

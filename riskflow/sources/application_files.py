@@ -8,7 +8,9 @@ from pyspark.sql.types import StringType
 
 from riskflow import schemas
 from riskflow.functions.cells import is_missing
+from riskflow.operators.ordering import with_ordinal
 from riskflow.sources.tables import read_table
+from riskflow.workspace import materialize
 
 # Standard CSV: a header line, and a quote inside a cell is doubled.
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
@@ -26,8 +28,8 @@ class RawApplications(NamedTuple):
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV file or a folder of them, with missing markers as nulls and other text as it is.
 
-    A header or a record that does not fit the schema fails the read. Cells may hold line breaks,
-    so each file is read by one task: deliver a large export as many files.
+    A header, in any case, or a record that does not fit the schema fails the read. Cells may hold
+    line breaks, so each file is read by one task: deliver a large export as many files.
     """
     rows = (
         spark.read.schema(schema)
@@ -44,10 +46,23 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, **_KEEP_SPACES).csv(path)
 
 
-def read_raw_files(spark: SparkSession, source_dir: str) -> RawApplications:
+def read_unnumbered_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Like ``read_csv``, for a plain export: it has no ``line_no`` and calls the label ``Default``.
+
+    The records are numbered by file name, then by their place in the file.
+    """
+    exported = schema.removeprefix("line_no bigint, ").replace("defaulted", "`default`")
+    rows = read_csv(spark, path, exported).withColumnRenamed("default", "defaulted")
+    origin = {"file": F.input_file_name(), "place": F.monotonically_increasing_id()}
+    numbered = with_ordinal(materialize(rows.withColumns(origin)), "line_no", list(origin))
+    return numbered.select("line_no", *rows.columns)
+
+
+def read_raw_files(spark: SparkSession, source_dir: str, numbered: bool = True) -> RawApplications:
     """Read ``applications_train.csv``, ``applications_test.csv``, ``application_labels.csv``."""
+    read = read_csv if numbered else read_unnumbered_csv
     return RawApplications(
-        *[read_csv(spark, f"{source_dir}/{name}.csv", schemas.TABLES[name]) for name in _NAMES]
+        *[read(spark, f"{source_dir}/{name}.csv", schemas.TABLES[name]) for name in _NAMES]
     )
 
 

@@ -212,8 +212,11 @@ class Registry:
         return read_or_empty(self.spark, table_path(self.root, name), schemas.TABLES[name])
 
     def _append(self, name: str, records: Iterable[Mapping[str, Any]]) -> None:
+        path = table_path(self.root, name)
+        if files.is_file(self.spark, path):
+            raise InvalidInput(f"{path} is a single file and cannot grow; copy the registry first")
         one_file = small_table(self.spark, records, schemas.TABLES[name]).coalesce(1)
-        one_file.write.mode("append").parquet(table_path(self.root, name))
+        one_file.write.mode("append").parquet(path)
 
     @staticmethod
     def _collect(rows: DataFrame) -> list[Row]:

@@ -22,6 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Let ``spark.sql`` see those standard tables that the folder holds, under their names."""
+    for name in TABLES:
+        if files.exists(spark, table_path(data_dir, name)):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

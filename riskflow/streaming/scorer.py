@@ -25,9 +25,9 @@ def start_scorer(
     """
     deployment = deploy(registry, None)
 
-    def answer(batch: DataFrame) -> None:
+    def serve_batch(batch: DataFrame) -> None:
         nonlocal deployment
         deployment = deploy(registry, deployment)
         serve(batch, deployment, store)
 
-    return start_stream(requests, answer, store.root, every)
+    return start_stream(requests, serve_batch, store.root, every)

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from riskflow.session import build_session
+from riskflow.sources.prediction_log import ServingStore
+from riskflow.sources.registry import Registry
+from riskflow.sources.tables import read_table
 from tests import awkward_tables
 
 
@@ -28,22 +31,33 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def tiny_dir(data_root):
-    return str(data_root / "sf0.001")
+def awkward_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward_tables.write_all(folder)
+    return str(folder)
 
 
 @pytest.fixture(scope="session")
-def sample_dir(data_root):
-    return str(data_root / "sf0.01")
+def training_rows(spark, awkward_dir):
+    return read_table(spark, awkward_dir, "training_rows")
 
 
-@pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    awkward_tables.write_all(folder)
-    return str(folder)
+@pytest.fixture
+def registry(spark, awkward_dir, tmp_path):
+    """A changeable copy of the awkward registry, with version 9 in production."""
+    return Registry(spark, awkward_dir).copy_to(str(tmp_path / "registry"))
+
+
+@pytest.fixture
+def empty_registry(spark, tmp_path):
+    return Registry(spark, str(tmp_path / "empty-registry"))
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return ServingStore(spark, str(tmp_path / "store"))

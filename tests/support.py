@@ -1,6 +1,6 @@
 """Building small inputs and comparing results."""
 
-import math
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from riskflow.schemas import TABLES
 
@@ -29,10 +30,30 @@ def table_records(data_dir, name):
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
-def deliver(folder, file_name, rows, schema):
-    """Put one Parquet file into a folder, as an upstream system would."""
+def column(rows, name):
+    return [row[name] for row in rows]
+
+
+def deliver(data_dir, name, rows):
+    """Add one Parquet file to a table, as an upstream system would."""
+    folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / file_name)
+    schema = to_arrow_schema(StructType.fromDDL(TABLES[name]))
+    file_name = f"delivery-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / file_name)
+
+
+def fail_once(monkeypatch, owner, name, when=lambda *arguments: True):
+    """Make the first matching call of a function raise, as if the job had been stopped there."""
+    original = getattr(owner, name)
+
+    def failing(*arguments):
+        if not when(*arguments):
+            return original(*arguments)
+        monkeypatch.setattr(owner, name, original)
+        raise RuntimeError("stopped by the test")
+
+    monkeypatch.setattr(owner, name, failing)
 
 
 def assert_same_rows(found, expected):
@@ -64,10 +85,5 @@ def _tolerant(value):
 
 def _order(record):
     values = [record[name] for name in sorted(record)]
-    floats = [value for value in values if isinstance(value, float) and not math.isnan(value)]
-    exact = [str(value) for value in values if not isinstance(value, float) and not _has_zone(value)]
-    return exact, floats
-
-
-def _has_zone(value):
-    return getattr(value, "tzinfo", None) is not None
+    exact = [str(value) for value in values if not isinstance(value, float | datetime)]
+    return exact, [value for value in values if isinstance(value, float)]
