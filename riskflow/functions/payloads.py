@@ -1,12 +1,13 @@
 """Reading request bodies and logged features with Spark's own JSON parser.
 
-Read as text, ``true`` and ``"true"`` look alike, and so do an object and a string that holds one.
-Bodies are therefore parsed with a space put after every quote character. That keeps valid JSON
-valid and invalid JSON invalid, but every string and every key now starts with a space, which
-no number, boolean or object does. Numeric strings still convert, since padding is allowed.
+Most bodies hold plain numbers and are parsed once, straight into doubles. The others are read
+again as text. As text, ``true`` and ``"true"`` look alike, and so do an object and a string that
+holds one. Bodies are therefore parsed with a space put after every quote character. That keeps
+valid JSON valid and invalid JSON invalid, but every string and every key now starts with a space,
+which no number, boolean or object does. Numeric strings still convert, since padding is allowed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,32 +20,39 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
-_ENVELOPE = "parts array<struct<` instances` string, last boolean>>, unreadable string"
 _FEATURE_KEYS = tuple(f" {name}" for name in FEATURES)
+_INSTANCES_KEY = " instances"
 
 
-def instance_texts(body: Column, endpoint: Column) -> Column:
-    """A request's instances, in the form that the other functions of this module take.
+def instance_values(body: Column, endpoint: Column) -> Column:
+    """For each instance of a request, its valid values in feature order; the others are null.
 
     Null if the body is not exactly one JSON object; empty for a batch without instances.
     """
-    spaced = F.replace(body, F.lit('"'), F.lit('" '))
-
-    def instances_of(envelope: Column) -> Column:
-        request, closing = F.get(envelope["parts"], 0), F.get(envelope["parts"], 1)
-        well_formed = envelope["unreadable"].isNull() & request.isNotNull() & closing["last"]
-        listed = request[" instances"]
-        return F.when(
-            well_formed,
-            F.when(endpoint == "single", F.array(F.btrim(spaced, F.lit(" \t\r\n"))))
+    numbers = columns_of_type(_FEATURE_KEYS, "double")
+
+    def plain_instances(request: Column) -> Column:
+        listed = F.transform(request[_INSTANCES_KEY], _in_feature_order)
+        alone = F.when(endpoint == "single", F.array(_in_feature_order(request)))
+        return F.transform(F.coalesce(alone, listed, F.array()), _finite_only)
+
+    plain = _read_body(body, f"{numbers}, `{_INSTANCES_KEY}` array<struct<{numbers}>>")
+    texts = feature_texts(instance_texts(body, endpoint))
+    return F.coalesce(_if_present(plain, plain_instances), F.transform(texts, _valid_values))
+
+
+def instance_texts(body: Column, endpoint: Column) -> Column:
+    """Like ``instance_values``, but each instance as text for the functions below."""
+
+    def instances_of(request: Column) -> Column:
+        listed = request[_INSTANCES_KEY]
+        return (
+            F.when(endpoint == "single", F.array(F.btrim(_spaced(body), F.lit(" \t\r\n"))))
             .when(listed.startswith("["), F.from_json(listed, "array<string>"))
-            .otherwise(F.array()),
+            .otherwise(F.array())
         )
 
-    # Spark stops reading after the first value. The closing part is reached only if nothing
-    # follows the body, and no body can forge it, because its key has no leading space.
-    wrapped = F.concat(F.lit('{"parts":['), spaced, F.lit(',{"last":true}]}'))
-    return F.transform(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT)), instances_of)[0]
+    return _if_present(_read_body(body, f"`{_INSTANCES_KEY}` string"), instances_of)
 
 
 def feature_texts(instances: Column) -> Column:
@@ -54,18 +62,7 @@ def feature_texts(instances: Column) -> Column:
     """
     schema = columns_of_type(_FEATURE_KEYS, "string")
     objects = F.transform(instances, lambda text: F.from_json(_if_object(text), schema))
-    return F.transform(objects, lambda fields: F.array(*[fields[key] for key in _FEATURE_KEYS]))
-
-
-def valid_values(texts: Column) -> Column:
-    """One instance's feature texts as numbers: finite decimals and booleans; the rest null."""
-    numbers = F.transform(
-        texts,
-        lambda text: F.coalesce(
-            decimal_number(text), F.when(text == "true", 1.0).when(text == "false", 0.0)
-        ),
-    )
-    return F.transform(numbers, lambda number: F.when(is_finite(number), number))
+    return F.transform(objects, _in_feature_order)
 
 
 def instance_keys(instance: Column) -> Column:
@@ -79,5 +76,44 @@ def logged_values(features: Column | str, names: Sequence[str] = FEATURES) -> Co
     return F.from_json(features, columns_of_type(names, "double"), _STRICT)
 
 
+def _read_body(body: Column, fields: str) -> Column:
+    """The body as a struct; null unless it is exactly one object and fits the fields' types."""
+    # Spark stops reading after the first value. The closing part is reached only if nothing
+    # follows the body, and no body can forge it, because its key has no leading space.
+    wrapped = F.concat(F.lit('{"parts":['), _spaced(body), F.lit(',{"last":true}]}'))
+    schema = f"parts array<struct<{fields}, last boolean>>, unreadable string"
+
+    def first_part(envelope: Column) -> Column:
+        is_whole = envelope["unreadable"].isNull() & F.get(envelope["parts"], 1)["last"]
+        return F.when(is_whole, F.get(envelope["parts"], 0))
+
+    return _if_present(F.from_json(wrapped, schema, _STRICT), first_part)
+
+
+def _if_present(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, or null for null. The value is computed once, however often it is used."""
+    return F.transform(F.array(value), lambda once: F.when(once.isNotNull(), use(once)))[0]
+
+
+def _spaced(body: Column) -> Column:
+    return F.replace(body, F.lit('"'), F.lit('" '))
+
+
+def _in_feature_order(fields: Column) -> Column:
+    return F.array(*[fields[key] for key in _FEATURE_KEYS])
+
+
+def _valid_values(texts: Column) -> Column:
+    def number(text: Column) -> Column:
+        boolean = F.when(text == "true", 1.0).when(text == "false", 0.0)
+        return boolean.otherwise(decimal_number(text))
+
+    return _finite_only(F.transform(texts, number))
+
+
+def _finite_only(numbers: Column) -> Column:
+    return F.transform(numbers, lambda number: F.when(is_finite(number), number))
+
+
 def _if_object(text: Column) -> Column:
     return F.when(text.startswith("{"), text)

@@ -29,23 +29,27 @@ def probability(model: Model) -> Column:
     return model_probability(_inputs(model.feature_names))
 
 
-def probability_by_version(models: Mapping[str, Model], version: Column | str) -> Column:
-    """Like ``probability``, with each row naming its model. Unknown versions give null."""
+def probabilities_by_version(models: Mapping[str, Model], versions: Column | str) -> Column:
+    """An array with the probability of each model that a row names in the array ``versions``.
+
+    A row goes to Python once, however many models score it. Unknown versions give null.
+    """
     predictors = {name: _predictor(model, [model.tree_count]) for name, model in models.items()}
     feature_names = sorted({name for model in models.values() for name in model.feature_names})
 
-    @F.arrow_udf("double")
-    def version_probability(versions: pa.Array, inputs: pa.Array) -> pa.Array:
-        encoded = versions.dictionary_encode(null_encoding="encode")
-        codes = encoded.indices.to_numpy()
-        answers = np.full(len(inputs), np.nan)
-        for code, name in enumerate(encoded.dictionary.to_pylist()):
+    @F.arrow_udf("array<double>")
+    def version_probabilities(wanted: pa.Array, inputs: pa.Array) -> pa.Array:
+        names = wanted.flatten().dictionary_encode(null_encoding="encode")
+        codes, row_nos = names.indices.to_numpy(), wanted.value_parent_indices().to_numpy()
+        answers = np.full(len(names), np.nan)
+        for code, name in enumerate(names.dictionary.to_pylist()):
             if name in predictors:
                 chosen = np.flatnonzero(codes == code)
-                answers[chosen] = predictors[name](inputs.take(chosen))[0]
-        return pa.array(answers, from_pandas=True)
+                answers[chosen] = predictors[name](inputs.take(row_nos[chosen]))[0]
+        offsets = np.searchsorted(row_nos, np.arange(len(wanted) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.array(answers, from_pandas=True))
 
-    return version_probability(version, _inputs(feature_names))
+    return version_probabilities(versions, _inputs(feature_names))
 
 
 def staged_probabilities(model: Model) -> Column:

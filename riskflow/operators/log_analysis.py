@@ -12,6 +12,11 @@ from riskflow.functions.payloads import logged_values
 from riskflow.operators.ordering import with_running_totals
 from riskflow.schemas import FEATURES
 
+# In valid JSON, a quote between a word character and a colon can only be the end of a key.
+_KEY_END = r'":(?<=\w":) *+'
+_NUMBER_FIELD = rf"{_KEY_END}-?[0-9][0-9.eE+-]*+"
+_TEXT_FIELD = rf'{_KEY_END}"[^"\\]*+"'
+
 
 def with_logged_values(log: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Replace the JSON column ``features`` by one double per feature, parsing each row once."""
@@ -22,23 +27,23 @@ def with_logged_values(log: DataFrame, features: Sequence[str] = FEATURES) -> Da
 def field_census(log: DataFrame) -> DataFrame:
     """Per ``model_version`` and dotted ``field_path``, how often and when it was logged.
 
-    A row with a single opening brace is flat, and Spark lists its keys. Only the other rows go
-    to Python, because no SQL expression descends to an unknown depth.
+    No SQL expression descends to an unknown depth, so Python walks the objects. It sees few of
+    them: with their values blanked, rows collapse into a handful of shapes before the shuffle.
     """
-    may_nest = F.col("features").like("%{%{%")
-    kept = ["model_version", "logged_at"]
-    entries = F.explode(F.from_json("features", "map<string, variant>")).alias("field_path", "leaf")
-    is_number = F.schema_of_variant("leaf").rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    flat = log.where(~may_nest).select(*kept, entries)
-    leaves = flat.select(*kept, "field_path", is_number.alias("is_number")).unionByName(
-        log.where(may_nest).select(*kept, F.inline(_nested_leaves(F.col("features"))))
-    )
-    return leaves.groupBy("model_version", "field_path").agg(
-        F.count("*").alias("row_count"),
-        F.count_if("is_number").alias("number_count"),
+    without_numbers = F.regexp_replace("features", _NUMBER_FIELD, '":0')
+    shape = F.regexp_replace(without_numbers, _TEXT_FIELD, '":""')
+    shapes = log.groupBy("model_version", shape.alias("shape")).agg(
+        F.count("*").alias("rows"),
         F.min("logged_at").alias("first_seen"),
         F.max("logged_at").alias("last_seen"),
     )
+    leaves = shapes.select("*", F.inline(_nested_leaves(F.col("shape"))))
+    return leaves.groupBy("model_version", "field_path").agg(
+        F.sum("rows").alias("row_count"),
+        F.expr("sum(IF(is_number, rows, 0)) AS number_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
 
 
 def with_instance_numbers(log: DataFrame) -> DataFrame:

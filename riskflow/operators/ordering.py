@@ -160,9 +160,8 @@ def _json_array(texts: Sequence[str], element_type: StructType) -> Column:
 def _sample_cuts(key_rows: DataFrame, ranges: int, row_count: int) -> list[str]:
     """Ascending keys, as JSON, that cut the rows into ``ranges`` parts of about equal size."""
     fraction = min(1.0, ranges * _SAMPLE_PER_RANGE / row_count)
-    sample = F.sort_array(F.collect_list(F.struct("*")))
-    cuts = F.transform(
-        F.sequence(F.lit(1), F.lit(ranges - 1)),
-        lambda cut_no: F.to_json(F.get(sample, (cut_no / ranges * F.size(sample)).cast("int"))),
-    )
-    return key_rows.sample(fraction, seed=0).agg(F.array_compact(cuts)).first()[0]
+    sample = key_rows.sample(fraction, seed=0)
+    in_order = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("keys"))
+    cut = f"to_json(get(keys, int(cut_no / {ranges} * size(keys))))"
+    cuts = f"array_compact(transform(sequence(1, {ranges - 1}), cut_no -> {cut}))"
+    return in_order.selectExpr(cuts).first()[0]

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.functions.trees import probability, probability_by_version, staged_probabilities
+from riskflow.functions.trees import probabilities_by_version, probability, staged_probabilities
 from riskflow.model import Model
 from riskflow.operators.checks import require_columns
 from riskflow.operators.precision import score_quality
@@ -24,8 +24,11 @@ def quality_by_version(
 
     ``versions`` is an array that names the models by which a row is to be scored.
     """
-    listed = rows.withColumn("model_version", F.explode(versions.cast("array<string>")))
-    scored = listed.withColumn("score", probability_by_version(models, "model_version"))
+    scored = (
+        rows.withColumn("model_version", versions.cast("array<string>"))
+        .withColumn("score", probabilities_by_version(models, "model_version"))
+        .select("label", *group_by, F.inline(F.arrays_zip("model_version", "score")))
+    )
     return score_quality(scored, ["model_version", *group_by])
 
 
