@@ -113,10 +113,11 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
     reference = (_training_rows(spark, args), Registry(spark, args.registry))
     log = stream_table(spark, args.data, "prediction_logs")
     requests = stream_table(spark, args.data, "api_requests")
+    folder, every = args.folder, args.every
     streams = [
-        DailyBinCounts(spark, f"{args.folder}/bin-counts").start(log, *reference, args.every),
-        DriftStatus(spark, f"{args.folder}/drift", _policy(args)).start(log, *reference, args.every),
-        RequestOutcomeCounts(spark, f"{args.folder}/requests").start(requests, args.every),
+        DailyBinCounts(spark, f"{folder}/bin-counts").start(log, *reference, every),
+        DriftStatus(spark, f"{folder}/drift", _policy(args)).start(log, *reference, every),
+        RequestOutcomeCounts(spark, f"{folder}/requests").start(requests, every),
     ]
     while streams:
         streams = [stream for stream in streams if not stream.awaitTermination(timeout=1)]

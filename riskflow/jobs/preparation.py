@@ -14,7 +14,7 @@ from riskflow.sources.application_files import RawApplications, read_raw_files
 from riskflow.sources.request_files import write_first_batch
 from riskflow.sources.sinks import replace_table
 from riskflow.sources.tables import table_path
-from riskflow.workspace import collect_bounded, materialize
+from riskflow.workspace import collect_bounded, stage
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ _MAX_YEARS = 1_000_000
 def clean_applications(raw: RawApplications) -> DataFrame:
     """The usable applications as numbered, dated training rows. Logs why the others dropped."""
     candidates = cleaning.label_and_stack(*raw)
-    inspected = materialize(cleaning.clean_or_fault(cleaning.inspect(candidates)))
+    inspected = stage(cleaning.clean_or_fault(cleaning.inspect(candidates)))
     counts = dict(collect_bounded(inspected.groupBy("fault").count(), _MAX_FAULT_KINDS, "faults"))
     usable_count = counts.pop(None, 0)
     logger.info("kept %d applications, dropped %d", usable_count, sum(counts.values()))
@@ -90,7 +90,7 @@ def build_training_table(
     Returns rows and label rate per origin and year of the stored table. Both outputs are
     replaced as a whole, so a stopped run is simply started again.
     """
-    base = materialize(clean_applications(read_raw_files(spark, source_dir, numbered)))
+    base = stage(clean_applications(read_raw_files(spark, source_dir, numbered)))
     extended = extend_with_mock_period(base, period)
     stored = store_training_table(extended, table_path(output_dir, "training_rows"))
     write_first_batch(drift_batch_rows(stored), f"{output_dir}/{DRIFT_BATCH_FILE}")

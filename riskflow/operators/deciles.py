@@ -16,13 +16,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskflow.errors import SizeLimitExceeded
 from riskflow.functions.cells import is_finite
 from riskflow.operators.ordering import with_insertion_point
-from riskflow.workspace import collect_bounded, small_table
+from riskflow.workspace import broadcast_if_small, collect_bounded, small_table
 
 BIN_COUNT = 10
-MAX_BIN_SETS = 100_000
 SKETCH_RANK_ERROR = 0.0005
 
 BINS_SCHEMA = (
@@ -46,8 +44,7 @@ class Bins(NamedTuple):
 
 
 def bins_table(spark: SparkSession, bins: Sequence[Bins]) -> DataFrame:
-    """The bins as a DataFrame that is small enough to broadcast."""
-    _require_few(len(bins))
+    """The bins as a DataFrame."""
     return small_table(spark, [entry._asdict() for entry in bins], BINS_SCHEMA)
 
 
@@ -104,13 +101,10 @@ def _nested_bins(
     rows: DataFrame, features: Sequence[str], cutoffs: Sequence[date | None]
 ) -> list[Bins]:
     """Bins of growing references: a row is in the one numbered ``since`` and in all later ones."""
-    bin_sets = len(cutoffs) * len(features)
-    _require_few(bin_sets)
     values = feature_values(rows, features, ["since"]).where(is_finite(F.col("value")))
     values = values.withColumn("band", F.expr(_BAND))
     band_key = ["feature_no", "band"]
 
-    # At most two bands per edge and bin set, so this table may be broadcast.
     reference = Window.partitionBy("cutoff_no", "feature_no")
     decile_bands = (
         _counts_by_span(values, band_key, len(cutoffs))
@@ -121,11 +115,14 @@ def _nested_bins(
         .select("cutoff_no", *band_key, "n_reference", F.col("below").alias("below_band"))
     )
 
-    in_decile_bands = values.join(F.broadcast(decile_bands), band_key, "left_semi")
+    # An edge lies between two values, so it needs at most two bands.
+    most_bands = 2 * (BIN_COUNT + 1) * len(cutoffs) * len(features)
+    decile_bands = broadcast_if_small(decile_bands, most_bands * len(decile_bands.columns))
+    in_decile_bands = values.join(decile_bands, band_key, "left_semi")
     band = Window.partitionBy("cutoff_no", *band_key).orderBy("value")
     neighbours = (
         _counts_by_span(in_decile_bands, [*band_key, "value"], len(cutoffs))
-        .join(F.broadcast(decile_bands), band_key)
+        .join(decile_bands, band_key)
         .where(F.col("cutoff_no").between(F.col("since"), F.col("through")))
         .withColumn("below", F.col("below_band") + F.sum("size").over(band) - F.col("size"))
         .where(_holds_a_decile())
@@ -134,7 +131,7 @@ def _nested_bins(
     )
     found = {
         (row.cutoff_no, row.feature_no): _interpolate(row.n_reference, row.ties)
-        for row in collect_bounded(neighbours, bin_sets, "bin sets")
+        for row in collect_bounded(neighbours, len(cutoffs) * len(features), "bin sets")
     }
     return [
         Bins(cutoff, feature_no, feature, *found.get((cutoff_no, feature_no), ()))
@@ -180,8 +177,3 @@ def _interpolate(size: int, ties: Sequence[Row]) -> tuple[int, list[float], list
         values_below.append(below_low if high == low else rank + 1)
     counts = [upper - lower for lower, upper in pairwise([*values_below[:-1], size])]
     return size, edges, counts
-
-
-def _require_few(bin_sets: int) -> None:
-    if bin_sets > MAX_BIN_SETS:
-        raise SizeLimitExceeded(f"expected at most {MAX_BIN_SETS} pairs of cutoff and feature")

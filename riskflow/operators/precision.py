@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.operators.ordering import with_insertion_point, with_running_totals
-from riskflow.workspace import broadcast_if_small, materialize
+from riskflow.workspace import broadcast_if_small, materialize, stage
 
 SKETCH_THRESHOLDS = 2_000
 _SKETCH_ACCURACY_PER_THRESHOLD = 10
-_MAX_BROADCAST_THRESHOLDS = 4_000_000
 
 
 def precision_steps(
@@ -32,7 +31,7 @@ def precision_steps(
     )
     positives = F.col("step_positives")
     return with_running_totals(
-        materialize(steps).withColumn("descending", -F.col("score")),
+        stage(steps).withColumn("descending", -F.col("score")),
         order_by=["descending"],
         running={"step_no": F.lit(1), "flagged": F.col("step_rows"), "true_positives": positives},
         overall={"group_positives": positives} if with_group_positives else None,
@@ -92,17 +91,10 @@ def estimated_average_precision(
     quantiles = F.percentile_approx(
         F.when(F.col("label") == 1, score), levels, threshold_count * _SKETCH_ACCURACY_PER_THRESHOLD
     )
-    thresholds = scored.groupBy(*group_by).agg(quantiles.alias("thresholds"))
-    placed = with_insertion_point(
-        scored.join(
-            broadcast_if_small(thresholds, _MAX_BROADCAST_THRESHOLDS // threshold_count),
-            list(group_by),
-        ),
-        "passed",
-        score,
-        F.col("thresholds"),
-        threshold_count + 1,
-    )
+    thresholds = materialize(scored.groupBy(*group_by).agg(quantiles.alias("thresholds")))
+    lookup = broadcast_if_small(thresholds, thresholds.count() * threshold_count)
+    joined = scored.join(lookup, list(group_by))
+    placed = with_insertion_point(joined, "passed", score, F.col("thresholds"), threshold_count + 1)
     at_threshold = F.get("thresholds", F.col("passed") - 1).eqNullSafe(score)
     cells = placed.groupBy(*group_by, "passed", at_threshold.alias("at_threshold")).agg(
         F.count("*").alias("cell_rows"), F.sum("label").alias("cell_positives")

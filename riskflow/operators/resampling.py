@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskflow.functions.draws import DEFAULT_SEED, coin_flip, uniform_below
 from riskflow.operators.ordering import with_ordinal
 from riskflow.schemas import FEATURES
-from riskflow.workspace import materialize
+from riskflow.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ def extend_with_mock_period(base: DataFrame, period: MockPeriod) -> DataFrame:
         rows.select(F.lit(origin).alias("origin"), "draw_no", *copied)
         for origin, rows in origins.items()
     ]
-    extended = materialize(reduce(DataFrame.unionByName, parts))
+    extended = stage(reduce(DataFrame.unionByName, parts))
     numbered = with_ordinal(extended, "row_id", ["loan_date", "origin", "draw_no"])
     return numbered.select("row_id", "origin", *copied)
 

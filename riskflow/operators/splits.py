@@ -121,7 +121,8 @@ class Timeline:
             row_count=sum(count.size for count in days),
         ).selectExpr("loan_date", "row_id", "seen - 1 AS place", "positives_seen - label")
         wanted = " OR ".join(f"loan_date = DATE '{day}' AND place = {at}" for day, at in places)
-        found = collect_bounded(ranked.where(wanted), len(places), "boundary rows")
+        # Exactly one row per place. A limit would make Spark rank the ranges in successive waves.
+        found = ranked.where(wanted).collect()
         return {places[row.loan_date, row.place]: Position(*row) for row in found}
 
     def require_both_classes(self) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskflow.functions.statistics import array_total, stability_index
 from riskflow.operators.deciles import BIN_COUNT, Bins, bins_table, feature_values
 from riskflow.schemas import FEATURES
-from riskflow.workspace import collect_bounded
+from riskflow.workspace import broadcast_if_small, collect_bounded
 
 INSUFFICIENT = "insufficient"
 FAILED = "failed"
@@ -55,7 +55,7 @@ def histograms(rows: DataFrame, bins: Sequence[Bins], group_by: Sequence[str] =
     bin_no = F.expr(f"IF(value >= edges[0] AND value <= edges[{BIN_COUNT}], {passed}, NULL)")
     return (
         feature_values(rows, features, group_by)
-        .join(F.broadcast(edges), key)
+        .join(broadcast_if_small(edges, len(bins) * (BIN_COUNT + 1)), key)
         .withColumn("bin_no", bin_no)
         .groupBy(*group_by, "feature_no")
         .agg(

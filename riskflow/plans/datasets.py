@@ -107,8 +107,8 @@ def fit_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and hold-out rows, both scaled with the statistics of the train rows."""
     split = _latest_split(spark, data_dir)
-    scaled = scaling.standardize(split.named_rows(), scaling.fit_scaler(split.train.rows))
-    return scaled.select("row_id", "split_name", *FEATURES)
+    scaler = scaling.fit_scaler(split.train.rows) if split.train.size else {}
+    return scaling.standardize(split.named_rows(), scaler).select("row_id", "split_name", *FEATURES)
 
 
 def bootstrap_resample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ WINDOW class AS (PARTITION BY label)
 
 CLASS_BALANCE = f"""
 SELECT {_SPLIT_NAME}, count(*) AS row_count, count(*) FILTER (label = 1) AS positives,
-       avg(label) AS positive_ratio, (row_count - positives) / nullif(positives, 0) AS positive_weight,
+       avg(label) AS positive_ratio,
+       (row_count - positives) / nullif(positives, 0) AS positive_weight,
        CAST(count(DISTINCT label) AS INTEGER) AS n_classes
 FROM {split_rows()}
 GROUP BY is_test

@@ -27,7 +27,7 @@ from riskflow.sources.prediction_log import logged_between
 from riskflow.sources.registry import Registry
 from riskflow.sources.tables import between, read_table, stream_table
 from riskflow.streaming.monitors import DailyBinCounts, DriftStatus
-from riskflow.workspace import new_work_folder, small_table
+from riskflow.workspace import broadcast_if_small, new_work_folder, small_table
 
 _POLICY = DriftPolicy()
 
@@ -117,7 +117,8 @@ def psi_by_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = registry.versions().select("model_version", F.explode("feature_names").alias("name"))
     feature_no = F.array_position(F.lit(list(FEATURES)), F.col("name")).cast("int")
     expected = inputs.join(versions, "model_version").select(*key, feature_no.alias("feature_no"))
-    served = with_logged_values(log.join(F.broadcast(versions), "model_version"))
+    known = broadcast_if_small(versions, len(key) * len(cutoffs))
+    served = with_logged_values(log.join(known, "model_version"))
     counts = expected.join(histograms(served, bins, key), expected.columns, "left")
     return compare_histograms(counts, bins, key).select(
         "model_version",

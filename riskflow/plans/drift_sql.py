@@ -6,7 +6,6 @@ from riskflow.plans.shared_sql import (
     FEATURE_COLUMNS,
     MONTHLY_CUTOFFS,
     PRODUCTION,
-    PRODUCTION_CUTOFF,
     VERSIONS,
     production_at,
     scored,
@@ -93,7 +92,8 @@ def _comparing(
                     WHEN max(psi) > 0.05 THEN 'drift' ELSE 'stable' END AS status,
                IF(status = 'drift', arg_min(feature, feature_no) FILTER (psi > 0.05), NULL)
                    AS first_feature,
-               IF(status = 'drift', arg_min(psi, feature_no) FILTER (psi > 0.05), NULL) AS first_psi,
+               IF(status = 'drift', arg_min(psi, feature_no) FILTER (psi > 0.05), NULL)
+                   AS first_psi,
                IF(status IN ('drift', 'stable'), max(psi), NULL) AS max_psi
         FROM indices
         GROUP BY case_key, cutoff, n_reference, n_recent

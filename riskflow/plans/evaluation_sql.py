@@ -30,7 +30,7 @@ SELECT run_id, training_cutoff, coalesce(row_count, 0) AS test_size,
        round(CAST(average_precision AS DECIMAL(15, 14)), 4) || ' vs '
            || round(CAST(champion_precision AS DECIMAL(15, 14)), 4) AS comparison,
        CASE WHEN run_state = 'FAILED' OR test_size = 0 THEN 'failed'
-            WHEN coalesce(champion_precision < average_precision, true) THEN 'promoted_to_production'
-            ELSE 'not_promoted_to_production' END AS status
+            WHEN champion_precision >= average_precision THEN 'not_promoted_to_production'
+            ELSE 'promoted_to_production' END AS status
 FROM training_runs LEFT JOIN ({PRECISION_BY_RUN}) USING (run_id)
 """

@@ -35,7 +35,7 @@ def production_model_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promote_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The aliases of a registry copy after promoting its newest version, which is safe to repeat."""
+    """A registry copy's aliases after promoting its newest version, which is safe to repeat."""
     registry = Registry(spark, data_dir).copy_to(new_work_folder(spark, "registry"))
     newest = registry.newest_version()
     registry.promote(newest)

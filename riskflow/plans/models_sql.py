@@ -71,7 +71,8 @@ GROUP BY band_start
 """
 
 _UNSEEN_ROWS = f"""(
-    SELECT training_rows.*, model_version, CAST(date_trunc('month', loan_date) AS DATE) AS loan_month
+    SELECT training_rows.*, model_version,
+           CAST(date_trunc('month', loan_date) AS DATE) AS loan_month
     FROM training_rows JOIN {VERSIONS} ON training_cutoff <= loan_date
 )"""
 
@@ -112,7 +113,8 @@ standings AS (
     FROM standings JOIN queue USING (turn)
     LEFT JOIN measures ours USING (training_cutoff, model_version)
     LEFT JOIN measures theirs
-        ON theirs.training_cutoff = queue.training_cutoff AND theirs.model_version = champion_version
+        ON theirs.training_cutoff = queue.training_cutoff
+        AND theirs.model_version = champion_version
 )
 SELECT queue.model_version, coalesce(ours.row_count, 0) AS test_size, ours.average_precision,
        champion_version, theirs.average_precision AS champion_precision,

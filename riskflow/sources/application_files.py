@@ -10,7 +10,7 @@ from riskflow import schemas
 from riskflow.functions.cells import is_missing
 from riskflow.operators.ordering import with_ordinal
 from riskflow.sources.tables import read_table
-from riskflow.workspace import materialize
+from riskflow.workspace import stage
 
 # Standard CSV: a header line, and a quote inside a cell is doubled.
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
@@ -54,7 +54,7 @@ def read_unnumbered_csv(spark: SparkSession, path: str, schema: str) -> DataFram
     exported = schema.removeprefix("line_no bigint, ").replace("defaulted", "`default`")
     rows = read_csv(spark, path, exported).withColumnRenamed("default", "defaulted")
     origin = {"file": F.input_file_name(), "place": F.monotonically_increasing_id()}
-    numbered = with_ordinal(materialize(rows.withColumns(origin)), "line_no", list(origin))
+    numbered = with_ordinal(stage(rows.withColumns(origin)), "line_no", list(origin))
     return numbered.select("line_no", *rows.columns)
 
 

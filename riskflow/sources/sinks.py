@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 
 from riskflow.errors import InvalidInput
 from riskflow.sources import files
-from riskflow.workspace import collect_bounded, small_table
+from riskflow.workspace import broadcast_if_small, collect_bounded, small_table
 
-ROWS_PER_FILE = 2_000_000
+MIN_ROWS_PER_WRITER = 1_000
+MAX_ROWS_PER_WRITER = 2_000_000
 MAX_PARTITIONS_PER_APPEND = 100_000
 
 
@@ -86,24 +87,31 @@ class KeyedTable:
         return keys.where(F.col(self.key).between(min(lowest), max(highest)))
 
     def append(self, rows: DataFrame) -> None:
-        """Add unseen rows. A partition gets as many writers and files as its size calls for."""
+        """Add unseen rows.
+
+        The partitions are laid end to end and cut into equal shares, one per writing task. Small
+        partitions share a task, and a crowded one is spread over many by a hash of the key.
+        """
         partition = self.partition_by[0]
         sizes = dict(_per_partition(rows.groupBy(partition).count()))
         if not sizes:
             return
-        file_counts = {value: math.ceil(size / ROWS_PER_FILE) for value, size in sizes.items()}
-        large = [(value, count) for value, count in file_counts.items() if count > 1]
-        salt = F.lit(0)
-        if large:
-            files_here = F.create_map(*map(F.lit, chain.from_iterable(large)))[F.col(partition)]
-            salt = F.pmod(F.xxhash64(self.key), files_here)
-        writers = max(
-            math.ceil(sum(sizes.values()) / ROWS_PER_FILE),
-            min(sum(file_counts.values()), self.spark.sparkContext.defaultParallelism),
+        *starts, total = accumulate(sizes.values(), initial=0)
+        spans = small_table(
+            self.spark,
+            [
+                {partition: value, "start": start, "size": size}
+                for (value, size), start in zip(sizes.items(), starts, strict=True)
+            ],
+            f"{partition} {rows.schema[partition].dataType.simpleString()}, start long, size long",
         )
+        even_share = math.ceil(total / self.spark.sparkContext.defaultParallelism)
+        share = min(max(even_share, MIN_ROWS_PER_WRITER), MAX_ROWS_PER_WRITER)
+        writer_no = F.expr(f"int((start + pmod(xxhash64({self.key}), size)) DIV {share})")
         (
-            rows.select(*self.columns)
-            .repartition(writers, F.col(partition), salt)
+            rows.join(broadcast_if_small(spans, 3 * len(sizes)), partition)
+            .repartitionById(math.ceil(total / share), writer_no)
+            .select(*self.columns)
             .sortWithinPartitions(*self.partition_by, self.key)
             .write.partitionBy(*self.partition_by)
             .mode("append")

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskflow.functions.dates import utc_day, utc_month
 from riskflow.jobs.monitoring import reference_bins, served_inputs
 from riskflow.operators import validation
-from riskflow.operators.deciles import BINS_SCHEMA, MAX_BIN_SETS, Bins, bins_table
+from riskflow.operators.deciles import BINS_SCHEMA, Bins, bins_table
 from riskflow.operators.stability import BIN_COLUMNS, DriftPolicy, compare_histograms, histograms
 from riskflow.schemas import FEATURES
 from riskflow.sources.registry import Registry
@@ -138,7 +138,7 @@ def _pinned_bins(training_rows: DataFrame, registry: Registry, folder: str) -> l
     in a new folder.
     """
     spark, path = registry.spark, f"{folder}/bins"
-    stored = collect_bounded(read_or_empty(spark, path, BINS_SCHEMA), MAX_BIN_SETS, "bin sets")
+    stored = collect_bounded(read_or_empty(spark, path, BINS_SCHEMA), len(FEATURES), "bin sets")
     if stored:
         return sorted(Bins(*row) for row in stored)
     cutoff = registry.production_cutoff()

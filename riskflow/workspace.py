@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from riskflow.errors import InvalidInput, SizeLimitExceeded
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_VALUES = 4_000_000
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -47,11 +48,18 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, for plans that read them several times."""
+    """Compute ``rows`` once into a checkpoint, which Spark can drop when it is no longer used."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table, for plans that count them or reread a few columns."""
+    folder = new_work_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a result that is small by design. More than ``max_rows`` is an error."""
     collected = rows.take(max_rows + 1)
@@ -60,10 +68,9 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     return collected
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Prepare a join side: broadcast up to ``max_rows`` rows, shuffle beyond that."""
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+def broadcast_if_small(rows: DataFrame, value_count: int) -> DataFrame:
+    """Prepare a join side that holds so many values: broadcast a small one, shuffle a large one."""
+    return F.broadcast(rows) if value_count <= MAX_BROADCAST_VALUES else rows.hint("merge")
 
 
 def small_table(

@@ -14,16 +14,16 @@ ODD_NUMBERS = [
     *[" 12 ", "+12", "012", "1.2e1", "4500.", ".5", "-0.9", "\t7\n", "7\r\n", "1E3", "1e-400"],
     *["inf", "-Infinity", "+INF", "1e400", "2147483647.9", "2147483648", "-2147483648.5"],
     *["2147487297", "11000", "11000.5", "1.0d", "1f", "1,250", "1_000", "0x1A", "0x1p3", "True"],
-    *["１２", "١٢", "$", " ", ".", "e5", "1e", "--1", "1 2", " 12", "na", "NAN"],
+    *["１２", "١٢", "$", " ", ".", "e5", "1e", "--1", "1 2", "\u00a012", "na", "NAN"],
 ]
 ODD_LEVELS = [
     *["Secondary", "POST GRAD", "Graduation dropout", "junior_secondary", "Graduation"],
-    *[" Secondary", "Post  Grad", "Post Grad", "Doctorate", "ÉCOLE NORMALE", "N/A", None],
+    *[" Secondary", "Post  Grad", "Post\u00a0Grad", "Doctorate", "ÉCOLE NORMALE", "N/A", None],
 ]
 ODD_TEXTS = [
-    *['say "hi"', '"', '""', "a,b", "back\\slash", "ends in \\", '\\"', "two\nlines", "dos\r\nlines"],
+    *['say "hi"', '"', '""', "a,b", "back\\slash", "ends in \\", '\\"', "two\nlines"],
     *["mac\rlines", "\n", "\r", "  padded  ", "\ttab", "#hash", "Zoë 漢字 🙂", "007", "x" * 9000],
-    *["﻿mark", "a b", "nul\x00byte"],
+    *["\ufeffmark", "a\u2028b", "nul\x00byte", "dos\r\nlines"],
 ]
 ODD_LABELS = ["1.0", " 0 ", "-0", "1e0", "2", "0.5", "yes", "inf", "NA", None]
 
@@ -153,7 +153,7 @@ def _requests(chance):
     ]
     batches = [
         *[f'{{"instances": [{good}, {one}, {good}]}}' for one in instances],
-        *[f'{{"instances": {listed}}}' for listed in ("[]", "null", good, "3", f'"[{{}}]"')],
+        *[f'{{"instances": {listed}}}' for listed in ("[]", "null", good, "3", '"[{}]"')],
         f'{{"Instances": [{good}]}}',
         f'{{"instances": [], "instances": [{good}]}}',
         f'{{"instances": [{good}], "instances": 1}}',

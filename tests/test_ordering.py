@@ -61,7 +61,8 @@ def test_thousands_of_ranges_still_make_a_workable_plan(spark, monkeypatch):
 
 @pytest.mark.parametrize("count", [0, 1, 500])
 def test_ordinals_have_no_gaps(spark, count):
-    numbered = ordering.with_ordinal(small_table(spark, skewed_rows(count), SCHEMA), "no", ["place"])
+    rows = small_table(spark, skewed_rows(count), SCHEMA)
+    numbered = ordering.with_ordinal(rows, "no", ["place"])
     assert column(records(numbered.orderBy("place")), "no") == list(range(count))
 
 

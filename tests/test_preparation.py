@@ -26,9 +26,10 @@ def export_without_line_numbers(data_dir, folder):
     for name in ("applications_train", "applications_test", "application_labels"):
         rows = sorted(table_records(data_dir, name), key=lambda row: row.pop("line_no"))
         header = [heading.replace("defaulted", "default").title() for heading in rows[0]]
-        (folder / f"{name}.csv").mkdir(parents=True)
+        export = folder / f"{name}.csv"
+        export.mkdir(parents=True)
         for file_name, part in {"a.csv": rows[:40], "b.csv": rows[40:]}.items():
-            with open(folder / f"{name}.csv" / file_name, "w", newline="", encoding="utf-8") as file:
+            with open(export / file_name, "w", newline="", encoding="utf-8") as file:
                 csv.writer(file).writerows([header, *[row.values() for row in part]])
 
 
@@ -65,7 +66,8 @@ def test_an_absent_column_is_named(spark, awkward_dir):
 
 def test_the_whole_preparation_reports_exact_totals(spark, sample_dir):
     labels = ask_duckdb(sample_dir, applications_sql.PREPARED_APPLICATIONS)["label"].to_pylist()
-    report, totals = applications.raw_files_to_training_table(spark, sample_dir).collect(), Counter()
+    report = applications.raw_files_to_training_table(spark, sample_dir).collect()
+    totals = Counter()
     for row in report:
         totals[row.origin] += row.row_count
     size = len(labels)

@@ -2,6 +2,7 @@
 
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,11 +35,12 @@ def test_overlapping_deliveries_leave_each_row_once(archive, log):
 
 
 def test_a_crowded_day_is_written_by_several_tasks(archive, log, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 200)
+    monkeypatch.setattr(sinks, "MAX_ROWS_PER_WRITER", 200)
     archive.append(log)
     files = {day.name: list(day.glob("*.parquet")) for day in (tmp_path / "archive").glob("log*")}
-    assert len(files.pop("log_date=2025-11-25")) > 2
-    assert {len(of_day) for of_day in files.values()} == {1}
+    crowded = [pq.read_metadata(file).num_rows for file in files.pop("log_date=2025-11-25")]
+    assert len(crowded) > 5 and max(crowded) < 260
+    assert sum(map(len, files.values())) <= len(files) + 2
 
 
 def test_a_time_range_reads_only_its_own_days(archive, log, tmp_path):
@@ -83,6 +85,12 @@ def test_an_unreachable_database_is_retried_and_then_fails(spark, tmp_path, capl
     assert caplog.text.count("failed on attempt") == 3
 
 
+def test_a_cluster_must_name_its_database(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(InvalidInput, match="jdbc.url"):
+        Database.of_session(spark)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     assert workspace.new_work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
@@ -99,9 +107,9 @@ def test_a_result_beyond_its_bound_fails_instead_of_being_cut(spark):
 
 
 def test_a_join_side_is_broadcast_only_within_its_bound(spark):
-    def plan(max_rows):
-        side = workspace.broadcast_if_small(spark.range(10), max_rows)
+    def plan(value_count):
+        side = workspace.broadcast_if_small(spark.range(10), value_count)
         return physical_plan(spark.range(100).join(side, "id"))
 
-    assert "BroadcastHashJoin" in plan(10)
-    assert "Broadcast" not in plan(9)
+    assert "BroadcastHashJoin" in plan(workspace.MAX_BROADCAST_VALUES)
+    assert "Broadcast" not in plan(workspace.MAX_BROADCAST_VALUES + 1)
