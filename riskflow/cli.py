@@ -25,6 +25,7 @@ from riskflow.operators.stability import FAILED, DriftPolicy
 from riskflow.plans.catalog import named_queries
 from riskflow.plans.models import production_model_info
 from riskflow.session import build_session
+from riskflow.sources.application_files import CsvLayout
 from riskflow.sources.database import Database
 from riskflow.sources.prediction_log import ServingStore
 from riskflow.sources.registry import Registry
@@ -36,15 +37,17 @@ from riskflow.streaming.scorer import start_scorer
 
 logger = logging.getLogger(__name__)
 
+_FAILURE = monitoring.EXIT_CODES[FAILED]
+
 
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Replace the training table by the cleaned content of the three raw CSV files."""
-    numbered = not args.unnumbered
+    layout = CsvLayout(numbered=not args.unnumbered, line_breaks=not args.single_line)
     if args.mock_period:
-        preparation.build_training_table(spark, args.source, args.data, numbered=numbered).show()
+        preparation.build_training_table(spark, args.source, args.data, layout=layout).show()
     else:
         path = table_path(args.data, "training_rows")
-        preparation.prepare_raw_files(spark, args.source, path, numbered)
+        preparation.prepare_raw_files(spark, args.source, path, layout)
 
 
 def load_database(spark: SparkSession, args: Namespace) -> None:
@@ -111,7 +114,10 @@ def backfill_checks(spark: SparkSession, args: Namespace) -> None:
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep the daily histograms, the drift status and the request counts up to date."""
     reference = (_training_rows(spark, args), Registry(spark, args.registry))
-    log = stream_table(spark, args.data, "prediction_logs")
+    if args.log_store:
+        log = ServingStore(spark, args.log_store).predictions.stream()
+    else:
+        log = stream_table(spark, args.data, "prediction_logs")
     requests = stream_table(spark, args.data, "api_requests")
     folder, every = args.folder, args.every
     streams = [
@@ -129,9 +135,9 @@ def nightly(spark: SparkSession, args: Namespace) -> None:
     _print_json({"check": asdict(night.report), "run": night.run and night.run.asDict()})
 
 
-def monthly(spark: SparkSession, args: Namespace) -> None:
+def monthly(spark: SparkSession, args: Namespace) -> int:
     """Retrain, then answer the requests from that date on with whichever version serves."""
-    promoted = lifecycle.monthly_run(
+    run = lifecycle.monthly_run(
         _training_rows(spark, args),
         read_table(spark, args.data, "api_requests"),
         Registry(spark, args.registry),
@@ -139,7 +145,10 @@ def monthly(spark: SparkSession, args: Namespace) -> None:
         args.date,
         _recipe(args),
     )
-    _print_json({"promoted": promoted})
+    if run is None:
+        return _FAILURE
+    _print_json(run.asDict())
+    return 0
 
 
 def loop(spark: SparkSession, args: Namespace) -> None:
@@ -176,6 +185,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--output": {"help": "replace this Parquet table by the result instead of showing its top"},
     "--table": {"default": "training_rows", "help": "name of the database table"},
     "--unnumbered": {"action": "store_true", "help": "the files have no line_no column"},
+    "--single-line": {"action": "store_true", "help": "no cell has a line break: split the files"},
     "--mock-period": {"action": "store_true", "help": "add the resampled, drifting period"},
     "--as-received": {"action": "store_true", "help": "use the version in production on receipt"},
     "--every": {"help": "keep running at an interval such as '1 minute'"},
@@ -196,7 +206,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
 _POLICY = "--threshold --min-rows"
 _RECIPE = "--trees --depth --rate --single-fit"
 _COMMANDS = {
-    prepare: "--source --data --unnumbered --mock-period",
+    prepare: "--source --data --unnumbered --single-line --mock-period",
     load_database: "--data --table",
     retrain: f"--data --registry --date {_RECIPE}",
     walk_forward: f"--data --registry --first --last {_RECIPE}",
@@ -206,7 +216,7 @@ _COMMANDS = {
     serve: "--data --registry --store --as-received --every",
     drift_check: f"--data --registry --log-store {_POLICY}",
     backfill_checks: f"--data --registry --log-store --folder --first --last {_POLICY}",
-    monitor: f"--data --registry --folder --every {_POLICY}",
+    monitor: f"--data --registry --log-store --folder --every {_POLICY}",
     nightly: f"--data --registry --log-store --date {_POLICY} {_RECIPE}",
     monthly: f"--data --registry --store --date {_RECIPE}",
     loop: f"--data --registry --store --every {_POLICY} {_RECIPE}",
@@ -224,7 +234,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return args.run(spark or build_session(f"riskflow {args.command}"), args) or 0
     except Exception:
         logger.exception("%s failed", args.command)
-        return monitoring.EXIT_CODES[FAILED]
+        return _FAILURE
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -10,7 +10,7 @@ from riskflow.errors import RiskflowError
 from riskflow.operators import cleaning
 from riskflow.operators.label_rates import yearly_label_rates
 from riskflow.operators.resampling import MockPeriod, extend_with_mock_period
-from riskflow.sources.application_files import RawApplications, read_raw_files
+from riskflow.sources.application_files import CsvLayout, RawApplications, read_raw_files
 from riskflow.sources.request_files import write_first_batch
 from riskflow.sources.sinks import replace_table
 from riskflow.sources.tables import table_path
@@ -39,10 +39,10 @@ def clean_applications(raw: RawApplications) -> DataFrame:
 
 
 def prepare_raw_files(
-    spark: SparkSession, source_dir: str, path: str, numbered: bool = True
+    spark: SparkSession, source_dir: str, path: str, layout: CsvLayout = CsvLayout()
 ) -> DataFrame:
     """Replace the table at ``path`` by the cleaned content of the raw files, and return it."""
-    raw = read_raw_files(spark, source_dir, numbered)
+    raw = read_raw_files(spark, source_dir, layout)
     return store_training_table(clean_applications(raw), path)
 
 
@@ -83,14 +83,14 @@ def build_training_table(
     source_dir: str,
     output_dir: str,
     period: MockPeriod = MockPeriod(),
-    numbered: bool = True,
+    layout: CsvLayout = CsvLayout(),
 ) -> DataFrame:
     """Clean the raw files, add the mock period, and store the table and the drift test batch.
 
     Returns rows and label rate per origin and year of the stored table. Both outputs are
     replaced as a whole, so a stopped run is simply started again.
     """
-    base = stage(clean_applications(read_raw_files(spark, source_dir, numbered)))
+    base = stage(clean_applications(read_raw_files(spark, source_dir, layout)))
     extended = extend_with_mock_period(base, period)
     stored = store_training_table(extended, table_path(output_dir, "training_rows"))
     write_first_batch(drift_batch_rows(stored), f"{output_dir}/{DRIFT_BATCH_FILE}")

@@ -12,9 +12,11 @@ from riskflow.operators.ordering import with_ordinal
 from riskflow.sources.tables import read_table
 from riskflow.workspace import stage
 
-# Standard CSV: a header line, and a quote inside a cell is doubled.
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+# Standard CSV: a header line, and a quote inside a cell is doubled. Unless told otherwise,
+# Spark's parser takes the NUL character for a second escape and drops it.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_RECORDS_PER_FILE = 250_000
 
 _NAMES = ("applications_train", "applications_test", "application_labels")
 
@@ -25,44 +27,49 @@ class RawApplications(NamedTuple):
     labels: DataFrame
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV file or a folder of them, with missing markers as nulls and other text as it is.
+class CsvLayout(NamedTuple):
+    """What an export looks like.
 
-    A header, in any case, or a record that does not fit the schema fails the read. Cells may hold
-    line breaks, so each file is read by one task: deliver a large export as many files.
+    A file that is not ``numbered`` has no ``line_no`` and heads its label ``Default``. A file that
+    may have ``line_breaks`` in its cells is read by one task; any other is split among many.
     """
-    rows = (
-        spark.read.schema(schema)
-        .options(**_DIALECT, **_KEEP_SPACES, multiLine=True)
-        .options(enforceSchema=False, columnPruning=False, mode="FAILFAST")
-        .csv(path)
-    )
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: F.when(~is_missing(name), F.col(name)) for name in texts})
-
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files that ``read_csv`` reads back character for character."""
-    rows.write.options(**_DIALECT, **_KEEP_SPACES).csv(path)
+    numbered: bool = True
+    line_breaks: bool = True
 
 
-def read_unnumbered_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Like ``read_csv``, for a plain export: it has no ``line_no`` and calls the label ``Default``.
+def read_csv(
+    spark: SparkSession, path: str, schema: str, layout: CsvLayout = CsvLayout()
+) -> DataFrame:
+    """Read a CSV file or a folder of them, with missing markers as nulls and other text as it is.
 
-    The records are numbered by file name, then by their place in the file.
+    The read fails on a record that does not fit the schema, and on a header that differs in more
+    than case. Unnumbered records are numbered by file name, then by their place in the file.
     """
+    if layout.numbered:
+        return _read_cells(spark, path, schema, layout)
     exported = schema.removeprefix("line_no bigint, ").replace("defaulted", "`default`")
-    rows = read_csv(spark, path, exported).withColumnRenamed("default", "defaulted")
-    origin = {"file": F.input_file_name(), "place": F.monotonically_increasing_id()}
+    rows = _read_cells(spark, path, exported, layout).withColumnRenamed("default", "defaulted")
+    origin = {
+        "file": F.input_file_name(),
+        "block": F.input_file_block_start(),
+        "place": F.monotonically_increasing_id(),
+    }
     numbered = with_ordinal(stage(rows.withColumns(origin)), "line_no", list(origin))
     return numbered.select("line_no", *rows.columns)
 
 
-def read_raw_files(spark: SparkSession, source_dir: str, numbered: bool = True) -> RawApplications:
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files that ``read_csv`` reads back character for character."""
+    rows.write.options(**_DIALECT, **_KEEP_SPACES, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
+
+
+def read_raw_files(
+    spark: SparkSession, source_dir: str, layout: CsvLayout = CsvLayout()
+) -> RawApplications:
     """Read ``applications_train.csv``, ``applications_test.csv``, ``application_labels.csv``."""
-    read = read_csv if numbered else read_unnumbered_csv
-    return RawApplications(
-        *[read(spark, f"{source_dir}/{name}.csv", schemas.TABLES[name]) for name in _NAMES]
+    return RawApplications._make(
+        read_csv(spark, f"{source_dir}/{name}.csv", schemas.TABLES[name], layout) for name in _NAMES
     )
 
 
@@ -75,3 +82,14 @@ def write_raw_files(raw: RawApplications, source_dir: str) -> None:
 def read_raw_tables(spark: SparkSession, data_dir: str) -> RawApplications:
     """The same records from Parquet tables, each cell with the file's own text."""
     return RawApplications(*[read_table(spark, data_dir, name) for name in _NAMES])
+
+
+def _read_cells(spark: SparkSession, path: str, schema: str, layout: CsvLayout) -> DataFrame:
+    rows = (
+        spark.read.schema(schema)
+        .options(**_DIALECT, **_KEEP_SPACES, multiLine=layout.line_breaks)
+        .options(enforceSchema=False, columnPruning=False, mode="FAILFAST")
+        .csv(path)
+    )
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    return rows.withColumns({name: F.when(~is_missing(name), F.col(name)) for name in texts})

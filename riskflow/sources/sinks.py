@@ -17,6 +17,7 @@ from riskflow.workspace import broadcast_if_small, collect_bounded, small_table
 MIN_ROWS_PER_WRITER = 1_000
 MAX_ROWS_PER_WRITER = 2_000_000
 MAX_PARTITIONS_PER_APPEND = 100_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def replace_table(
@@ -71,13 +72,17 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return read_or_empty(self.spark, self.path, self.schema)
 
+    def stream(self) -> DataFrame:
+        """The rows that the table has and gets later. It must have been appended to once."""
+        return self.spark.readStream.schema(self.schema).parquet(self.path)
+
     def keys_within(self, extents: Sequence[Row]) -> DataFrame | None:
-        """The stored keys near ``(partition, lowest key, highest key)`` triples, if any."""
+        """The stored keys, if any, from ``lowest`` to ``highest`` in each given ``partition``."""
         stored = files.names_in(self.spark, self.path)
         overlap = [
-            (f"{self.path}/{name}", lowest, highest)
-            for value, lowest, highest in extents
-            if (name := f"{self.partition_by[0]}={value}") in stored
+            (f"{self.path}/{name}", extent.lowest, extent.highest)
+            for extent in extents
+            if (name := f"{self.partition_by[0]}={extent.partition}") in stored
         ]
         if not overlap:
             return None
@@ -120,14 +125,27 @@ class KeyedTable:
 
 
 def unseen(rows: DataFrame, *tables: KeyedTable) -> DataFrame:
-    """The rows whose key is in none of the tables, which share key and first partition column."""
+    """The rows whose key is in none of the tables, which share key and first partition column.
+
+    The keys of a small delivery are taken to the stored files, so no stored key is shuffled
+    unless it is a repeat.
+    """
     key, partition = tables[0].key, tables[0].partition_by[0]
     written = [table for table in tables if files.exists(table.spark, table.path)]
     if not written:
         return rows
-    extents = _per_partition(rows.groupBy(partition).agg(F.min(key), F.max(key)))
-    known = [keys for table in written if (keys := table.keys_within(extents)) is not None]
-    return rows.join(reduce(DataFrame.union, known), key, "left_anti") if known else rows
+    extents = _per_partition(
+        rows.groupBy(F.col(partition).alias("partition")).agg(
+            F.min(key).alias("lowest"), F.max(key).alias("highest"), F.count("*").alias("size")
+        )
+    )
+    nearby = [keys for table in written if (keys := table.keys_within(extents)) is not None]
+    if not nearby:
+        return rows
+    known = reduce(DataFrame.union, nearby)
+    if sum(extent.size for extent in extents) <= MAX_BROADCAST_KEYS:
+        known = known.join(F.broadcast(rows.select(key)), key, "left_semi")
+    return rows.join(known, key, "left_anti")
 
 
 def _per_partition(summary: DataFrame) -> list[Row]:

@@ -4,12 +4,14 @@ import logging
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskflow import schemas
 from riskflow.errors import InvalidInput
 from riskflow.jobs import preparation
+from riskflow.operators import cleaning
 from riskflow.plans import applications, applications_sql
-from riskflow.sources.application_files import read_csv, read_raw_tables, write_raw_files
+from riskflow.sources.application_files import CsvLayout, read_csv, read_raw_tables, write_raw_files
 from riskflow.sources.tables import read_table
 from tests.support import (
     ask_duckdb,
@@ -17,6 +19,7 @@ from tests.support import (
     assert_same_rows,
     column,
     fail_once,
+    physical_plan,
     records,
     table_records,
 )
@@ -37,12 +40,21 @@ def test_plain_exports_are_numbered_in_file_order(spark, awkward_dir, tmp_path,
     export_without_line_numbers(awkward_dir, tmp_path / "raw")
     with caplog.at_level(logging.INFO, "riskflow"):
         prepared = preparation.prepare_raw_files(
-            spark, str(tmp_path / "raw"), str(tmp_path / "table"), numbered=False
+            spark, str(tmp_path / "raw"), str(tmp_path / "table"), CsvLayout(numbered=False)
         )
     assert_matches_sql(prepared, awkward_dir, applications_sql.PREPARED_APPLICATIONS)
     assert all(reason in caplog.text for reason in ("unknown_level", "out_of_range", "bad_label"))
 
 
+def test_a_single_line_export_is_split_and_keeps_its_order(spark, tmp_path):
+    session, path = spark.newSession(), tmp_path / "labels.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    path.write_text("ID,Default\n" + "".join(f"{-no},1\n" for no in range(3000)))
+    layout = CsvLayout(numbered=False, line_breaks=False)
+    labels = read_csv(session, str(path), schemas.APPLICATION_LABELS, layout)
+    assert sorted(labels.collect()) == [(no, -no, "1") for no in range(3000)]
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -64,6 +76,21 @@ def test_an_absent_column_is_named(spark, awkward_dir):
         preparation.clean_applications(raw._replace(test=raw.test.drop("house_own")))
 
 
+def test_an_overused_id_is_split_among_tasks(spark):
+    session = spark.newSession()
+    # Scaled down, so that a few thousand rows count as too many to broadcast or to leave whole.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    cells = [f"string(id) AS {name}" for name in cleaning.CHECKED_CELLS]
+    rows = session.range(30_000, numPartitions=8).selectExpr("id AS line_no", "id", *cells)
+    crowded = rows.withColumn("id", F.expr("IF(id % 3 = 0, 0, id)"))
+    combined = cleaning.label_and_stack(rows, crowded, rows)
+    assert len(combined.collect()) == 60_000
+    assert "skew=true" in physical_plan(combined)
+
+
 def test_the_whole_preparation_reports_exact_totals(spark, sample_dir):
     labels = ask_duckdb(sample_dir, applications_sql.PREPARED_APPLICATIONS)["label"].to_pylist()
     report = applications.raw_files_to_training_table(spark, sample_dir).collect()
