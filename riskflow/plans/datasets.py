@@ -107,7 +107,7 @@ def fit_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and hold-out rows, both scaled with the statistics of the train rows."""
     split = _latest_split(spark, data_dir)
-    scaler = scaling.fit_scaler(split.train.rows) if split.train.size else {}
+    scaler = scaling.fit_scaler(split.train.rows) if split.train.size else scaling.UNSCALED
     return scaling.standardize(split.named_rows(), scaler).select("row_id", "split_name", *FEATURES)
 
 

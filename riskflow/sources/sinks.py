@@ -12,12 +12,12 @@ from pyspark.sql.types import StructType
 
 from riskflow.errors import InvalidInput
 from riskflow.sources import files
-from riskflow.workspace import broadcast_if_small, collect_bounded, small_table
+from riskflow.sources.tables import stream_files
+from riskflow.workspace import broadcast_if_small, collect_bounded, materialize, small_table
 
 MIN_ROWS_PER_WRITER = 1_000
 MAX_ROWS_PER_WRITER = 2_000_000
 MAX_PARTITIONS_PER_APPEND = 100_000
-MAX_BROADCAST_KEYS = 1_000_000
 
 
 def replace_table(
@@ -74,7 +74,7 @@ class KeyedTable:
 
     def stream(self) -> DataFrame:
         """The rows that the table has and gets later. It must have been appended to once."""
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+        return stream_files(self.spark, self.path, self.schema)
 
     def keys_within(self, extents: Sequence[Row]) -> DataFrame | None:
         """The stored keys, if any, from ``lowest`` to ``highest`` in each given ``partition``."""
@@ -127,8 +127,8 @@ class KeyedTable:
 def unseen(rows: DataFrame, *tables: KeyedTable) -> DataFrame:
     """The rows whose key is in none of the tables, which share key and first partition column.
 
-    The keys of a small delivery are taken to the stored files, so no stored key is shuffled
-    unless it is a repeat.
+    Repeats are found among the keys alone. They are usually few, so the rows themselves are
+    rarely shuffled, and for a small delivery neither are the stored keys.
     """
     key, partition = tables[0].key, tables[0].partition_by[0]
     written = [table for table in tables if files.exists(table.spark, table.path)]
@@ -142,10 +142,10 @@ def unseen(rows: DataFrame, *tables: KeyedTable) -> DataFrame:
     nearby = [keys for table in written if (keys := table.keys_within(extents)) is not None]
     if not nearby:
         return rows
-    known = reduce(DataFrame.union, nearby)
-    if sum(extent.size for extent in extents) <= MAX_BROADCAST_KEYS:
-        known = known.join(F.broadcast(rows.select(key)), key, "left_semi")
-    return rows.join(known, key, "left_anti")
+    delivered = broadcast_if_small(rows.select(key), sum(extent.size for extent in extents))
+    repeats = materialize(reduce(DataFrame.union, nearby).join(delivered, key, "left_semi"))
+    count = repeats.count()
+    return rows.join(broadcast_if_small(repeats, count), key, "left_anti") if count else rows
 
 
 def _per_partition(summary: DataFrame) -> list[Row]:

@@ -11,6 +11,9 @@ from riskflow.functions.dates import midnight, resolve_cutoff
 from riskflow.schemas import TABLES
 from riskflow.sources import files
 
+# A large backlog is worked off in steps, so that a stop loses only the step under way.
+MAX_BATCH_BYTES = 256 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder, be it one file or a folder of files."""
@@ -29,14 +32,14 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
             read_table(spark, data_dir, name).createOrReplaceTempView(name)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A table as a stream of the files that it has and that arrive later."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(data_dir, name)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of ``schemas.TABLES`` as a stream."""
+    return stream_files(spark, table_path(data_dir, name), TABLES[name])
+
+
+def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files that are at a path and those that arrive later."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # A file stream wants a folder or a pattern, so a lone file is given as a pattern.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path)
 

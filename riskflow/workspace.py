@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from riskflow.errors import InvalidInput, SizeLimitExceeded
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_VALUES = 4_000_000
+MAX_BROADCAST_VALUES = 2_000_000
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
