@@ -20,7 +20,7 @@ from riskflow.errors import InvalidInput, NoProductionModel
 from riskflow.functions.dates import midnight_micros
 from riskflow.model import Model
 from riskflow.sources import files
-from riskflow.sources.sinks import read_or_empty, replace_table
+from riskflow.sources.sinks import append_one_file, read_or_empty, replace_table
 from riskflow.sources.tables import table_path
 from riskflow.workspace import collect_bounded, small_table
 
@@ -215,8 +215,7 @@ class Registry:
         path = table_path(self.root, name)
         if files.is_file(self.spark, path):
             raise InvalidInput(f"{path} is a single file and cannot grow; copy the registry first")
-        one_file = small_table(self.spark, records, schemas.TABLES[name]).coalesce(1)
-        one_file.write.mode("append").parquet(path)
+        append_one_file(small_table(self.spark, records, schemas.TABLES[name]), path)
 
     @staticmethod
     def _collect(rows: DataFrame) -> list[Row]:

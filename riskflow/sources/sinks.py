@@ -19,6 +19,10 @@ MIN_ROWS_PER_WRITER = 1_000
 MAX_ROWS_PER_WRITER = 2_000_000
 MAX_PARTITIONS_PER_APPEND = 100_000
 
+# By default, finished tasks park their files until the job ends. If it is killed instead, the next
+# append would publish them along with its own copy of the same rows.
+_PUBLISH_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def replace_table(
     rows: DataFrame, path: str, *partition_by: str, file_format: str = "parquet"
@@ -42,6 +46,11 @@ def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+def append_one_file(rows: DataFrame, path: str) -> None:
+    """Add a few rows to a table in such a way that readers see all of them or none."""
+    rows.coalesce(1).write.options(**_PUBLISH_PER_TASK).parquet(path, "append")
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table's columns in the declared order; no rows if it has not been written yet."""
     if not files.exists(spark, path):
@@ -118,9 +127,8 @@ class KeyedTable:
             .repartitionById(math.ceil(total / share), writer_no)
             .select(*self.columns)
             .sortWithinPartitions(*self.partition_by, self.key)
-            .write.partitionBy(*self.partition_by)
-            .mode("append")
-            .parquet(self.path)
+            .write.options(**_PUBLISH_PER_TASK)
+            .parquet(self.path, "append", list(self.partition_by))
         )
 
 

@@ -21,6 +21,7 @@ from riskflow.sources.registry import Registry
 from riskflow.sources.sinks import (
     MAX_PARTITIONS_PER_APPEND,
     KeyedTable,
+    append_one_file,
     read_or_empty,
     replace_partitions,
     replace_table,
@@ -143,5 +144,5 @@ def _pinned_bins(training_rows: DataFrame, registry: Registry, folder: str) -> l
         return sorted(Bins(*row) for row in stored)
     cutoff = registry.production_cutoff()
     bins = [entry._replace(cutoff=cutoff) for entry in reference_bins(training_rows, cutoff)]
-    bins_table(spark, bins).coalesce(1).write.mode("append").parquet(path)
+    append_one_file(bins_table(spark, bins), path)
     return bins

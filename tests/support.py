@@ -56,6 +56,11 @@ def fail_once(monkeypatch, owner, name, when=lambda *arguments: True):
     monkeypatch.setattr(owner, name, failing)
 
 
+def leave_unfinished_write(writer, table_folder):
+    """Put files where a job leaves them if it is killed after its tasks and before its commit."""
+    writer.parquet(f"{table_folder}/_temporary/0/task_202601010000000000_0001_m_000000")
+
+
 def assert_same_rows(found, expected):
     """The same records in any order. Floats may differ in their last digits."""
     assert len(found) == len(expected)

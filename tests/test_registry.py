@@ -4,7 +4,8 @@ import pytest
 
 from riskflow.errors import InvalidInput, NoProductionModel
 from riskflow.sources.registry import Registry, load_model, save_model
-from tests.support import records
+from riskflow.sources.tables import table_path
+from tests.support import leave_unfinished_write, records
 
 
 def test_a_promotion_appends_both_moves_as_one_file(registry):
@@ -18,6 +19,13 @@ def test_a_promotion_appends_both_moves_as_one_file(registry):
     assert len(registry.events().inputFiles()) == len(files_before) + 1
 
 
+def test_a_killed_change_does_not_surface_with_the_next_one(registry):
+    events = registry.events()
+    leave_unfinished_write(events.write, table_path(registry.root, "alias_events"))
+    registry.promote("11")
+    assert registry.events().count() == events.count() + 2
+
+
 def test_an_unknown_version_is_neither_promoted_nor_loaded(registry):
     for action in (registry.promote, registry.load):
         with pytest.raises(InvalidInput, match="not stored"):

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from riskflow import workspace
 from riskflow.errors import DatabaseFailure, InvalidInput, SizeLimitExceeded
+from riskflow.functions.dates import utc_day
 from riskflow.sources import sinks
 from riskflow.sources.database import Database
 from riskflow.sources.prediction_log import LogArchive
 from riskflow.sources.tables import read_table
-from tests.support import assert_same_rows, physical_plan, records
+from tests.support import assert_same_rows, leave_unfinished_write, physical_plan, records
 
 
 @pytest.fixture
@@ -34,6 +35,13 @@ def test_overlapping_deliveries_leave_each_row_once(archive, log):
     assert_same_rows(records(archive.read().drop("log_date")), records(log))
 
 
+def test_what_a_killed_append_left_behind_is_never_published(archive, log, tmp_path):
+    dated = log.withColumn("log_date", utc_day("logged_at"))
+    leave_unfinished_write(dated.write.partitionBy("log_date"), tmp_path / "archive")
+    archive.append(log)
+    assert archive.read().count() == log.count()
+
+
 def test_a_crowded_day_is_written_by_several_tasks(archive, log, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "MAX_ROWS_PER_WRITER", 200)
     archive.append(log)
