@@ -28,6 +28,8 @@ MAX_DAYS = 1_000_000
 
 
 class DayCount(NamedTuple):
+    """How many rows a day has, and how many of them have label 1."""
+
     day: date
     size: int
     positives: int
@@ -56,6 +58,7 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Timeline:
+        """Count the rows per day, in one pass over two columns."""
         counts = rows.groupBy("loan_date").agg(F.count("*"), F.sum("label"))
         days = collect_bounded(counts, MAX_DAYS, "distinct loan dates")
         return cls(rows, sorted(DayCount(*day) for day in days))
@@ -186,6 +189,7 @@ class HoldoutSplit:
             )
 
     def require_trainable(self) -> None:
+        """Fail unless there is a hold-out and the train rows hold both labels."""
         self.require_holdout()
         self.train.require_both_classes()
 

@@ -22,6 +22,8 @@ _NAMES = ("applications_train", "applications_test", "application_labels")
 
 
 class RawApplications(NamedTuple):
+    """The three sources. Train rows carry their label; those of test rows are in ``labels``."""
+
     train: DataFrame
     test: DataFrame
     labels: DataFrame

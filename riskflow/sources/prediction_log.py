@@ -73,4 +73,5 @@ class LogArchive:
         self._table.append(unseen(dated, self._table))
 
     def read(self, since: date | None = None, until: date | None = None) -> DataFrame:
+        """The rows from one midnight to another, inclusive; either bound may be absent."""
         return logged_between(self._table.read(), since, until)

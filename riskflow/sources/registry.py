@@ -51,6 +51,7 @@ class AliasHistory:
     versions: tuple[str | None, ...]
 
     def at_midnight(self, day: date) -> str | None:
+        """The version at the start of a UTC day, or None if the alias was unset then."""
         changes = bisect_right(self.starts, midnight_micros(day))
         return self.versions[changes - 1] if changes else None
 
@@ -109,6 +110,7 @@ class Registry:
         return {name: version for name, version in latest.items() if version is not None}
 
     def production_version(self) -> str:
+        """The version in production. Having none is an error."""
         version = self.aliases().get(PRODUCTION)
         if version is None:
             raise NoProductionModel(f"no version is in production in {self.root}")
@@ -138,9 +140,11 @@ class Registry:
         return {version: by_run[run_id] for version, run_id in runs if run_id in by_run}
 
     def production_cutoff(self) -> date:
+        """The day before which the production version's training rows are dated."""
         return self.cutoffs()[self.production_version()]
 
     def load_many(self, versions: Iterable[str]) -> dict[str, Model]:
+        """The models of several versions, all of which must be stored."""
         wanted = set(versions)
         chosen = self.versions().where(F.col("model_version").isin(sorted(wanted)))
         rows = collect_bounded(chosen, MAX_LOADED_MODELS, "models at a time")

@@ -41,6 +41,7 @@ class DailyBinCounts:
     def start(
         self, log: DataFrame, training_rows: DataFrame, registry: Registry, every: str | None = None
     ) -> StreamingQuery:
+        """Follow a stream of log rows, from where the monitor in this folder left off."""
         bins = _pinned_bins(training_rows, registry, self.folder)
         counts = histograms(served_inputs(log, bins[0].cutoff), bins, ["log_date"])
         return start_stream(counts, self._upsert, self.folder, every, output_mode="update")
@@ -69,6 +70,7 @@ class DriftStatus:
     def start(
         self, log: DataFrame, training_rows: DataFrame, registry: Registry, every: str | None = None
     ) -> StreamingQuery:
+        """Follow a stream of log rows, from where the monitor in this folder left off."""
         bins = _pinned_bins(training_rows, registry, self.folder)
 
         def refresh(totals: DataFrame) -> None:
@@ -97,6 +99,7 @@ class RequestOutcomeCounts:
     folder: str
 
     def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of requests, from where the monitor in this folder left off."""
         dated = requests.withColumns(
             {"request_date": utc_day("received_at"), "request_month": utc_month("received_at")}
         )
