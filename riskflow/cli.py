@@ -199,7 +199,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--rate": {"type": float, "nargs": "+", "default": [BoostingParams.learning_rate]},
     "--single-fit": {"action": "store_true", "help": "do not cross-validate a lone setting"},
     "version": {"help": "number of a stored version"},
-    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "see the list below"},
     "statement": {"help": "a query in Spark SQL"},
 }
 
@@ -246,9 +246,19 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
+        if run is query:
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
+            command.epilog = _query_purposes()
     return parser
 
 
+def _query_purposes() -> str:
+    return "\n".join(
+        f"{name}\n    {inspect.getdoc(function).splitlines()[0]}"
+        for name, function in named_queries().items()
+    )
+
+
 def _training_rows(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, args.data, "training_rows")
 

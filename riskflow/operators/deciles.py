@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.cells import is_finite
 from riskflow.operators.ordering import with_insertion_point
-from riskflow.workspace import broadcast_if_small, collect_bounded, small_table
+from riskflow.workspace import broadcast_if_small, collect_bounded, materialize, small_table
 
 BIN_COUNT = 10
 SKETCH_RANK_ERROR = 0.0005
@@ -117,7 +117,8 @@ def _nested_bins(
 
     # An edge lies between two values, so it needs at most two bands.
     most_bands = 2 * (BIN_COUNT + 1) * len(cutoffs) * len(features)
-    decile_bands = broadcast_if_small(decile_bands, most_bands * len(decile_bands.columns))
+    value_count = most_bands * len(decile_bands.columns)
+    decile_bands = broadcast_if_small(materialize(decile_bands), value_count)
     in_decile_bands = values.join(decile_bands, band_key, "left_semi")
     band = Window.partitionBy("cutoff_no", *band_key).orderBy("value")
     neighbours = (

@@ -1,6 +1,7 @@
 """Parquet writes that may be repeated after a stop. A table has one writer at a time."""
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -23,20 +24,18 @@ MAX_PARTITIONS_PER_APPEND = 100_000
 # append would publish them along with its own copy of the same rows.
 _PUBLISH_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
+_TABLE_FILE = re.compile(r"\.?(part-|_SUCCESS|_temporary)")
 
-def replace_table(
-    rows: DataFrame, path: str, *partition_by: str, file_format: str = "parquet"
-) -> DataFrame:
+
+def replace_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Make ``rows`` the whole content of a table, and return the table as read back.
 
-    A path that holds anything but Spark's own output is refused, so that a mistaken argument
-    cannot wipe other files.
+    So that a mistaken argument cannot wipe other files, a path is refused if it holds anything
+    but such a table, or if ``rows`` are read from it.
     """
-    spark = rows.sparkSession
-    _require_spark_output(spark, path)
-    writer = rows.write.format(file_format).partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
-    return spark.read.format(file_format).schema(rows.schema).load(path).select(*rows.columns)
+    _require_replaceable(rows, path)
+    rows.write.save(path, file_format, mode="overwrite")
+    return rows.sparkSession.read.load(path, file_format, rows.schema)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
@@ -123,8 +122,8 @@ class KeyedTable:
         share = min(max(even_share, MIN_ROWS_PER_WRITER), MAX_ROWS_PER_WRITER)
         writer_no = F.expr(f"int((start + pmod(xxhash64({self.key}), size)) DIV {share})")
         (
-            rows.join(broadcast_if_small(spans, 3 * len(sizes)), partition)
-            .repartitionById(math.ceil(total / share), writer_no)
+            rows.join(broadcast_if_small(spans, 3 * len(sizes)), partition, "left")
+            .repartitionById(math.ceil(total / share), F.zeroifnull(writer_no))
             .select(*self.columns)
             .sortWithinPartitions(*self.partition_by, self.key)
             .write.options(**_PUBLISH_PER_TASK)
@@ -160,8 +159,10 @@ def _per_partition(summary: DataFrame) -> list[Row]:
     return collect_bounded(summary, MAX_PARTITIONS_PER_APPEND, "partitions in one append")
 
 
-def _require_spark_output(spark: SparkSession, path: str) -> None:
-    names = files.names_in(spark, path)
-    foreign = sorted(n for n in names if not n.startswith(("part-", "_", ".")) and "=" not in n)
-    if foreign or files.is_file(spark, path):
+def _require_replaceable(rows: DataFrame, path: str) -> None:
+    names = files.names_in(rows.sparkSession, path)
+    foreign = sorted(name for name in names if not _TABLE_FILE.match(name))
+    if foreign or files.is_file(rows.sparkSession, path):
         raise InvalidInput(f"refusing to replace {path}: it is not a table folder ({foreign})")
+    if names and names & {file.rpartition("/")[2] for file in rows.inputFiles()}:
+        raise InvalidInput(f"refusing to replace {path} by rows that are read from it")

@@ -66,12 +66,20 @@ def test_one_incomplete_row_refuses_the_delivery(archive, log):
     assert archive.read().isEmpty()
 
 
-def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    for path in (tmp_path, tmp_path / "notes.txt"):
+@pytest.mark.parametrize("name", ["notes.txt", ".settings", "log_date=2026-01-01"])
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep me")
+    for path in (tmp_path, tmp_path / name):
         with pytest.raises(InvalidInput, match="refusing"):
             sinks.replace_table(spark.range(1), str(path))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert (tmp_path / name).read_text() == "keep me"
+
+
+def test_a_table_is_not_replaced_by_a_reading_of_itself(spark, tmp_path):
+    stored = sinks.replace_table(spark.range(5), str(tmp_path))
+    with pytest.raises(InvalidInput, match="read from it"):
+        sinks.replace_table(stored.where("id > 1"), str(tmp_path))
+    assert stored.count() == 5
 
 
 def test_the_database_table_is_replaced_and_filters_by_itself(spark, training_rows):
