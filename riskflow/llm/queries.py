@@ -8,7 +8,7 @@ from riskflow.llm.columns import content, url_host, url_path
 from riskflow.llm.decontamination import flag_contaminated
 from riskflow.llm.main_text import extract_main_text
 from riskflow.llm.tables import read_corpus_table, tokenizer_file
-from riskflow.llm.token_counts import CountCache, Tokenizer, count_tokens
+from riskflow.llm.token_counts import CountCache, count_tokens, load_tokenizer
 from riskflow.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, longest_rule
 from riskflow.workspace import new_work_folder
 
@@ -55,7 +55,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     The cache is the folder that ``spark.riskflow.llm.tokenCache`` names, or else a new one.
     """
     folder = spark.conf.get(TOKEN_CACHE_SETTING, None) or new_work_folder(spark, "token-cache")
-    tokenizer = Tokenizer.from_file(tokenizer_file(COUNTING_TOKENIZER))
+    tokenizer = load_tokenizer(tokenizer_file(COUNTING_TOKENIZER))
     documents = read_corpus_table(spark, data_dir, "documents")
     counted = count_tokens(documents, tokenizer, CountCache(spark, folder))
     return counted.drop("cached").withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

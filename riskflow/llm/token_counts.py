@@ -1,7 +1,5 @@
 """Token counts through a digest cache, so that no text is encoded twice by the same tokenizer."""
 
-from __future__ import annotations
-
 import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -31,14 +29,6 @@ class Tokenizer:
     library: str
     definition: bytes
 
-    @classmethod
-    def from_file(cls, path: str | Path) -> Tokenizer:
-        """A ``.model`` file of sentencepiece or a ``.json`` file of tokenizers."""
-        path = Path(path)
-        if path.suffix not in _LIBRARIES:
-            raise InvalidInput(f"a tokenizer file ends in {' or '.join(_LIBRARIES)}: {path}")
-        return cls(_LIBRARIES[path.suffix], path.read_bytes())
-
     @property
     def version(self) -> str:
         """A digest that changes with the file and with the release of the library that reads it."""
@@ -56,6 +46,14 @@ class Tokenizer:
         return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
 
 
+def load_tokenizer(path: str | Path) -> Tokenizer:
+    """Read a ``.model`` file of sentencepiece or a ``.json`` file of tokenizers."""
+    path = Path(path)
+    if path.suffix not in _LIBRARIES:
+        raise InvalidInput(f"a tokenizer file ends in {' or '.join(_LIBRARIES)}: {path}")
+    return Tokenizer(_LIBRARIES[path.suffix], path.read_bytes())
+
+
 @dataclass(frozen=True)
 class CountCache:
     """An append-only Parquet table of counts by text digest, partitioned by tokenizer version.
