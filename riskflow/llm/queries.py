@@ -7,6 +7,8 @@ from riskflow.llm import byte_bpe, quality, toxicity, warc
 from riskflow.llm.columns import content, url_host, url_path
 from riskflow.llm.decontamination import flag_contaminated
 from riskflow.llm.main_text import extract_main_text
+from riskflow.llm.near_duplicates import find_near_duplicates
+from riskflow.llm.pii import replace_personal_data
 from riskflow.llm.tables import read_corpus_table, tokenizer_file
 from riskflow.llm.token_counts import CountCache, count_tokens, load_tokenizer
 from riskflow.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, longest_rule
@@ -16,6 +18,7 @@ COUNTING_TOKENIZER = "piece_bpe_32k.model"
 ENCODING_RANKS = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 4096
 TOKEN_CACHE_SETTING = "spark.riskflow.llm.tokenCache"
+SURROGATE_KEY_SETTING = "spark.riskflow.llm.surrogateSecret"
 
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
@@ -138,3 +141,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         "failed_rules",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.75 on five-word shingles."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many were put in.
+
+    The key is ``spark.riskflow.llm.surrogateSecret``, or else is derived from the corpus.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    replaced = replace_personal_data(documents, spark.conf.get(SURROGATE_KEY_SETTING, None))
+    n_entities = F.size("kinds").cast("long").alias("n_entities")
+    return replaced.select("doc_id", "text", n_entities, "kinds")
