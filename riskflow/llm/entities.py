@@ -39,6 +39,8 @@ class Form(NamedTuple):
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+# The leading digits that the large payment networks issue.
+_CARD_NETWORK = "(?=2[2-7]|3[04-8]|4|5[1-5]|6011|6[245])"
 _NUMBER_ENDS = r"(?![.-]?\d)"
 _ASSIGNED = r"""["']?[ \t]{0,3}(?:=[ \t]{0,3}["']?|:[ \t]{0,3}(?:["']|(?=\S{0,64}\d)))"""
 
@@ -56,7 +58,7 @@ FORMS = (
     ),
     Form("secret", "A[KS]IA", "[A-Z0-9]{16}"),
     Form("secret", "(?:gh[opsu]_|sk[-_]|xox[abp]-)", r"(?=[\w-]{0,64}\d)[\w-]{20,}+"),
-    Form(CARD, "", r"[2-6]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5}|\d{9,15}+)"),
+    Form(CARD, "", _CARD_NETWORK + r"\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}|\d{9,15}+)"),
     Form(IPV4, "", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Form("ipv6", "", r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}+){7}"),
     Form("ssn", "", rf"\d{{3}}-\d\d-\d{{4}}{_NUMBER_ENDS}"),
