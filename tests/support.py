@@ -21,8 +21,8 @@ def records(rows):
 def ask_duckdb(data_dir, statement):
     """Run SQL over the tables of a data folder and return an Arrow table."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(str(Path(data_dir) / f"{name}.parquet")).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
