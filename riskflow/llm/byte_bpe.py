@@ -3,6 +3,9 @@
 Sentencepiece merges the adjacent pair whose joined piece has the highest score, leftmost first.
 With one character per byte, each piece scored by its negative rank and no normalisation, that is
 exactly the merge order of a rank file. Nothing is trained.
+
+Letters and digits are those of the ``regex`` package. An encoder with older Unicode tables splits
+differently around the characters that were added since.
 """
 
 from __future__ import annotations
