@@ -44,7 +44,7 @@ _LONGEST_REMEMBERED = 64
 
 @dataclass(frozen=True)
 class ByteModel:
-    """A serialised sentencepiece model whose ids are the ranks, and the pattern of its pre-tokens."""
+    """A serialised sentencepiece model whose ids are the ranks, with its pre-token pattern."""
 
     serialized: bytes
     split_pattern: str = SPLIT_PATTERN
@@ -58,14 +58,15 @@ class ByteModel:
         def merged(pre_token: str) -> bytes:
             piece = _as_piece(pre_token.encode())
             # A pre-token that is itself a token stays whole, even if no merges lead to it.
-            return array("i", [ranks[piece]] if piece in ranks else processor.encode(piece)).tobytes()
+            ids = [ranks[piece]] if piece in ranks else processor.encode(piece)
+            return array("i", ids).tobytes()
 
         remembered = lru_cache(_REMEMBERED_PRE_TOKENS)(merged)
 
         def packed_ids(text: str) -> bytes:
             packed = [
-                remembered(pre_token) if len(pre_token) <= _LONGEST_REMEMBERED else merged(pre_token)
-                for pre_token in pattern.findall(text, concurrent=False)
+                remembered(match) if len(match) <= _LONGEST_REMEMBERED else merged(match)
+                for match in pattern.findall(text, concurrent=False)
             ]
             return b"".join(packed)
 
@@ -135,7 +136,7 @@ def decode(encoded: DataFrame, model: ByteModel) -> DataFrame:
 
 
 def round_trip(documents: DataFrame, model: ByteModel) -> DataFrame:
-    """Encode and decode: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256``, ``token_ids``.
+    """``encode`` with ``n_tokens``, ``ids_sha256`` and, from ``decode``, ``decoded_sha256``.
 
     The digests, of the decimal ids joined by spaces and of the decoded bytes, let a consumer check
     the ids and the text without holding either twice.

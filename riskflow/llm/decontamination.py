@@ -140,9 +140,9 @@ class _SeedIndex:
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, at most ``block_bytes`` and one more item at a time."""
-    items = stage(benchmark.select(whole_number("item_id"), content("text").alias("text")).distinct())
+    items = benchmark.select(whole_number("item_id"), content("text").alias("text")).distinct()
     size = F.octet_length("text") + _BYTES_PER_ITEM
-    keyed = items.withColumn("digest", digest("text"))
+    keyed = stage(items.withColumn("digest", digest("text")))
     totals = with_running_totals(keyed, ["item_id", "digest"], {"bytes_so_far": size})
     block_no = F.floor((F.col("bytes_so_far") - size) / block_bytes)
     blocks = stage(totals.select("item_id", "text", block_no.alias("block_no")))

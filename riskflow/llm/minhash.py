@@ -75,7 +75,7 @@ def estimated_similarity(one: str, other: str, similarity: Similarity) -> Column
 
 
 def shingle_sets(texts: pa.Array, similarity: Similarity) -> Sequences:
-    """The distinct 64-bit hashes of each text's shingles. Fewer words than that make one shingle."""
+    """The distinct 64-bit hashes of each text's shingles. A shorter text is one shingle."""
     shingles = windows(spaced_words(texts), similarity.shingle_words, keep_short=True)
     for row in range(len(texts)):
         shingles.of(row).sort()

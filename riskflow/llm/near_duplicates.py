@@ -37,7 +37,7 @@ _BLOCKS_PER_MASK = 63
 def find_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``doc_id``, ``text``.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
     ``component_id`` is the smallest id that a row reaches over links, and ``kept`` tells that it
     is the row's own. Words are split at ASCII white space, with A to Z in lower case.
@@ -119,13 +119,15 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and the bucket's smallest node, ``leader``, for buckets of two or more."""
+    """``bucket``, ``node`` and the smallest node, ``leader``, for buckets of two or more."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     ends = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     return stage(entries.join(lookup_table(ends.where("leader < last").drop("last"), 2), "bucket"))
 
 
-def _links_to_leaders(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_to_leaders(
+    members: DataFrame, candidates: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Each ``node`` that is linked to its most promising leader, with that as ``component``."""
 
     def with_both(pairs: DataFrame, column: str) -> DataFrame:

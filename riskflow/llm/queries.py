@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the whole standard tables, with the settings used in production."""
+"""Each corpus operator applied to the whole standard tables, with production settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +83,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, then report each page's payload and record type from the archives alone."""
+    """Archive all pages, then read each page's payload and record type from the archives."""
     folder = new_work_folder(spark, "warc")
     warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
     captures = warc.assemble_captures(warc.read_records(spark, folder, with_payloads=False))

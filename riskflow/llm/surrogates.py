@@ -74,7 +74,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def given_name_swaps(given_names: Mapping[str, str], key: str) -> dict[str, str]:
-    """Each lower-case name's successor in a keyed cycle through its list: one to one, never itself."""
+    """Each lower-case name's successor in a keyed cycle through its list, which is one to one."""
     swaps = {}
     for names in given_names.values():
         unused = set(names.lower().split()) - swaps.keys()
@@ -85,7 +85,10 @@ def given_name_swaps(given_names: Mapping[str, str], key: str) -> dict[str, str]
 
 def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
     extra = max(0, attempt + 1 - ATTEMPTS_IN_FORMAT)
-    endings = [F.when(kind == name, F.regexp_extract(value, it, 0)) for name, it in _KEPT_ENDINGS.items()]
+    endings = [
+        F.when(kind == name, F.regexp_extract(value, pattern, 0))
+        for name, pattern in _KEPT_ENDINGS.items()
+    ]
     ending = F.coalesce(*endings, F.lit(""))
     stem = F.left(value, F.length(value) - F.length(ending))
     padded = F.concat(stem, F.repeat(F.when(kind == FAMILY_NAME, "na").otherwise("0"), extra))

@@ -77,7 +77,7 @@ class CountCache:
 
 
 def count_tokens(documents: DataFrame, tokenizer: Tokenizer, cache: CountCache) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_tokens`` and ``cached`` for every row of ``doc_id`` and ``text``.
+    """``doc_id``, ``n_bytes``, ``n_tokens`` and ``cached`` for every row's ``text``.
 
     Digests of the texts are joined to the cache. Each distinct miss is encoded once and appended;
     ``cached`` tells that a count was there before. Texts are normalised only in ways that cannot
@@ -91,7 +91,8 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, cache: CountCache)
     n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
     keys = stage(texts.select("doc_id", "digest", n_bytes))
 
-    stored = cache.read(tokenizer.version).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+    version = tokenizer.version
+    stored = cache.read(version).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     copies = keys.groupBy("digest").agg(F.count("*").alias("copies"))
     census = stage(copies.join(stored, "digest", "left").withColumn("wanted", F.isnull("n_tokens")))
 
@@ -99,7 +100,7 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, cache: CountCache)
     if not census.where("wanted").isEmpty():
         misses = one_row_per_digest(texts.select("digest", "text"), census)
         fresh = stage(_encode(misses, tokenizer))
-        cache.append(tokenizer.version, fresh)
+        cache.append(version, fresh)
         counts = counts.unionByName(fresh.withColumn("cached", F.lit(False)))
     counted = keys.join(lookup_table(counts, DIGEST_VALUES + 2), "digest")
     return counted.select("doc_id", "n_bytes", "n_tokens", "cached")

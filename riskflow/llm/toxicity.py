@@ -109,7 +109,9 @@ def split_label(sample: DataFrame, label: str, seed_words: Mapping[str, str]) ->
     return sample.withColumns({name: finer(words) for name, words in seed_words.items()})
 
 
-def fit_chain(sample: DataFrame, categories: Sequence[str], training: Training = Training()) -> Chain:
+def fit_chain(
+    sample: DataFrame, categories: Sequence[str], training: Training = Training()
+) -> Chain:
     """Fit one link per category, in order, on rows of ``text`` and 0/1 labels.
 
     A row with a null label sits out that category. A category with one class or no rows gets a
@@ -138,7 +140,7 @@ def fit_chain(sample: DataFrame, categories: Sequence[str], training: Training =
 
 
 def score(documents: DataFrame, chain: Chain) -> DataFrame:
-    """``doc_id`` and a ``CATEGORY_probability`` per category, for every row of ``doc_id``, ``text``.
+    """``doc_id`` and a ``CATEGORY_probability`` per category, for every row's ``text``.
 
     Null and empty texts score as texts without any telling term, and long ones are read whole.
     Rows with a null or repeated id each get their own result, other columns are ignored, and no

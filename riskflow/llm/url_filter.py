@@ -82,12 +82,13 @@ def judge_urls(
     templates = _templates(urls, settings).select("shape_id", "template", "purity", "rejected")
     templates = lookup_table(templates, DIGEST_VALUES + 3 + F.octet_length("template") / 8)
     rule = longest_rule(rules, F.col("host"), F.col("path"))
+    by_template = F.when(F.col("rejected"), BLOCK).otherwise(ALLOW)
     return urls.join(templates, "shape_id").select(
         "page_id",
         "host",
         "path",
         rule["name"].alias("rule"),
-        F.coalesce(rule["verdict"], F.when(F.col("rejected"), BLOCK), F.lit(ALLOW)).alias("verdict"),
+        F.coalesce(rule["verdict"], by_template).alias("verdict"),
         "template",
         "purity",
     )

@@ -132,8 +132,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         .dropDuplicates(["record_id"])
         .join(ties.distinct(), "record_id")
         .groupBy("capture_id")
-        .agg(nested("request", "start_line").alias("requests"), nested("metadata").alias("metadata"))
-        .withColumnRenamed("capture_id", "record_id")
+        .agg(nested("request", "start_line"), nested("metadata"))
+        .toDF("record_id", "requests", "metadata")
     )
     return (
         records.where(is_capture)
@@ -159,7 +159,8 @@ def resolve_revisits(captures: DataFrame, *columns: str) -> DataFrame:
         .join(revisits.select("refers_to").distinct(), "refers_to", "left_semi")
     )
     resolved = revisits.join(stage(originals), "refers_to", "left")
-    return captures.where("record_type != 'revisit'").unionByName(resolved, allowMissingColumns=True)
+    others = captures.where("record_type != 'revisit'")
+    return others.unionByName(resolved, allowMissingColumns=True)
 
 
 def _transaction(page: dict[str, Any], date: str) -> bytes:

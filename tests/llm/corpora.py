@@ -70,8 +70,8 @@ def bag(rows, *columns):
     return Counter(tuple(row[name] for name in columns) for row in records(rows))
 
 
-def plans_of(spark, action):
-    """The physical plans of all SQL executions that an action starts."""
+def with_plans(spark, action):
+    """The result of an action, and the physical plans of all SQL executions that it starts."""
     store = spark._jsparkSession.sharedState().statusStore()
 
     def executions():
@@ -80,8 +80,9 @@ def plans_of(spark, action):
         return [found.apply(number) for number in range(max(0, found.size() - 80), found.size())]
 
     before = max((it.executionId() for it in executions()), default=-1)
-    action()
-    return "\n".join(it.physicalPlanDescription() for it in executions() if it.executionId() > before)
+    result = action()
+    started = [it for it in executions() if it.executionId() > before]
+    return result, "\n".join(it.physicalPlanDescription() for it in started)
 
 
 def assert_no_python(plans):

@@ -30,7 +30,9 @@ def model(name=RANK_FILES[0]):
 def both_encoders(name):
     lines = [line.split() for line in tokenizer_file(name).read_bytes().splitlines()]
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    theirs = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    theirs = tiktoken.Encoding(
+        name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     packed_ids = model(name).encoder()
     return lambda text: memoryview(packed_ids(text)).cast("i").tolist(), theirs.encode_ordinary
 

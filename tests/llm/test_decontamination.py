@@ -65,7 +65,8 @@ def test_reordered_and_partial_passages_are_measured(spark, either_join):
     assert [(row["coverage"], row["item_id"]) for row in found] == [
         (coverage, 3 if coverage else None) for _, coverage in cases
     ]
-    assert [(it["item_start"], it["length"]) for it in found[2]["tiles"]] == [(0, 10), (10, 20), (30, 10)]
+    tiles = [(tile["item_start"], tile["length"]) for tile in found[2]["tiles"]]
+    assert tiles == [(0, 10), (10, 20), (30, 10)]
     clean = keep_uncontaminated(rows, benchmark)
     assert clean.columns == rows.columns and sorted(bag(clean, "doc_id")) == [(4,), (5,), (6,)]
 
@@ -79,7 +80,8 @@ def test_odd_rows_and_odd_items(spark):
 
 
 def test_empty_tables(spark):
-    rows, items = documents(spark, [(1, " ".join(ITEM))]), table(spark, "benchmark", [(1, "a b c d")])
+    rows = documents(spark, [(1, " ".join(ITEM))])
+    items = table(spark, "benchmark", [(1, "a b c d")])
     assert bag(flag_contaminated(rows, items.limit(0)), "contaminated") == {(False,): 1}
     assert flag_contaminated(rows.limit(0), items).isEmpty()
 
@@ -98,5 +100,6 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_dir):
     items = [plain(row) for row in table_records(sample_dir, "benchmark")]
     texts = {row["doc_id"]: plain(row) for row in table_records(sample_dir, "documents")}
     expected = Counter((no, any(item in text for item in items)) for no, text in texts.items())
-    assert bag(queries.benchmark_contamination(spark, sample_dir), "doc_id", "contaminated") == expected
+    found = queries.benchmark_contamination(spark, sample_dir)
+    assert bag(found, "doc_id", "contaminated") == expected
     assert any(flag for _, flag in expected)

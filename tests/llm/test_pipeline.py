@@ -36,7 +36,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert survivors == [[0, 1, 1, 2, 3, 4], [0, 1, 3, 4], [0, 1, 4], [0, 1, 4], [0, 1, 4]]
 
     model = byte_bpe.model_from_rank_file(tokenizer_file(queries.ENCODING_RANKS))
-    texts = {row["doc_id"]: row["decoded"].decode() for row in records(byte_bpe.decode(docs, model))}
+    decoded = records(byte_bpe.decode(docs, model))
+    texts = {row["doc_id"]: row["decoded"].decode() for row in decoded}
     assert texts[1] == prose(1, 200) and texts[None] == prose(6, 30_000)
     assert texts[4].startswith(prose(4, 200)) and ADDRESS not in texts[4] and "@" in texts[4]
     whole_run = corpus_pipeline.run(spark, str(tmp_path))

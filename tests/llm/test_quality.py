@@ -12,9 +12,9 @@ from tests.llm.corpora import (
     assert_no_python,
     bag,
     documents,
-    plans_of,
     prose,
     with_odd_ids,
+    with_plans,
 )
 from tests.support import records, table_records
 
@@ -33,10 +33,11 @@ def count_by_hand(doc_id, text):
 
 
 def test_counts_equal_brute_force_on_odd_rows(spark):
-    draw = random.Random(0)
-    jumbles = ["".join(draw.choices(["a ", "b ", "a\n", "#\r\n"], [9, 4, 1, 1], k=n)) for n in range(90)]
+    draw, pieces = random.Random(0), ["a ", "b ", "a\n", "#\r\n"]
+    jumbles = ["".join(draw.choices(pieces, [9, 4, 1, 1], k=n)) for n in range(90)]
     rows = with_odd_ids([*ODD_TEXTS, *jumbles, "a " * 8, "a " * 9])
-    assert bag(assess(documents(spark, rows)), *COUNTS) == Counter(count_by_hand(*it) for it in rows)
+    expected = Counter(count_by_hand(*row) for row in rows)
+    assert bag(assess(documents(spark, rows)), *COUNTS) == expected
     assert assess(documents(spark, [])).isEmpty()
 
 
@@ -79,7 +80,7 @@ def test_an_unknown_signal_is_refused():
 
 def test_the_query_is_one_native_scan_that_agrees_with_the_labels(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir)
-    plans = plans_of(spark, verdicts.collect)
+    _, plans = with_plans(spark, verdicts.collect)
     assert_no_python(plans)
     assert "Exchange" not in plans and plans.count("xxhash64") == 1
 

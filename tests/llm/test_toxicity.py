@@ -23,7 +23,8 @@ def sample(spark):
     for number in range(300):
         rude, other = draw.random() < 0.2, draw.random() < 0.1
         text = prose(number, 40) + " Grrx!" * rude + " pfui" * other
-        rows.append({"text": text, "rude": int(rude) if number % 9 else None, "toxic": int(rude or other)})
+        rude_label = int(rude) if number % 9 else None
+        rows.append({"text": text, "rude": rude_label, "toxic": int(rude or other)})
     return small_table(spark, rows, "text STRING, rude INT, toxic INT")
 
 
@@ -72,10 +73,11 @@ def test_without_positives_nothing_is_toxic(sample, condition):
 
 
 def test_the_sample_is_bounded_and_free_of_repeats(spark, sample):
-    rows = documents(spark, [(1, "a"), (1, "b"), (2, "a"), (3, None), (4, "c"), (5, "d"), (None, "e")])
+    texts = [(1, "a"), (1, "b"), (2, "a"), (3, None), (4, "c"), (5, "d"), (None, "e")]
     marks = [(1, 1, 0), (2, 1, 1), (3, 1, 1), (4, 1, 0), (4, 1, 0), (5, 1, None), (None, 1, 1)]
-    labels = table(spark, "labels", marks)
-    assert bag(labelled_sample(rows, labels, ["toxic"], 9), "text", "toxic") == {("a", 1): 1, ("c", 0): 1}
+    rows, labels = documents(spark, texts), table(spark, "labels", marks)
+    chosen = labelled_sample(rows, labels, ["toxic"], 9)
+    assert bag(chosen, "text", "toxic") == {("a", 1): 1, ("c", 0): 1}
     assert labelled_sample(rows, labels, ["toxic"], 1).count() <= 1
     with pytest.raises(SizeLimitExceeded):
         fit_chain(sample, CATEGORIES, Training(max_rows=299))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from riskflow.llm import queries
 from riskflow.llm.url_filter import judge_urls, path_templates
-from tests.llm.corpora import assert_no_python, bag, plans_of, table
+from tests.llm.corpora import assert_no_python, bag, table, with_plans
 from tests.support import records, table_records
 
 
@@ -75,15 +75,15 @@ def test_branches_that_differ_stay_apart_and_purity_is_smoothed(spark):
         for n in range(100)
     ]
     host_share = (40 + 2 * 0.1) / (200 + 2)
-    found = {it["template"]: it["purity"] for it in records(path_templates(pages(spark, urls), is_bad()))}
-    assert found == pytest.approx(
+    found = records(path_templates(pages(spark, urls), is_bad()))
+    assert {row["template"]: row["purity"] for row in found} == pytest.approx(
         {f"/{name}/<n>": (bad + 2 * host_share) / 102 for name, bad in shares.items()}
     )
 
 
 def test_the_query_is_native_and_blocks_spam_hosts(spark, sample_dir):
-    found = []
-    assert_no_python(plans_of(spark, lambda: found.extend(queries.url_verdicts(spark, sample_dir).collect())))
+    found, plans = with_plans(spark, lambda: queries.url_verdicts(spark, sample_dir).collect())
+    assert_no_python(plans)
     urls = {row["page_id"]: row["url"] for row in table_records(sample_dir, "pages")}
     assert sorted(row.page_id for row in found) == sorted(urls)
     for row in found:

@@ -72,14 +72,17 @@ def test_records_are_joined_in_either_direction_across_archives(spark, tmp_path)
     first = record("warcinfo", "i") + record("request", "q1") + record("response", "r2")
     first += record("metadata", "m3", "q2") + record("metadata", "lost", "nowhere")
     second = record("response", "r1", "q1") + record("metadata", "m1", "r1", "q1") * 2
-    second += record("request", "q2", "r2") + record("metadata", "m2", "r2") + record("resource", "r3")
+    second += record("request", "q2", "r2") + record("metadata", "m2", "r2")
+    second += record("resource", "r3")
     (tmp_path / "first.warc.gz").write_bytes(first)
     (tmp_path / "second.warc").write_bytes(gzip.decompress(second))
     found = records(warc.assemble_captures(warc.read_records(spark, str(tmp_path))))
     assert len(found) == 3
-    assert {
-        row["record_id"]: [it["record_id"] for it in row["requests"] + row["metadata"]] for row in found
-    } == {"r1": ["q1", "m1"], "r2": ["q2", "m2", "m3"], "r3": []}
+    companions = {
+        row["record_id"]: [it["record_id"] for it in row["requests"] + row["metadata"]]
+        for row in found
+    }
+    assert companions == {"r1": ["q1", "m1"], "r2": ["q2", "m2", "m3"], "r3": []}
 
 
 def test_a_damaged_archive_is_named(spark, tmp_path):
