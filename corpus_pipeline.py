@@ -35,12 +35,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with surrogates in ``text`` and a matching ``n_chars``. Null texts stay null."""
+    """Keep every row, with surrogates in ``text`` and a matching ``n_chars``. Nulls stay null."""
     return pseudonymize(docs, spark.conf.get(SURROGATE_KEY_SETTING, None))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, with digests of them and of their decoding. Null texts have none."""
+    """Each row's ``token_ids``, none for a null text, with digests of ids and decoding."""
     return byte_bpe.round_trip(docs, byte_bpe.model_from_rank_file(tokenizer_file(ENCODING_RANKS)))
 
 
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each written as Parquet in the shared folder and reread."""
+    """Apply all stages to ``documents``, each written to the shared folder and reread."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
