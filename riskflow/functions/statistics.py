@@ -8,6 +8,8 @@ SMOOTHING = 1e-6
 
 # Commons Math ships with every Spark distribution.
 _BETA_FUNCTIONS = "org.apache.commons.math3.special.Beta"
+# Beyond these degrees of freedom, the distribution changes less than rounding would distort it.
+_SETTLED_DOF = 2e8
 
 
 def array_total(numbers: Column | str) -> Column:
@@ -26,11 +28,19 @@ def stability_index(expected_counts: Column, actual_counts: Column) -> Column:
 
 
 def student_two_sided_tail(t_value: Column, dof: Column) -> Column:
-    """The chance that Student's t with ``dof`` degrees of freedom lies beyond ``±t_value``."""
-    dof = dof.cast("double")
-    point = dof / (dof + t_value * t_value)
-    tail = F.reflect(F.lit(_BETA_FUNCTIONS), F.lit("regularizedBeta"), point, dof / 2, F.lit(0.5))
-    return F.when(t_value.isNotNull(), tail.cast("double"))
+    """The chance that Student's t with ``dof`` degrees of freedom lies beyond ``±t_value``.
+
+    On a huge sample ``dof / (dof + t²)`` rounds to 1, so all but small chances are computed as the
+    complement of the chance to lie within.
+    """
+    dof, square, half = F.least(dof, F.lit(_SETTLED_DOF)), t_value * t_value, F.lit(0.5)
+
+    def beta(*values: Column) -> Column:
+        return F.reflect(F.lit(_BETA_FUNCTIONS), F.lit("regularizedBeta"), *values).cast("double")
+
+    within = beta(square / (dof + square), half, dof / 2)
+    beyond = beta(dof / (dof + square), dof / 2, half)
+    return F.when(square < 4, 1 - within).when(square >= 4, beyond)
 
 
 def _smoothed_shares(counts: Column) -> Column:
