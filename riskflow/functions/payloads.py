@@ -5,6 +5,9 @@ again as text. As text, ``true`` and ``"true"`` look alike, and so do an object
 holds one. Bodies are therefore parsed with a space put after every quote character. That keeps
 valid JSON valid and invalid JSON invalid, but every string and every key now starts with a space,
 which no number, boolean or object does. Numeric strings still convert, since padding is allowed.
+
+The parser reads no document that is nested over 1,000 deep or has a number of over 1,000 digits.
+Such a body counts as malformed, and such a log row has no values.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,25 +23,24 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
-_FEATURE_KEYS = tuple(f" {name}" for name in FEATURES)
 _INSTANCES_KEY = " instances"
 
 
-def instance_values(body: Column, endpoint: Column) -> Column:
+def instance_values(body: Column, endpoint: Column, features: Sequence[str] = FEATURES) -> Column:
     """For each instance of a request, its valid values in feature order; the others are null.
 
     Null if the body is not exactly one JSON object; empty for a batch without instances.
     """
-    numbers = columns_of_type(_FEATURE_KEYS, "double")
+    numbers = columns_of_type(_keys_of(features), "double")
 
     def plain_instances(request: Column) -> Column:
-        listed = F.transform(request[_INSTANCES_KEY], _in_feature_order)
-        alone = F.when(endpoint == "single", F.array(_in_feature_order(request)))
+        listed = F.transform(request[_INSTANCES_KEY], lambda one: _in_order(one, features))
+        alone = F.when(endpoint == "single", F.array(_in_order(request, features)))
         return F.transform(F.coalesce(alone, listed, F.array()), _finite_only)
 
     plain = _read_body(body, f"{numbers}, `{_INSTANCES_KEY}` array<struct<{numbers}>>")
-    texts = feature_texts(instance_texts(body, endpoint))
-    return F.coalesce(_if_present(plain, plain_instances), F.transform(texts, _valid_values))
+    texts = feature_texts(instance_texts(body, endpoint), features)
+    return F.coalesce(if_present(plain, plain_instances), F.transform(texts, _valid_values))
 
 
 def instance_texts(body: Column, endpoint: Column) -> Column:
@@ -52,17 +54,17 @@ def instance_texts(body: Column, endpoint: Column) -> Column:
             .otherwise(F.array())
         )
 
-    return _if_present(_read_body(body, f"`{_INSTANCES_KEY}` string"), instances_of)
+    return if_present(_read_body(body, f"`{_INSTANCES_KEY}` string"), instances_of)
 
 
-def feature_texts(instances: Column) -> Column:
+def feature_texts(instances: Column, features: Sequence[str] = FEATURES) -> Column:
     """For each instance, what it holds under the feature names, in feature order.
 
     Of a repeated key the last counts. An absent key and a JSON null both give null.
     """
-    schema = columns_of_type(_FEATURE_KEYS, "string")
+    schema = columns_of_type(_keys_of(features), "string")
     objects = F.transform(instances, lambda text: F.from_json(_if_object(text), schema))
-    return F.transform(objects, _in_feature_order)
+    return F.transform(objects, lambda one: _in_order(one, features))
 
 
 def instance_keys(instance: Column) -> Column:
@@ -76,6 +78,11 @@ def logged_values(features: Column | str, names: Sequence[str] = FEATURES) -> Co
     return F.from_json(features, columns_of_type(names, "double"), _STRICT)
 
 
+def if_present(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, or null for null. The value is computed once, however often it is used."""
+    return F.transform(F.array(value), lambda once: F.when(once.isNotNull(), use(once)))[0]
+
+
 def _read_body(body: Column, fields: str) -> Column:
     """The body as a struct; null unless it is exactly one object and fits the fields' types."""
     # Spark stops reading after the first value. The closing part is reached only if nothing
@@ -87,20 +94,19 @@ def _read_body(body: Column, fields: str) -> Column:
         is_whole = envelope["unreadable"].isNull() & F.get(envelope["parts"], 1)["last"]
         return F.when(is_whole, F.get(envelope["parts"], 0))
 
-    return _if_present(F.from_json(wrapped, schema, _STRICT), first_part)
-
-
-def _if_present(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, or null for null. The value is computed once, however often it is used."""
-    return F.transform(F.array(value), lambda once: F.when(once.isNotNull(), use(once)))[0]
+    return if_present(F.from_json(wrapped, schema, _STRICT), first_part)
 
 
 def _spaced(body: Column) -> Column:
     return F.replace(body, F.lit('"'), F.lit('" '))
 
 
-def _in_feature_order(fields: Column) -> Column:
-    return F.array(*[fields[key] for key in _FEATURE_KEYS])
+def _keys_of(features: Sequence[str]) -> list[str]:
+    return [f" {name}" for name in features]
+
+
+def _in_order(fields: Column, features: Sequence[str]) -> Column:
+    return F.array(*[fields[key] for key in _keys_of(features)])
 
 
 def _valid_values(texts: Column) -> Column:

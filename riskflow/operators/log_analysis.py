@@ -1,21 +1,22 @@
 """Reports on the prediction log: its fields, its requests and the versions that served."""
 
-import json
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.dates import utc_day
-from riskflow.functions.payloads import logged_values
+from riskflow.functions.payloads import if_present, logged_values
 from riskflow.operators.ordering import with_running_totals
 from riskflow.schemas import FEATURES
 
 # In valid JSON, a quote between a word character and a colon can only be the end of a key.
-_KEY_END = r'":(?<=\w":) *+'
-_NUMBER_FIELD = rf"{_KEY_END}-?[0-9][0-9.eE+-]*+"
-_TEXT_FIELD = rf'{_KEY_END}"[^"\\]*+"'
+_NUMBER_FIELD = r'":(?<=\w":) *+-?[0-9][0-9.eE+-]*+'
+_OBJECT = "map<string, variant>"
+_WALK = (
+    f"struct<objects array<struct<prefix string, fields {_OBJECT}>>, "
+    "paths array<string>, numeric array<string>>"
+)
 
 
 def with_logged_values(log: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -27,22 +28,21 @@ def with_logged_values(log: DataFrame, features: Sequence[str] = FEATURES) -> Da
 def field_census(log: DataFrame) -> DataFrame:
     """Per ``model_version`` and dotted ``field_path``, how often and when it was logged.
 
-    No SQL expression descends to an unknown depth, so Python walks the objects. It sees few of
-    them: with their values blanked, rows collapse into a handful of shapes before the shuffle.
+    Each row is flattened where it is read, so only counts per path are shuffled. A document beyond
+    the JSON parser's limits is tried again with its numbers shortened, and then fails the job.
     """
-    without_numbers = F.regexp_replace("features", _NUMBER_FIELD, '":0')
-    shape = F.regexp_replace(without_numbers, _TEXT_FIELD, '":""')
-    shapes = log.groupBy("model_version", shape.alias("shape")).agg(
-        F.count("*").alias("rows"),
-        F.min("logged_at").alias("first_seen"),
-        F.max("logged_at").alias("last_seen"),
-    )
-    leaves = shapes.select("*", F.inline(_nested_leaves(F.col("shape"))))
-    return leaves.groupBy("model_version", "field_path").agg(
-        F.sum("rows").alias("row_count"),
-        F.expr("sum(IF(is_number, rows, 0)) AS number_count"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+    shortened = F.regexp_replace("features", _NUMBER_FIELD, '":0')
+    document = F.coalesce(F.try_parse_json("features"), F.parse_json(shortened))
+    leaves = _nested_leaves(document, most_levels=F.size(F.split("features", r"\{")) - 1)
+    return (
+        log.select("model_version", "logged_at", F.inline(leaves))
+        .groupBy("model_version", "field_path")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if("is_number").alias("number_count"),
+            F.min("logged_at").alias("first_seen"),
+            F.max("logged_at").alias("last_seen"),
+        )
     )
 
 
@@ -92,24 +92,48 @@ def stale_predictions(log: DataFrame, production_version: Column) -> DataFrame:
     )
 
 
-def _nested_leaves(document: Column) -> Column:
-    """The distinct paths of a JSON object's leaves, and whether one at that path is a number."""
+def _nested_leaves(document: Column, most_levels: Column) -> Column:
+    """The distinct paths of a JSON object's leaves, and whether one at that path is a number.
+
+    The walk goes down one level per step, for as many steps as the row can need.
+    """
+
+    def fields_of(value: Column) -> Column:
+        return F.try_variant_get(value, "$", _OBJECT).alias("fields")
+
+    def children(parent: Column) -> Column:
+        def child(entry: Column) -> Column:
+            path, value = F.concat(parent["prefix"], entry["key"]), entry["value"]
+            return F.struct(path.alias("path"), value.alias("value"), fields_of(value))
+
+        return F.transform(F.map_entries(parent["fields"]), child)
+
+    def as_parent(node: Column) -> Column:
+        return F.struct(F.concat(node["path"], F.lit(".")), node["fields"])
+
+    def is_number(node: Column) -> Column:
+        kind = F.substring_index(F.schema_of_variant(node["value"]), "(", 1)
+        return kind.isin("BIGINT", "DOUBLE", "DECIMAL")
+
+    def descend(walk: Column, _: Column) -> Column:
+        def sorted_out(level: Column) -> Column:
+            leaves = F.filter(level, lambda node: node["fields"].isNull())
+            return F.struct(
+                F.transform(F.filter(level, lambda node: node["fields"].isNotNull()), as_parent),
+                F.concat(walk["paths"], leaves["path"]),
+                F.concat(walk["numeric"], F.filter(leaves, is_number)["path"]),
+            ).cast(_WALK)
+
+        return if_present(F.flatten(F.transform(walk["objects"], children)), sorted_out)
 
-    def leaves(text: str) -> list[dict[str, object]]:
-        numeric: dict[str, bool] = {}
-        pending = [("", json.loads(text, parse_int=float))]
-        while pending:
-            prefix, fields = pending.pop()
-            for key, value in fields.items():
-                if isinstance(value, dict):
-                    pending.append((f"{prefix}{key}.", value))
-                else:
-                    numeric[prefix + key] = numeric.get(prefix + key) or isinstance(value, float)
-        return [{"field_path": path, "is_number": flag} for path, flag in numeric.items()]
+    def distinct_leaves(walk: Column) -> Column:
+        def marked(paths: Column, numeric: bool) -> Column:
+            flag = F.lit(numeric).alias("is_number")
+            return F.transform(paths, lambda path: F.struct(path.alias("field_path"), flag))
 
-    @F.arrow_udf("array<struct<field_path string, is_number boolean>>")
-    def nested_leaves(texts: pa.Array) -> pa.Array:
-        leaf = pa.struct({"field_path": pa.string(), "is_number": pa.bool_()})
-        return pa.array([leaves(text) for text in texts.to_pylist()], pa.list_(leaf))
+        others = F.array_except(walk["paths"], walk["numeric"])
+        return F.concat(marked(F.array_distinct(walk["numeric"]), True), marked(others, False))
 
-    return nested_leaves(document)
+    root = F.struct(F.lit(""), fields_of(document))
+    start = F.struct(F.array(root), F.array(), F.array()).cast(_WALK)
+    return F.aggregate(F.array_repeat(F.lit(0), most_levels), start, descend, distinct_leaves)

@@ -16,6 +16,7 @@ from riskflow.schemas import FEATURES
 from riskflow.sources.application_files import read_csv, write_csv
 from riskflow.workspace import small_table
 from tests.awkward_tables import ODD_JSON_VALUES
+from tests.support import physical_plan
 
 CASES = 10_000
 DECIMAL = re.compile(r"[ \t\r\n]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t\r\n]*", re.ASCII)
@@ -142,3 +143,33 @@ def test_csv_round_trip(spark, tmp_path):
     found = read_csv(spark, folder, schema).orderBy("no").collect()
     for ours, row in zip(found, rows, strict=True):
         assert ours.asDict() == {n: None if v in MISSING_MARKERS else v for n, v in row.items()}
+
+
+def census_of(spark, documents):
+    rows = [{"model_version": "1", "features": document} for document in documents]
+    return log_analysis.field_census(small_table(spark, rows, schemas.PREDICTION_LOGS))
+
+
+def test_paths_are_found_without_python_when_no_two_rows_are_alike(spark):
+    rows = [{"ids": [n, {"a": n}], "note": f'"{n}\\{{', "x": {"y": n}} for n in range(500)]
+    deep, big = '{"a":' * 900 + "1" + "}" * 900, f'{{"big": {"9" * 1200}}}'
+    census = census_of(spark, [*map(json.dumps, rows), deep, big])
+    assert {row.field_path: (row.row_count, row.number_count) for row in census.collect()} == {
+        "ids": (500, 0),
+        "note": (500, 0),
+        "x.y": (500, 500),
+        ".".join("a" * 900): (1, 1),
+        "big": (1, 1),
+    }
+    assert "Python" not in physical_plan(census)
+
+
+def test_documents_are_read_up_to_the_parsers_limits_on_depth_and_digits(spark):
+    def document(extra):
+        return f'{{"extra": {extra}, {json.dumps(dict.fromkeys(FEATURES, 1))[1:]}'
+
+    extras = ["[" * 990 + "]" * 990, "9" * 1000, "[" * 1100 + "]" * 1100, "9" * 1200]
+    rows = [{"endpoint": "single", "body": document(extra)} for extra in extras]
+    requests = small_table(spark, rows, schemas.API_REQUESTS).withColumn("features", F.col("body"))
+    found = log_analysis.with_logged_values(validation.judge(requests)).select("status", "age_days")
+    assert found.collect() == [("accepted", 1)] * 2 + [("malformed", None)] * 2
