@@ -13,6 +13,10 @@ class UnusableTrainingData(RiskflowError):
     """There are too few rows, or too few classes, to train or evaluate a model."""
 
 
+class RunFailed(RiskflowError):
+    """A training run failed and is recorded as failed. Its cause is the original error."""
+
+
 class NoProductionModel(RiskflowError):
     """The registry's production alias is unset."""
 

@@ -139,9 +139,15 @@ class Registry:
         runs = self._runs_by_version().items()
         return {version: by_run[run_id] for version, run_id in runs if run_id in by_run}
 
+    def cutoff_of(self, version: str) -> date:
+        """The day before which a version's training rows are dated."""
+        cutoff = self.cutoffs().get(version)
+        if cutoff is None:
+            raise InvalidInput(f"version {version} in {self.root} has no recorded run")
+        return cutoff
+
     def production_cutoff(self) -> date:
-        """The day before which the production version's training rows are dated."""
-        return self.cutoffs()[self.production_version()]
+        return self.cutoff_of(self.production_version())
 
     def load_many(self, versions: Iterable[str]) -> dict[str, Model]:
         """The models of several versions, all of which must be stored."""
@@ -196,6 +202,20 @@ class Registry:
             ],
         )
 
+    def roll_back(self, version: str) -> int | None:
+        """Withdraw a version from production in favour of the deprecated one, if there is one.
+
+        Because the version is named, a repeated call does not swap back. Returns since when, in
+        epoch microseconds, it had last been in production, or None if it is not withdrawn.
+        """
+        if self.production_version() == version:
+            self.promote(self.aliases().get(DEPRECATED, version))
+        aliases = self.aliases()
+        if aliases[PRODUCTION] == version or aliases.get(DEPRECATED) != version:
+            return None
+        latest = {(it.alias_name, it.model_version): it.micros for it in self._events_in_order()}
+        return latest.get((PRODUCTION, version))
+
     def copy_to(self, root: str) -> Registry:
         """A copy in a new folder, which can be changed without touching this registry."""
         for name in _TABLES:
