@@ -1,5 +1,6 @@
 """From raw applications to training rows, and the audits of what is lost on the way."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -65,20 +66,34 @@ def inspect(candidates: DataFrame) -> DataFrame:
 
     ``fault`` is a struct of ``column_name`` and ``reason``, and null for a usable row.
     """
-    read = candidates.withColumn(
-        "clean",
-        F.struct(
-            *[cell_number(F.col(name)).alias(name) for name in NUMERIC_COLUMNS],
-            education_days(education_level(F.col("client_education"))).alias("education_days"),
-            cell_number(F.col("defaulted")).alias("label"),
-        ),
-    )
-    age = F.col("clean.age_days")
-    shifted_age = F.when(age > AGE_SHIFT_ABOVE, age - AGE_SHIFT).otherwise(age)
-    shifted = read.withColumn("clean", F.col("clean").withField("age_days", shifted_age))
+    numbers = [_number_in(name).alias(name) for name in (*NUMERIC_COLUMNS, "education_days")]
+    label = cell_number(F.col("defaulted")).alias("label")
+    read = candidates.withColumn("clean", F.struct(*numbers, label))
+    age = _shifted_age(F.col("clean.age_days"))
+    shifted = read.withColumn("clean", F.col("clean").withField("age_days", age))
     return shifted.withColumn("fault", F.coalesce(*map(_fault_in, CHECKED_CELLS)))
 
 
+def derive_features(applications: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``line_no``, ``id`` and the features as a training row would hold them.
+
+    One that cannot be derived is null and is named in ``bad_features``. No other cell matters.
+    """
+
+    def whole(name: str) -> Column:
+        number = _shifted_age(F.col(name)) if name == "age_days" else F.col(name)
+        return F.when(fits_int32(number), number).cast("int")
+
+    cells = ["client_education" if name == "education_days" else name for name in features]
+    require_columns(applications, ["line_no", "id", *cells], "the application file")
+    bad = F.concat_ws(",", *[F.when(F.isnull(name), name) for name in features])
+    return (
+        applications.select("line_no", "id", *[_number_in(name).alias(name) for name in features])
+        .withColumns({name: whole(name) for name in features})
+        .withColumn("bad_features", F.nullif(bad, F.lit("")))
+    )
+
+
 def clean_or_fault(inspected: DataFrame) -> DataFrame:
     """Drop the raw cells: usable rows keep whole-number features and label, others their fault."""
     numbers = [
@@ -176,6 +191,17 @@ def education_spellings(applications: DataFrame) -> DataFrame:
     )
 
 
+def _number_in(name: str) -> Column:
+    """The number that a raw application holds for a numeric column or for ``education_days``."""
+    if name == "education_days":
+        return education_days(education_level(F.col("client_education")))
+    return cell_number(F.col(name))
+
+
+def _shifted_age(age: Column) -> Column:
+    return F.when(age > AGE_SHIFT_ABOVE, age - AGE_SHIFT).otherwise(age)
+
+
 def _fault_in(name: str) -> Column:
     """What is wrong with one cell, or null."""
     checks = [(is_missing(name), "missing")]

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskflow import schemas
 from riskflow.jobs import preparation
+from riskflow.jobs.file_scoring import score_export
 from riskflow.operators import cleaning
 from riskflow.sources.application_files import read_csv, read_raw_tables, write_csv, write_raw_files
+from riskflow.sources.registry import Registry
 from riskflow.sources.tables import read_table
 from riskflow.workspace import new_work_folder
 
@@ -66,6 +68,13 @@ def raw_files_to_training_table(spark: SparkSession, data_dir: str) -> DataFrame
     return report.select("origin", "loan_year", "row_count", "label_rate")
 
 
+def score_application_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production model's score for each unlabelled application, or what prevents it."""
+    source = new_work_folder(spark, "csv")
+    write_csv(read_table(spark, data_dir, "applications_test"), source)
+    return score_export(source, Registry(spark, data_dir), new_work_folder(spark, "scores"))
+
+
 def _exported_as_csv(spark: SparkSession, data_dir: str) -> str:
     """A data folder keeps the raw records as Parquet; the preparation jobs read them as CSV."""
     folder = new_work_folder(spark, "raw-files")

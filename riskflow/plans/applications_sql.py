@@ -1,7 +1,13 @@
 """The results of the queries in ``applications``, in DuckDB SQL."""
 
 from riskflow.functions.cells import MISSING_MARKERS
-from riskflow.plans.shared_sql import decimal_number
+from riskflow.plans.shared_sql import (
+    FEATURE_COLUMNS,
+    FEATURE_NAMES,
+    PRODUCTION,
+    decimal_number,
+    scored,
+)
 from riskflow.schemas import APPLICATION_COLUMNS, FEATURES, NUMERIC_COLUMNS
 
 
@@ -140,3 +146,26 @@ FROM (
     WHERE len(faults) = 0
 )
 """
+
+
+def _feature(name: str) -> str:
+    number = _EDUCATION_DAYS if name == "education_days" else _number(name)
+    shift = f"IF({number} > 11000, 3650, 0)" if name == "age_days" else "0"
+    return f"TRY_CAST(trunc({number} - {shift}) AS INTEGER) AS {name}"
+
+
+_DERIVED = f"""(
+    SELECT derived.*, model_version, list_filter(
+        feature_names,
+        lambda name: [{FEATURE_COLUMNS}][list_position({FEATURE_NAMES}, name)] IS NULL
+    ) AS bad
+    FROM (SELECT line_no, id, {", ".join(map(_feature, FEATURES))} FROM applications_test) derived,
+         {PRODUCTION}
+)"""
+
+APPLICATION_SCORES = f"""
+SELECT line_no, record.id, record.model_version,
+       nullif(array_to_string(record.bad, ','), '') AS bad_features, score AS probability
+FROM {_DERIVED} record
+LEFT JOIN {scored(f"(SELECT * FROM {_DERIVED} WHERE len(bad) = 0)")} USING (line_no)
+"""

@@ -1,6 +1,7 @@
 """The results of the queries in ``logs``, in DuckDB SQL."""
 
 from riskflow.plans.shared_sql import (
+    ALIASES,
     FEATURE_COLUMNS,
     FEATURE_NAMES,
     PRODUCTION,
@@ -87,3 +88,27 @@ SELECT log_id, log.model_version AS logged_version, probability AS logged_probab
        (SELECT model_version FROM {PRODUCTION}) AS new_version, score AS new_probability
 FROM prediction_logs log LEFT JOIN {scored(_FOR_PRODUCTION)} USING (log_id)
 """
+
+_WITHDRAWN_ANSWERS = f"""(
+    SELECT log_id, request_id, logged_at, log.model_version AS withdrawn_version,
+           deprecated.model_version AS restored_version, probability AS logged_probability
+    FROM prediction_logs log, {ALIASES} production, {ALIASES} deprecated
+    WHERE production.alias_name = 'production' AND deprecated.alias_name = 'deprecated'
+      AND deprecated.model_version != production.model_version
+      AND log.model_version = production.model_version AND logged_at >= production.since_time
+)"""
+_FOR_RESTORED = f"""(
+    SELECT log_id, restored_version AS model_version, {FEATURE_COLUMNS}
+    FROM {_WITHDRAWN_ANSWERS}
+    JOIN (SELECT log_id, {FEATURE_COLUMNS} FROM ({LOGGED_VALUES})) USING (log_id)
+    JOIN model_versions stored ON stored.model_version = restored_version
+    WHERE list_bool_and([
+        [{FEATURE_COLUMNS}][list_position({FEATURE_NAMES}, name)] IS NOT NULL
+        FOR name IN feature_names
+    ])
+)"""
+
+ROLLED_BACK_ANSWERS = f"""
+SELECT answer.*, score AS restored_probability
+FROM {_WITHDRAWN_ANSWERS} answer LEFT JOIN {scored(_FOR_RESTORED)} USING (log_id)
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.jobs import backtests
+from riskflow.jobs.lifecycle import roll_back
 from riskflow.model import Model
 from riskflow.operators.label_rates import calibration
 from riskflow.operators.scoring import quality_by_tree_count, with_probability
@@ -43,6 +44,13 @@ def promote_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.alias_table().select("alias_name", "model_version")
 
 
+def roll_back_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the deprecated version on a registry copy, and rescore what the other last served."""
+    registry = Registry(spark, data_dir).copy_to(new_work_folder(spark, "registry"))
+    log = read_table(spark, data_dir, "prediction_logs")
+    return roll_back(log, registry, registry.production_version())
+
+
 def score_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the production model's probability for every row of the training table."""
     registry = Registry(spark, data_dir)
@@ -92,7 +100,7 @@ def _production_trial(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Mo
     """The rows that the production model was not trained on, and that model."""
     registry, rows = Registry(spark, data_dir), read_table(spark, data_dir, "training_rows")
     version = registry.production_version()
-    return between(rows, "loan_date", since=registry.cutoffs()[version]), registry.load(version)
+    return between(rows, "loan_date", since=registry.cutoff_of(version)), registry.load(version)
 
 
 def _aliased_versions(spark: SparkSession, data_dir: str) -> DataFrame:
