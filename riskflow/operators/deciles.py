@@ -58,13 +58,16 @@ def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
     return rows.select(*keep, F.expr(f"stack({len(features)}, {pairs}) AS (feature_no, value)"))
 
 
-def decile_bins(rows: DataFrame, features: Sequence[str]) -> list[Bins]:
-    """Each feature's exact, linearly interpolated deciles, from minimum to maximum."""
-    return _nested_bins(rows.withColumn("since", F.lit(0)), features, [None])
+def decile_bins(rows: DataFrame, features: Sequence[str], bin_count: int = BIN_COUNT) -> list[Bins]:
+    """Each feature's exact, linearly interpolated deciles, from minimum to maximum.
+
+    With another ``bin_count``, the edges are that many equal steps of rank apart.
+    """
+    return _nested_bins(rows.withColumn("since", F.lit(0)), features, [None], bin_count)
 
 
 def decile_bins_until(
-    rows: DataFrame, features: Sequence[str], cutoffs: Iterable[date]
+    rows: DataFrame, features: Sequence[str], cutoffs: Iterable[date], bin_count: int = BIN_COUNT
 ) -> list[Bins]:
     """The bins of the rows dated on or before each cutoff, all from the same two passes."""
     day, cutoffs = F.col("loan_date"), sorted(set(cutoffs))
@@ -74,7 +77,7 @@ def decile_bins_until(
     dated = with_insertion_point(
         rows.where(day <= cutoffs[-1]), "since", F.date_sub(day, 1), literal, len(cutoffs) - 1
     )
-    return _nested_bins(dated, features, cutoffs)
+    return _nested_bins(dated, features, cutoffs, bin_count)
 
 
 def estimated_decile_bins(
@@ -98,7 +101,7 @@ def estimated_decile_bins(
 
 
 def _nested_bins(
-    rows: DataFrame, features: Sequence[str], cutoffs: Sequence[date | None]
+    rows: DataFrame, features: Sequence[str], cutoffs: Sequence[date | None], bin_count: int
 ) -> list[Bins]:
     """Bins of growing references: a row is in the one numbered ``since`` and in all later ones."""
     values = feature_values(rows, features, ["since"]).where(is_finite(F.col("value")))
@@ -111,12 +114,12 @@ def _nested_bins(
         .withColumn("cutoff_no", F.explode(F.sequence("since", "through")))
         .withColumn("n_reference", F.sum("size").over(reference))
         .withColumn("below", F.sum("size").over(reference.orderBy("band")) - F.col("size"))
-        .where(_holds_a_decile())
+        .where(_holds_a_decile(bin_count))
         .select("cutoff_no", *band_key, "n_reference", F.col("below").alias("below_band"))
     )
 
     # An edge lies between two values, so it needs at most two bands.
-    most_bands = 2 * (BIN_COUNT + 1) * len(cutoffs) * len(features)
+    most_bands = 2 * (bin_count + 1) * len(cutoffs) * len(features)
     value_count = most_bands * len(decile_bands.columns)
     decile_bands = broadcast_if_small(materialize(decile_bands), value_count)
     in_decile_bands = values.join(decile_bands, band_key, "left_semi")
@@ -126,12 +129,12 @@ def _nested_bins(
         .join(decile_bands, band_key)
         .where(F.col("cutoff_no").between(F.col("since"), F.col("through")))
         .withColumn("below", F.col("below_band") + F.sum("size").over(band) - F.col("size"))
-        .where(_holds_a_decile())
+        .where(_holds_a_decile(bin_count))
         .groupBy("cutoff_no", "feature_no", "n_reference")
         .agg(F.collect_list(F.struct("value", "below", "size")).alias("ties"))
     )
     found = {
-        (row.cutoff_no, row.feature_no): _interpolate(row.n_reference, row.ties)
+        (row.cutoff_no, row.feature_no): _interpolate(row.n_reference, row.ties, bin_count)
         for row in collect_bounded(neighbours, len(cutoffs) * len(features), "bin sets")
     }
     return [
@@ -155,26 +158,28 @@ def _counts_by_span(values: DataFrame, keys: list[str], cutoff_count: int) -> Da
     )
 
 
-def _holds_a_decile() -> Column:
+def _holds_a_decile(bin_count: int) -> Column:
     """Whether the ``size`` ranks from ``below`` on include a neighbour of a decile's position."""
     position = "(n_reference - 1) * {0}"
-    near = f"({position} > {BIN_COUNT} * (below - 1) AND {position} < {BIN_COUNT} * (below + size))"
-    return F.expr(" OR ".join(near.format(edge_no) for edge_no in range(BIN_COUNT + 1)))
+    near = f"({position} > {bin_count} * (below - 1) AND {position} < {bin_count} * (below + size))"
+    return F.expr(" OR ".join(near.format(edge_no) for edge_no in range(bin_count + 1)))
 
 
-def _interpolate(size: int, ties: Sequence[Row]) -> tuple[int, list[float], list[int]]:
+def _interpolate(
+    size: int, ties: Sequence[Row], bin_count: int
+) -> tuple[int, list[float], list[int]]:
     """Size, edges and bin counts of a reference, from the ranked values around its deciles."""
 
     def at_rank(rank: int) -> tuple[float, int]:
         return next((value, below) for value, below, tied in ties if 0 <= rank - below < tied)
 
     edges, values_below = [], []
-    for edge_no in range(BIN_COUNT + 1):
-        rank, tenths = divmod((size - 1) * edge_no, BIN_COUNT)
+    for edge_no in range(bin_count + 1):
+        rank, remainder = divmod((size - 1) * edge_no, bin_count)
         low, below_low = at_rank(rank)
-        high = at_rank(rank + 1)[0] if tenths else low
+        high = at_rank(rank + 1)[0] if remainder else low
         # Dividing last keeps an edge exact whenever it can equal a value.
-        edges.append(low + (high - low) * tenths / BIN_COUNT)
+        edges.append(low + (high - low) * remainder / bin_count)
         values_below.append(below_low if high == low else rank + 1)
     counts = [upper - lower for lower, upper in pairwise([*values_below[:-1], size])]
     return size, edges, counts

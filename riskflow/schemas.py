@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-# The model inputs, in feature order.
+# The standard model inputs, in feature order.
 FEATURES = (
     "client_income",
     "credit_amount",
@@ -16,6 +16,9 @@ FEATURES = (
     "education_days",
 )
 
+# The columns of a training table that are no model inputs.
+BOOKKEEPING_COLUMNS = ("row_id", "id", "source_row_id", "origin", "label", "loan_date")
+
 # The raw columns that must hold a number, in the order in which they are checked.
 NUMERIC_COLUMNS = (
     "client_income",
@@ -77,6 +80,11 @@ APPLICATION_COLUMNS = (
 )
 
 
+def features_among(columns: Iterable[str]) -> tuple[str, ...]:
+    """The model inputs among a training table's columns, in table order."""
+    return tuple(name for name in columns if name not in BOOKKEEPING_COLUMNS)
+
+
 def columns_of_type(names: Iterable[str], data_type: str) -> str:
     """The schema text for several columns of one type."""
     return ", ".join(f"`{name}` {data_type}" for name in names)

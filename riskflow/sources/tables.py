@@ -25,6 +25,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows with all the columns they were stored with, added features included."""
+    return spark.read.parquet(table_path(data_dir, "training_rows"))
+
+
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Let ``spark.sql`` see those standard tables that the folder holds, under their names."""
     for name in TABLES:
