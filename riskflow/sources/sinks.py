@@ -2,10 +2,12 @@
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from riskflow.workspace import broadcast_if_small, collect_bounded, materialize,
 MIN_ROWS_PER_WRITER = 1_000
 MAX_ROWS_PER_WRITER = 2_000_000
 MAX_PARTITIONS_PER_APPEND = 100_000
+MAX_UNINDEXED_FILES = 64
 
 # By default, finished tasks park their files until the job ends. If it is killed instead, the next
 # append would publish them along with its own copy of the same rows.
@@ -65,6 +68,10 @@ class KeyedTable:
     deliveries then means reading the key column of a few partitions, and no state is needed
     however late a repeat comes. All rows of a key go into one file, so an interrupted append
     leaves each key whole or absent, and the next append adds exactly the absent ones.
+
+    Frequent appends make many small files. These are never rewritten, because streams that follow
+    the table would take the new files for new rows. Instead, their keys are compacted into an
+    index under ``_keys`` whenever a partition has over ``MAX_UNINDEXED_FILES`` that it lacks.
     """
 
     spark: SparkSession
@@ -88,15 +95,19 @@ class KeyedTable:
         """The stored keys, if any, from ``lowest`` to ``highest`` in each given ``partition``."""
         stored = files.names_in(self.spark, self.path)
         overlap = [
-            (f"{self.path}/{name}", extent.lowest, extent.highest)
+            (name, extent.lowest, extent.highest)
             for extent in extents
             if (name := f"{self.partition_by[0]}={extent.partition}") in stored
         ]
         if not overlap:
             return None
-        folders, lowest, highest = zip(*overlap, strict=True)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        keys = reader.parquet(*folders).select(self.key)
+        names, lowest, highest = zip(*overlap, strict=True)
+        crowded, loose = [], []
+        for paths in self._unindexed_files(names).values():
+            (crowded if len(paths) > MAX_UNINDEXED_FILES else loose).extend(paths)
+        if crowded:
+            self._add_to_index(crowded)
+        keys = self._index(names).select(self.key).union(self._scan(loose).select(self.key))
         return keys.where(F.col(self.key).between(min(lowest), max(highest)))
 
     def append(self, rows: DataFrame) -> None:
@@ -130,6 +141,45 @@ class KeyedTable:
             .parquet(self.path, "append", list(self.partition_by))
         )
 
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+
+    def _index(self, names: Sequence[str]) -> DataFrame:
+        """Each indexed key with its ``file``, and one row without a key for each such file."""
+        schema = StructType.fromDDL("file string").add(StructType.fromDDL(self.schema)[self.key])
+        folder = f"{self.path}/_keys"
+        indexed = files.names_in(self.spark, folder).intersection(names)
+        if not indexed:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{folder}/{name}" for name in indexed])
+
+    def _unindexed_files(self, names: Sequence[str]) -> dict[str, list[str]]:
+        """For each of these partitions, the files whose keys the index lacks."""
+        addresses = self._scan([f"{self.path}/{name}" for name in names]).inputFiles()
+        markers = self._index(names).where(F.isnull(self.key)).select("file").distinct()
+        indexed = {row.file for row in collect_bounded(markers, len(addresses), "indexed files")}
+        unindexed = defaultdict(list)
+        for address in addresses:
+            within_table = address.split("/")[-len(self.partition_by) - 1 :]
+            if "/".join(within_table) not in indexed:
+                unindexed[within_table[0]].append(unquote(address))
+        return unindexed
+
+    def _add_to_index(self, paths: Sequence[str]) -> None:
+        """A file's keys and its marker go into one index file, so a stop leaves all or none."""
+        partition = self.partition_by[0]
+        file = F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 1)
+        keys = self._scan(paths).select(partition, file.alias("file"), self.key)
+        (
+            keys.unionByName(keys.drop(self.key).distinct(), allowMissingColumns=True)
+            .repartition("file")
+            .sortWithinPartitions(partition, self.key)
+            .write.options(**_PUBLISH_PER_TASK)
+            .parquet(f"{self.path}/_keys", "append", partition)
+        )
+
 
 def unseen(rows: DataFrame, *tables: KeyedTable) -> DataFrame:
     """The rows whose key is in none of the tables, which share key and first partition column.
