@@ -11,12 +11,14 @@ from argparse import Namespace
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskflow.functions.dates import month_starts
 from riskflow.jobs import lifecycle, monitoring, preparation, retraining
+from riskflow.jobs.file_scoring import score_export
 from riskflow.jobs.serving import Deployment
 from riskflow.operators.boosting import BoostingParams
 from riskflow.operators.label_rates import yearly_label_rates
@@ -24,13 +26,20 @@ from riskflow.operators.model_selection import parameter_grid
 from riskflow.operators.stability import FAILED, DriftPolicy
 from riskflow.plans.catalog import named_queries
 from riskflow.plans.models import production_model_info
+from riskflow.schemas import PREDICTION_LOGS
 from riskflow.session import build_session
 from riskflow.sources.application_files import CsvLayout
 from riskflow.sources.database import Database
-from riskflow.sources.prediction_log import ServingStore
+from riskflow.sources.prediction_log import LogArchive, ServingStore
 from riskflow.sources.registry import Registry
 from riskflow.sources.sinks import replace_table
-from riskflow.sources.tables import read_table, register_views, stream_table, table_path
+from riskflow.sources.tables import (
+    read_table,
+    read_training_table,
+    register_views,
+    stream_table,
+    table_path,
+)
 from riskflow.streaming.closed_loop import ClosedLoop
 from riskflow.streaming.monitors import DailyBinCounts, DriftStatus, RequestOutcomeCounts
 from riskflow.streaming.scorer import start_scorer
@@ -42,7 +51,7 @@ _FAILURE = monitoring.EXIT_CODES[FAILED]
 
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Replace the training table by the cleaned content of the three raw CSV files."""
-    layout = CsvLayout(numbered=not args.unnumbered, line_breaks=not args.single_line)
+    layout = _layout(args)
     if args.mock_period:
         preparation.build_training_table(spark, args.source, args.data, layout=layout).show()
     else:
@@ -50,17 +59,29 @@ def prepare(spark: SparkSession, args: Namespace) -> None:
         preparation.prepare_raw_files(spark, args.source, path, layout)
 
 
+def load_table(spark: SparkSession, args: Namespace) -> None:
+    """Replace the training table by delivered Parquet files, and check the load year by year."""
+    path = table_path(args.data, "training_rows")
+    preparation.load_and_verify(spark.read.parquet(args.delivery), path)
+
+
+def archive_log(spark: SparkSession, args: Namespace) -> None:
+    """Add delivered Parquet files of log rows to an archive by day, each log_id once."""
+    delivery = spark.read.schema(PREDICTION_LOGS).parquet(args.delivery)
+    LogArchive(spark, args.archive).append(delivery)
+
+
 def load_database(spark: SparkSession, args: Namespace) -> None:
     """Copy the training table into the database that spark.riskflow.jdbc.url names."""
     database = Database.of_session(spark)
-    database.replace_table(_training_rows(spark, args), args.table)
+    database.replace_table(read_training_table(spark, args.data), args.table)
     yearly_label_rates(database.fetch(spark, args.table, "loan_date")).orderBy("loan_year").show()
 
 
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """Train a challenger on the rows before a date, and promote it if it beats production."""
-    registry = Registry(spark, args.registry)
-    run = retraining.retrain(_training_rows(spark, args), registry, args.date, _recipe(args))
+    rows, registry = _training_rows(spark, args), Registry(spark, args.registry)
+    run = retraining.retrain(rows, registry, args.date, _recipe(args), args.run_id)
     _print_json(run.asDict())
 
 
@@ -73,12 +94,24 @@ def walk_forward(spark: SparkSession, args: Namespace) -> None:
 
 
 def promote(spark: SparkSession, args: Namespace) -> None:
-    """Put a stored version into production; promoting the deprecated one is a rollback."""
+    """Put a stored version into production."""
     registry = Registry(spark, args.registry)
     registry.promote(args.version)
     _print_json(registry.aliases())
 
 
+def roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Withdraw a version in favour of the deprecated one, and rescore what it last served."""
+    registry = Registry(spark, args.registry)
+    _deliver(lifecycle.roll_back(_log(spark, args), registry, args.version), args)
+
+
+def score_files(spark: SparkSession, args: Namespace) -> None:
+    """Score a CSV export of applications without labels into DATA/application_scores.parquet."""
+    path = table_path(args.data, "application_scores")
+    score_export(args.delivery, Registry(spark, args.registry), path, _layout(args))
+
+
 def model_info(spark: SparkSession, args: Namespace) -> None:
     """Show the production version with its run, cutoff and inputs."""
     production_model_info(spark, args.registry).show(truncate=False, vertical=True)
@@ -113,16 +146,16 @@ def backfill_checks(spark: SparkSession, args: Namespace) -> None:
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep the daily histograms, the drift status and the request counts up to date."""
-    reference = (_training_rows(spark, args), Registry(spark, args.registry))
+    registry, reference = Registry(spark, args.registry), partial(_reference, spark, args)
     if args.log_store:
         log = ServingStore(spark, args.log_store).predictions.stream()
     else:
         log = stream_table(spark, args.data, "prediction_logs")
     requests = stream_table(spark, args.data, "api_requests")
-    folder, every = args.folder, args.every
+    folder, every, policy = args.folder, args.every, _policy(args)
     streams = [
-        DailyBinCounts(spark, f"{folder}/bin-counts").start(log, *reference, every),
-        DriftStatus(spark, f"{folder}/drift", _policy(args)).start(log, *reference, every),
+        DailyBinCounts(registry, f"{folder}/bin-counts", policy).start(log, reference, every),
+        DriftStatus(registry, f"{folder}/drift", policy).start(log, reference, every),
         RequestOutcomeCounts(spark, f"{folder}/requests").start(requests, every),
     ]
     while streams:
@@ -181,6 +214,11 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--store": {"required": True, "help": "folder of the scorer's predictions and rejections"},
     "--source": {"required": True, "help": "folder of the raw CSV files"},
     "--folder": {"required": True, "help": "folder for the monitoring tables"},
+    "--delivery": {"required": True, "help": "file or folder that was delivered"},
+    "--archive": {"required": True, "help": "folder of the log archive"},
+    "--training-table": {"help": "read the training rows from this database table"},
+    "--log-table": {"help": "read the prediction log from this database table"},
+    "--run-id": {"help": "name of the run; by default it follows from date and settings"},
     "--log-store": {"help": "check this scorer's store instead of the table prediction_logs"},
     "--output": {"help": "replace this Parquet table by the result instead of showing its top"},
     "--table": {"default": "training_rows", "help": "name of the database table"},
@@ -194,6 +232,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--last": {"required": True, "type": date.fromisoformat, "help": "last day of the period"},
     "--threshold": {"type": float, "default": DriftPolicy.threshold, "help": "highest stable PSI"},
     "--min-rows": {"type": int, "default": DriftPolicy.min_rows, "help": "rows for a verdict"},
+    "--bins": {"type": int, "default": DriftPolicy.bin_count, "help": "bins of the PSI"},
     "--trees": {"type": int, "nargs": "+", "default": [BoostingParams.tree_count]},
     "--depth": {"type": int, "nargs": "+", "default": [BoostingParams.max_depth]},
     "--rate": {"type": float, "nargs": "+", "default": [BoostingParams.learning_rate]},
@@ -203,23 +242,30 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "statement": {"help": "a query in Spark SQL"},
 }
 
-_POLICY = "--threshold --min-rows"
+_LAYOUT = "--unnumbered --single-line"
+_TRAINING = "--data --registry --training-table"
+_LOG = "--log-store --log-table"
+_POLICY = "--threshold --min-rows --bins"
 _RECIPE = "--trees --depth --rate --single-fit"
 _COMMANDS = {
-    prepare: "--source --data --unnumbered --single-line --mock-period",
+    prepare: f"--source --data {_LAYOUT} --mock-period",
+    load_table: "--delivery --data",
+    archive_log: "--delivery --archive",
     load_database: "--data --table",
-    retrain: f"--data --registry --date {_RECIPE}",
-    walk_forward: f"--data --registry --first --last {_RECIPE}",
+    retrain: f"{_TRAINING} --date --run-id {_RECIPE}",
+    walk_forward: f"{_TRAINING} --first --last {_RECIPE}",
     promote: "--registry version",
+    roll_back: f"--data --registry {_LOG} --output version",
     model_info: "--registry",
     copy_registry: "--data --registry",
     serve: "--data --registry --store --as-received --every",
-    drift_check: f"--data --registry --log-store {_POLICY}",
-    backfill_checks: f"--data --registry --log-store --folder --first --last {_POLICY}",
-    monitor: f"--data --registry --log-store --folder --every {_POLICY}",
-    nightly: f"--data --registry --log-store --date {_POLICY} {_RECIPE}",
-    monthly: f"--data --registry --store --date {_RECIPE}",
-    loop: f"--data --registry --store --every {_POLICY} {_RECIPE}",
+    score_files: f"--delivery --data --registry {_LAYOUT}",
+    drift_check: f"{_TRAINING} {_LOG} {_POLICY}",
+    backfill_checks: f"{_TRAINING} {_LOG} --folder --first --last {_POLICY}",
+    monitor: f"{_TRAINING} --log-store --folder --every {_POLICY}",
+    nightly: f"{_TRAINING} {_LOG} --date {_POLICY} {_RECIPE}",
+    monthly: f"{_TRAINING} --store --date {_RECIPE}",
+    loop: f"{_TRAINING} --store --every {_POLICY} {_RECIPE}",
     query: "name --data --output",
     sql: "statement --data --output",
 }
@@ -260,19 +306,37 @@ def _query_purposes() -> str:
 
 
 def _training_rows(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_table(spark, args.data, "training_rows")
+    if args.training_table:
+        return Database.of_session(spark).fetch(spark, args.training_table, "loan_date")
+    return read_training_table(spark, args.data)
 
 
-def _monitored(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame, Registry]:
+def _log(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.log_store:
-        log = ServingStore(spark, args.log_store).predictions.read()
-    else:
-        log = read_table(spark, args.data, "prediction_logs")
-    return _training_rows(spark, args), log, Registry(spark, args.registry)
+        return ServingStore(spark, args.log_store).predictions.read()
+    if args.log_table:
+        return Database.of_session(spark).fetch(spark, args.log_table, "logged_at", key="log_id")
+    return read_table(spark, args.data, "prediction_logs")
+
+
+def _reference(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The training rows with the features that the monitored log is meant to hold."""
+    rows, registry = _training_rows(spark, args), Registry(spark, args.registry)
+    if args.log_store:
+        return monitoring.as_served(rows, registry.load(registry.production_version()))
+    return rows
+
+
+def _monitored(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame, Registry]:
+    return _reference(spark, args), _log(spark, args), Registry(spark, args.registry)
+
+
+def _layout(args: Namespace) -> CsvLayout:
+    return CsvLayout(numbered=not args.unnumbered, line_breaks=not args.single_line)
 
 
 def _policy(args: Namespace) -> DriftPolicy:
-    return DriftPolicy(args.threshold, args.min_rows)
+    return DriftPolicy(args.threshold, args.min_rows, args.bins)
 
 
 def _recipe(args: Namespace) -> retraining.Recipe:

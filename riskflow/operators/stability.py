@@ -1,6 +1,6 @@
 """Histograms over reference bins, the population stability index (PSI), and drift verdicts.
 
-The large side is read once and reduced to ten counts per group and feature before any shuffle.
+The large side is read once and reduced to a count per group, feature and bin before any shuffle.
 """
 
 from collections.abc import Sequence
@@ -19,16 +19,21 @@ FAILED = "failed"
 DRIFT = "drift"
 STABLE = "stable"
 
-BIN_COLUMNS = tuple(f"bin_{bin_no}" for bin_no in range(BIN_COUNT))
-COUNT_COLUMNS = ("n_recent", "n_missing", *BIN_COLUMNS)
+# The numbers under which the values that lie in no bin are counted.
+MISSING_BIN = -1
+OUTSIDE_BIN = -2
 
 
 @dataclass(frozen=True)
 class DriftPolicy:
-    """A feature has drifted if its PSI exceeds ``threshold``, given ``min_rows`` recent rows."""
+    """A feature has drifted if its PSI over ``bin_count`` bins exceeds ``threshold``.
+
+    A verdict needs ``min_rows`` recent rows.
+    """
 
     threshold: float = 0.05
     min_rows: int = 1000
+    bin_count: int = BIN_COUNT
 
     def drifted(self) -> Column:
         return F.col("psi") > self.threshold
@@ -42,34 +47,58 @@ class DriftPolicy:
         )
 
 
-def histograms(rows: DataFrame, bins: Sequence[Bins], group_by: Sequence[str] = ()) -> DataFrame:
-    """The ``COUNT_COLUMNS`` per group and ``feature_no``, for a table or a stream.
+def bin_counts(rows: DataFrame, bins: Sequence[Bins], group_by: Sequence[str] = ()) -> DataFrame:
+    """The ``value_count`` per group, ``feature_no`` and ``bin_no``, for a table or a stream.
 
-    Bins are closed below and open above, except the last. Values outside the edges are in no
-    bin. If ``bins`` cover several cutoffs, group by a ``cutoff`` column that picks among them.
+    Bins are closed below and open above, except the last. If ``bins`` cover several cutoffs, group
+    by a ``cutoff`` column that picks among them.
     """
     features = list(dict.fromkeys(entry.feature for entry in bins)) or FEATURES
-    key = _bin_key(group_by)
+    key, last = _bin_key(group_by), len(_bin_columns(bins))
     edges = bins_table(rows.sparkSession, bins).select(*key, "edges")
-    passed = " + ".join(f"CAST(value >= edges[{no}] AS int)" for no in range(1, BIN_COUNT))
-    bin_no = F.expr(f"IF(value >= edges[0] AND value <= edges[{BIN_COUNT}], {passed}, NULL)")
+    passed = " + ".join(f"CAST(value >= edges[{no}] AS int)" for no in range(1, last)) or "0"
+    bin_no = (
+        F.when(F.isnull("value"), MISSING_BIN)
+        .when(F.expr(f"value >= edges[0] AND value <= edges[{last}]"), F.expr(passed))
+        .otherwise(OUTSIDE_BIN)
+    )
     return (
         feature_values(rows, features, group_by)
-        .join(broadcast_if_small(edges, len(bins) * (BIN_COUNT + 1)), key)
-        .withColumn("bin_no", bin_no)
-        .groupBy(*group_by, "feature_no")
-        .agg(
-            F.count("*").alias("n_recent"),
-            F.count_if(F.col("value").isNull()).alias("n_missing"),
-            *[F.expr(f"count_if(bin_no = {no}) AS {name}") for no, name in enumerate(BIN_COLUMNS)],
-        )
+        .join(broadcast_if_small(edges, len(bins) * (last + 1)), key)
+        .groupBy(*group_by, "feature_no", bin_no.alias("bin_no"))
+        .agg(F.count("*").alias("value_count"))
+    )
+
+
+def as_histograms(
+    counts: DataFrame, bins: Sequence[Bins], group_by: Sequence[str] = ()
+) -> DataFrame:
+    """Turn the few rows of ``bin_counts`` into the ``count_columns`` per group and feature."""
+
+    def total(bin_no: int, name: str) -> Column:
+        return F.expr(f"sum(IF(bin_no = {bin_no}, value_count, 0)) AS {name}")
+
+    return counts.groupBy(*group_by, "feature_no").agg(
+        F.sum("value_count").alias("n_recent"),
+        total(MISSING_BIN, "n_missing"),
+        *[total(bin_no, name) for bin_no, name in enumerate(_bin_columns(bins))],
     )
 
 
+def histograms(rows: DataFrame, bins: Sequence[Bins], group_by: Sequence[str] = ()) -> DataFrame:
+    """The ``count_columns`` of a table per group and ``feature_no``."""
+    return as_histograms(bin_counts(rows, bins, group_by), bins, group_by)
+
+
+def count_columns(bins: Sequence[Bins]) -> list[str]:
+    """What a histogram counts: all rows, those without a value, and those in each bin."""
+    return ["n_recent", "n_missing", *_bin_columns(bins)]
+
+
 def with_reference_counts(reference: DataFrame, bins: Sequence[Bins]) -> list[Bins]:
     """Complete bins that have only edges by counting the reference's rows in them."""
     counted = collect_bounded(histograms(reference, bins), len(bins), "features")
-    counts = {row.feature_no: [row[name] for name in BIN_COLUMNS] for row in counted}
+    counts = {row.feature_no: [row[name] for name in _bin_columns(bins)] for row in counted}
     return [entry._replace(reference_counts=counts.get(entry.feature_no)) for entry in bins]
 
 
@@ -84,12 +113,13 @@ def compare_histograms(
     """
     key = _bin_key(group_by)
     how = "inner" if set(group_by) - set(key) else "left"
-    joined = bins_table(counts.sparkSession, bins).join(counts, key, how).fillna(0, COUNT_COLUMNS)
-    recent, missing, recent_counts = F.col("n_recent"), F.col("n_missing"), F.array(*BIN_COLUMNS)
+    joined = bins_table(counts.sparkSession, bins).join(counts, key, how)
+    recent, missing = F.col("n_recent"), F.col("n_missing")
+    recent_counts = F.array(*_bin_columns(bins))
     comparable = (F.col("n_reference") > 0) & (recent > 0)
     psi = stability_index(F.col("reference_counts"), recent_counts)
     outside = recent - missing - array_total(recent_counts)
-    return joined.withColumns(
+    return joined.fillna(0, count_columns(bins)).withColumns(
         {
             "recent_counts": recent_counts,
             "psi": F.when(comparable, psi).otherwise(0.0),
@@ -136,5 +166,10 @@ def verdicts(compared: DataFrame, policy: DriftPolicy, group_by: Sequence[str] =
     )
 
 
+def _bin_columns(bins: Sequence[Bins]) -> list[str]:
+    bin_count = next((len(entry.edges) - 1 for entry in bins if entry.edges), BIN_COUNT)
+    return [f"bin_{bin_no}" for bin_no in range(bin_count)]
+
+
 def _bin_key(group_by: Sequence[str]) -> list[str]:
     return ["cutoff", "feature_no"] if "cutoff" in group_by else ["feature_no"]

@@ -150,7 +150,7 @@ def database_load_and_fetch(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Replace the database's training table, then fetch 2025 and the first day of 2026."""
-    database = database or Database.of_session(spark)
+    database = database or Database.of_session(spark, or_embedded=True)
     database.replace_table(_training_rows(spark, data_dir), "training_rows")
     return database.fetch(spark, "training_rows", "loan_date", date(2025, 1, 1), date(2026, 1, 1))
 

@@ -26,7 +26,7 @@ from riskflow.schemas import FEATURES
 from riskflow.sources.prediction_log import logged_between
 from riskflow.sources.registry import Registry
 from riskflow.sources.tables import between, read_table, stream_table
-from riskflow.streaming.monitors import DailyBinCounts, DriftStatus
+from riskflow.streaming.monitors import DailyBinCounts, DriftMonitor, DriftStatus
 from riskflow.workspace import broadcast_if_small, new_work_folder, small_table
 
 _POLICY = DriftPolicy()
@@ -190,20 +190,19 @@ def drift_alarm_drill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily drift histograms, kept up to date from the log as a stream."""
-    return _follow_log(DailyBinCounts(spark, new_work_folder(spark, "bin-counts")), data_dir)
+    return _follow_log(spark, data_dir, DailyBinCounts)
 
 
 def stream_drift_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live verdict per feature, kept up to date from the log as a stream."""
-    return _follow_log(DriftStatus(spark, new_work_folder(spark, "drift-status")), data_dir)
+    return _follow_log(spark, data_dir, DriftStatus)
 
 
-def _follow_log(monitor: DailyBinCounts | DriftStatus, data_dir: str) -> DataFrame:
-    spark = monitor.spark
+def _follow_log(spark: SparkSession, data_dir: str, kind: type[DriftMonitor]) -> DataFrame:
+    monitor = kind(Registry(spark, data_dir), new_work_folder(spark, "drift-monitor"))
     log = stream_table(spark, data_dir, "prediction_logs")
-    rows = read_table(spark, data_dir, "training_rows")
-    monitor.start(log, rows, Registry(spark, data_dir)).awaitTermination()
-    return monitor.read()
+    monitor.start(log, lambda: read_table(spark, data_dir, "training_rows")).awaitTermination()
+    return monitor.read().drop("training_cutoff")
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,17 +11,19 @@ from riskflow.errors import InvalidInput
 from riskflow.functions.dates import utc_day
 from riskflow.sources.sinks import KeyedTable, unseen
 from riskflow.sources.tables import between
+from riskflow.workspace import materialize
 
 REQUIRED_COLUMNS = ("log_id", "logged_at", "model_version", "probability", "features", "endpoint")
 
 _PREDICTIONS = (
     "request_no bigint, instance_no int, request_id string, received_at timestamp, "
     "logged_at timestamp, model_version string, probability double, features string, "
-    "endpoint string, request_month date, log_date date"
+    "endpoint string, request_date date, log_date date"
 )
 _REJECTED = (
     f"{schemas.API_REQUESTS}, model_version string, status string, first_bad_instance int, "
-    "bad_features string, request_month date"
+    "bad_features string, bad_fields array<struct<feature string, reason string>>, "
+    "request_date date"
 )
 
 
@@ -38,7 +40,7 @@ def logged_between(
 class ServingStore:
     """What the scorer writes: a log row per accepted instance and a row per rejected request.
 
-    Both tables are partitioned by the month in which a request was received, where any
+    Both tables are partitioned by the day on which a request was received, where any
     redelivery will look for it. Predictions are further partitioned by the day of scoring.
     """
 
@@ -47,13 +49,13 @@ class ServingStore:
 
     @property
     def predictions(self) -> KeyedTable:
-        path, partitions = f"{self.root}/predictions", ("request_month", "log_date")
+        path, partitions = f"{self.root}/predictions", ("request_date", "log_date")
         return KeyedTable(self.spark, path, _PREDICTIONS, "request_no", partitions)
 
     @property
     def rejected(self) -> KeyedTable:
         path = f"{self.root}/rejected"
-        return KeyedTable(self.spark, path, _REJECTED, "request_no", ("request_month",))
+        return KeyedTable(self.spark, path, _REJECTED, "request_no", ("request_date",))
 
 
 class LogArchive:
@@ -64,11 +66,13 @@ class LogArchive:
         self._table = KeyedTable(spark, path, schema, "log_id", ("log_date",))
 
     def append(self, delivery: DataFrame) -> None:
-        """Add rows with distinct ids, delivered before or not. One incomplete row refuses all."""
+        """Add one row per ``log_id``, however often it comes. One incomplete row refuses all."""
         gaps = delivery.agg(*[F.count_if(F.isnull(name)).alias(name) for name in REQUIRED_COLUMNS])
         incomplete = {name: count for name, count in gaps.first().asDict().items() if count}
         if incomplete:
             raise InvalidInput(f"the delivery has rows without required values: {incomplete}")
+        if not delivery.groupBy("log_id").count().where("count > 1").isEmpty():
+            delivery = materialize(delivery.dropDuplicates(["log_id"]))
         dated = delivery.withColumn("log_date", utc_day("logged_at"))
         self._table.append(unseen(dated, self._table))
 

@@ -1,25 +1,28 @@
 """Tables that are kept up to date as requests arrive and predictions are logged.
 
 No monitor has a watermark, so a late row always counts on its own day. State stays small all the
-same: it has one row per feature, or per feature and day. Every write replaces whole days with
-their totals so far, which makes a repeated micro-batch harmless.
+same: it has one count per feature and bin, or per day as well. A micro-batch that is handed over
+again after a stop changes nothing twice.
 """
 
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskflow.functions.dates import utc_day, utc_month
+from riskflow.functions.dates import utc_day
 from riskflow.jobs.monitoring import reference_bins, served_inputs
 from riskflow.operators import validation
 from riskflow.operators.deciles import BINS_SCHEMA, Bins, bins_table
-from riskflow.operators.stability import BIN_COLUMNS, DriftPolicy, compare_histograms, histograms
-from riskflow.schemas import FEATURES
+from riskflow.operators.stability import DriftPolicy, as_histograms, bin_counts, compare_histograms
+from riskflow.sources import files
 from riskflow.sources.registry import Registry
 from riskflow.sources.sinks import (
-    MAX_PARTITIONS_PER_APPEND,
     KeyedTable,
     append_one_file,
     read_or_empty,
@@ -27,125 +30,145 @@ from riskflow.sources.sinks import (
     replace_table,
     unseen,
 )
-from riskflow.streaming.runner import start_stream
+from riskflow.streaming.runner import RollingStream, start_stream
 from riskflow.workspace import collect_bounded, materialize
 
+MAX_FEATURES = 10_000
+
 
 @dataclass(frozen=True)
-class DailyBinCounts:
-    """Logged values per UTC day, feature and drift bin, from the production cutoff on."""
+class DriftMonitor(ABC):
+    """A table about the rows logged since the production cutoff, binned by its reference.
 
-    spark: SparkSession
+    Counts mean something only under one reference, so bins, progress and table are kept per
+    cutoff. After a promotion the log is counted afresh; after a rollback the earlier counts go on.
+    """
+
+    registry: Registry
     folder: str
+    policy: DriftPolicy = DriftPolicy()
+
+    _SCHEMA: ClassVar[str]
 
     def start(
-        self, log: DataFrame, training_rows: DataFrame, registry: Registry, every: str | None = None
-    ) -> StreamingQuery:
+        self, log: DataFrame, read_training_rows: Callable[[], DataFrame], every: str | None = None
+    ) -> RollingStream:
         """Follow a stream of log rows, from where the monitor in this folder left off."""
-        bins = _pinned_bins(training_rows, registry, self.folder)
-        counts = histograms(served_inputs(log, bins[0].cutoff), bins, ["log_date"])
-        return start_stream(counts, self._upsert, self.folder, every, output_mode="update")
+
+        def start_for(cutoff: date) -> StreamingQuery:
+            bins = self._pinned_bins(read_training_rows, cutoff)
+            recent = served_inputs(log, cutoff, features=[entry.feature for entry in bins])
+            return self._follow(recent, bins, self._folder_of(cutoff), every)
+
+        return RollingStream(self.registry.production_cutoff, start_for)
 
     def read(self) -> DataFrame:
-        schema = "log_date date, feature string, bin_no int, value_count bigint"
-        return read_or_empty(self.spark, f"{self.folder}/counts", schema)
-
-    def _upsert(self, changed_days: DataFrame) -> None:
-        counts = changed_days.select(
-            "log_date",
-            F.element_at(F.lit(list(FEATURES)), F.col("feature_no")).alias("feature"),
-            F.posexplode(F.array(*BIN_COLUMNS)).alias("bin_no", "value_count"),
-        )
-        replace_partitions(counts.where("value_count > 0"), f"{self.folder}/counts", "log_date")
+        """The table for the ``training_cutoff`` of the version that is in production now."""
+        cutoff = self.registry.production_cutoff()
+        table = read_or_empty(self.registry.spark, f"{self._folder_of(cutoff)}/table", self._SCHEMA)
+        return table.withColumn("training_cutoff", F.lit(cutoff))
+
+    @abstractmethod
+    def _follow(
+        self, recent: DataFrame, bins: list[Bins], folder: str, every: str | None
+    ) -> StreamingQuery:
+        """Keep ``table`` in the folder up to date."""
 
+    def _folder_of(self, cutoff: date) -> str:
+        return f"{self.folder}/cutoff-{cutoff}"
 
-@dataclass(frozen=True)
-class DriftStatus:
-    """PSI and verdict per feature over all rows logged since the production cutoff."""
+    def _pinned_bins(self, read_training_rows: Callable[[], DataFrame], cutoff: date) -> list[Bins]:
+        """The bins of a cutoff's reference as it was when counting for that cutoff began."""
+        spark, path = self.registry.spark, f"{self._folder_of(cutoff)}/bins"
+        stored = collect_bounded(read_or_empty(spark, path, BINS_SCHEMA), MAX_FEATURES, "features")
+        if stored:
+            return sorted(Bins(*row) for row in stored)
+        bins = reference_bins(read_training_rows(), cutoff, self.policy.bin_count)
+        append_one_file(bins_table(spark, bins), path)
+        return bins
 
-    spark: SparkSession
-    folder: str
-    policy: DriftPolicy = DriftPolicy()
 
-    def start(
-        self, log: DataFrame, training_rows: DataFrame, registry: Registry, every: str | None = None
+class DailyBinCounts(DriftMonitor):
+    """Logged values per UTC day, feature and drift bin."""
+
+    _SCHEMA = "log_date date, feature string, bin_no int, value_count bigint"
+
+    def _follow(
+        self, recent: DataFrame, bins: list[Bins], folder: str, every: str | None
     ) -> StreamingQuery:
-        """Follow a stream of log rows, from where the monitor in this folder left off."""
-        bins = _pinned_bins(training_rows, registry, self.folder)
+        path = f"{folder}/table"
+        feature = F.element_at(F.lit([entry.feature for entry in bins]), F.col("feature_no"))
+
+        def upsert(totals: DataFrame, _: int) -> None:
+            """Replace the days whose totals differ from the stored ones."""
+            stored = read_or_empty(totals.sparkSession, path, self._SCHEMA)
+            named = totals.where("bin_no >= 0").withColumn("feature", feature)
+            current = materialize(named.select(*stored.columns))
+            changed = current.join(current.subtract(stored), "log_date", "left_semi")
+            replace_partitions(materialize(changed), path, "log_date")
+
+        counts = bin_counts(recent, bins, ["log_date"])
+        return start_stream(counts, upsert, folder, every, output_mode="complete")
+
 
-        def refresh(totals: DataFrame) -> None:
-            status = compare_histograms(materialize(totals), bins).select(
+class DriftStatus(DriftMonitor):
+    """PSI and verdict per feature over all rows logged since the production cutoff."""
+
+    _SCHEMA = "feature string, n_recent bigint, psi double, status string"
+
+    def _follow(
+        self, recent: DataFrame, bins: list[Bins], folder: str, every: str | None
+    ) -> StreamingQuery:
+        def refresh(totals: DataFrame, _: int) -> None:
+            status = compare_histograms(as_histograms(materialize(totals), bins), bins).select(
                 "feature", "n_recent", "psi", self.policy.feature_status().alias("status")
             )
-            replace_table(status.coalesce(1), f"{self.folder}/status")
+            replace_table(status.coalesce(1), f"{folder}/table")
 
-        counts = histograms(served_inputs(log, bins[0].cutoff), bins)
-        return start_stream(counts, refresh, self.folder, every, output_mode="complete")
-
-    def read(self) -> DataFrame:
-        schema = "feature string, n_recent bigint, psi double, status string"
-        return read_or_empty(self.spark, f"{self.folder}/status", schema)
+        counts = bin_counts(recent, bins)
+        return start_stream(counts, refresh, folder, every, output_mode="complete")
 
 
 @dataclass(frozen=True)
 class RequestOutcomeCounts:
     """Requests and their instances per UTC day, endpoint and validation status.
 
-    A narrow table with one row per request recognises redeliveries. The days that a micro-batch
-    touches are counted again from it.
+    Each micro-batch stores the counts of its new requests, and then their numbers, by which later
+    batches recognise redeliveries. No request is ever counted a second time.
     """
 
     spark: SparkSession
     folder: str
 
+    _KEY: ClassVar = ("request_date", "endpoint", "status")
+
     def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of requests, from where the monitor in this folder left off."""
-        dated = requests.withColumns(
-            {"request_date": utc_day("received_at"), "request_month": utc_month("received_at")}
-        )
+        dated = requests.withColumn("request_date", utc_day("received_at"))
         return start_stream(dated, self._count, self.folder, every)
 
     def read(self) -> DataFrame:
         schema = (
             "request_date date, endpoint string, status string, requests bigint, instances bigint"
         )
-        return read_or_empty(self.spark, f"{self.folder}/counts", schema)
+        by_batch = read_or_empty(self.spark, f"{self.folder}/counts", schema)
+        totals = [F.sum(name).alias(name) for name in ("requests", "instances")]
+        return by_batch.groupBy(*self._KEY).agg(*totals)
 
-    def _count(self, batch: DataFrame) -> None:
-        outcomes = KeyedTable(
+    def _count(self, batch: DataFrame, batch_no: int) -> None:
+        seen = KeyedTable(
             self.spark,
-            f"{self.folder}/outcomes",
-            "request_no bigint, request_date date, endpoint string, status string, "
-            "n_instances int, request_month date",
+            f"{self.folder}/seen",
+            "request_no bigint, request_date date",
             key="request_no",
-            partition_by=("request_month",),
-        )
-        fresh = validation.judge(unseen(validation.without_redeliveries(batch), outcomes))
-        outcomes.append(materialize(fresh.select(*outcomes.columns)))
-
-        days = batch.select("request_month", "request_date").distinct()
-        touched = collect_bounded(days, MAX_PARTITIONS_PER_APPEND, "days in one micro-batch")
-        counts = (
-            outcomes.read()
-            .where(F.col("request_month").isin({row.request_month for row in touched}))
-            .where(F.col("request_date").isin({row.request_date for row in touched}))
-            .groupBy("request_date", "endpoint", "status")
-            .agg(F.count("*").alias("requests"), F.sum("n_instances").alias("instances"))
+            partition_by=("request_date",),
         )
-        replace_partitions(counts, f"{self.folder}/counts", "request_date")
-
-
-def _pinned_bins(training_rows: DataFrame, registry: Registry, folder: str) -> list[Bins]:
-    """The production reference as it was when the monitor in ``folder`` first started.
-
-    The running counts mean something only under those edges. After a promotion, start a monitor
-    in a new folder.
-    """
-    spark, path = registry.spark, f"{folder}/bins"
-    stored = collect_bounded(read_or_empty(spark, path, BINS_SCHEMA), len(FEATURES), "bin sets")
-    if stored:
-        return sorted(Bins(*row) for row in stored)
-    cutoff = registry.production_cutoff()
-    bins = [entry._replace(cutoff=cutoff) for entry in reference_bins(training_rows, cutoff)]
-    append_one_file(bins_table(spark, bins), path)
-    return bins
+        judged = validation.judge(unseen(batch, seen))
+        verdicts = judged.select("request_no", *self._KEY, "n_instances")
+        fresh = materialize(validation.without_redeliveries(verdicts))
+        # If the counts are there, an earlier attempt may have marked some requests as seen.
+        path = f"{self.folder}/counts/batch_no={batch_no}"
+        if not files.names_in(self.spark, path, "part-*"):
+            totals = (F.count("*").alias("requests"), F.sum("n_instances").alias("instances"))
+            append_one_file(fresh.groupBy(*self._KEY).agg(*totals), path)
+        seen.append(fresh)

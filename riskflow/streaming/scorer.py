@@ -9,13 +9,14 @@ from riskflow.jobs.serving import Deployment, serve
 from riskflow.sources.prediction_log import ServingStore
 from riskflow.sources.registry import Registry
 from riskflow.streaming.runner import start_stream
+from riskflow.workspace import small_table
 
 
 def start_scorer(
     requests: DataFrame,
     registry: Registry,
     store: ServingStore,
-    deploy: Callable[[Registry, Deployment | None], Deployment] = Deployment.current,
+    deploy: Callable[[Registry, Deployment | None, DataFrame], Deployment] = Deployment.current,
     every: str | None = None,
 ) -> StreamingQuery:
     """Score a request stream into the store, looking at the registry before each micro-batch.
@@ -23,11 +24,11 @@ def start_scorer(
     ``deploy`` is ``Deployment.current`` or ``Deployment.as_received``. The stream keeps no state
     and has no watermark: the store itself tells which requests were answered, however long ago.
     """
-    deployment = deploy(registry, None)
+    deployment = deploy(registry, None, small_table(store.spark, [], requests.schema))
 
-    def serve_batch(batch: DataFrame) -> None:
+    def serve_batch(batch: DataFrame, _: int) -> None:
         nonlocal deployment
-        deployment = deploy(registry, deployment)
+        deployment = deploy(registry, deployment, batch)
         serve(batch, deployment, store)
 
     return start_stream(requests, serve_batch, store.root, every)

@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from riskflow import workspace
@@ -35,6 +36,42 @@ def test_overlapping_deliveries_leave_each_row_once(archive, log):
     assert_same_rows(records(archive.read().drop("log_date")), records(log))
 
 
+def test_repeats_within_one_delivery_are_stored_once(archive, log):
+    archive.append(log.union(log))
+    assert archive.read().count() == log.count()
+
+
+def test_a_lookup_opens_few_files_however_many_batches_came_before(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_UNINDEXED_FILES", 3)
+    table = sinks.KeyedTable(spark, f"{tmp_path}/a table", "no bigint, day date", "no", ("day",))
+    add_to_index = sinks.KeyedTable._add_to_index
+
+    def day_of(number):
+        return date(2026, 1, 1 + number // 10)
+
+    def deliver(*numbers):
+        rows = [{"no": number, "day": day_of(number)} for number in numbers]
+        table.append(sinks.unseen(workspace.small_table(spark, rows, table.schema), table))
+
+    def stopping_halfway(self, paths):
+        add_to_index(self, paths[::2])
+        raise RuntimeError("stopped by the test")
+
+    opened = []
+    for number in range(23):
+        deliver(number)
+        lookup = table.keys_within([Row(partition=day_of(number), lowest=0, highest=99)])
+        opened.append(len(lookup.inputFiles()))
+    assert opened[:10] == opened[10:20] and max(opened) <= 4
+
+    deliver(23)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(sinks.KeyedTable, "_add_to_index", stopping_halfway)
+        deliver(24)
+    deliver(*range(26))
+    assert sorted(row.no for row in table.read().collect()) == list(range(26))
+
+
 def test_what_a_killed_append_left_behind_is_never_published(archive, log, tmp_path):
     dated = log.withColumn("log_date", utc_day("logged_at"))
     leave_unfinished_write(dated.write.partitionBy("log_date"), tmp_path / "archive")
@@ -83,7 +120,7 @@ def test_a_table_is_not_replaced_by_a_reading_of_itself(spark, tmp_path):
 
 
 def test_the_database_table_is_replaced_and_filters_by_itself(spark, training_rows):
-    database, day = Database.of_session(spark), date(2026, 3, 31)
+    database, day = Database.of_session(spark, or_embedded=True), date(2026, 3, 31)
     database.replace_table(training_rows.withColumn("row_id", F.col("row_id") + 1), "loans")
     database.replace_table(training_rows, "loans")
     rows = records(training_rows)
@@ -104,7 +141,7 @@ def test_an_unreachable_database_is_retried_and_then_fails(spark, tmp_path, capl
 def test_a_cluster_must_name_its_database(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(InvalidInput, match="jdbc.url"):
-        Database.of_session(spark)
+        Database.of_session(spark, or_embedded=True)
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):

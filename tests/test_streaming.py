@@ -7,16 +7,21 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from riskflow.jobs.retraining import Recipe
+from riskflow.jobs.retraining import Challenger, Recipe
 from riskflow.jobs.serving import Deployment
 from riskflow.operators.boosting import BoostingParams
+from riskflow.operators.comparison import NOT_PROMOTED
 from riskflow.operators.stability import DriftPolicy
 from riskflow.plans import drift_sql, requests_sql
+from riskflow.plans.shared_sql import ALIASES
+from riskflow.schemas import API_REQUESTS
 from riskflow.sources.prediction_log import ServingStore
+from riskflow.sources.registry import Registry
 from riskflow.sources.sinks import KeyedTable
 from riskflow.sources.tables import stream_table
-from riskflow.streaming import monitors
+from riskflow.streaming import monitors, runner
 from riskflow.streaming.closed_loop import ClosedLoop
+from riskflow.streaming.drift_tally import DriftTally
 from riskflow.streaming.scorer import start_scorer
 from tests.awkward_tables import instance_text
 from tests.support import (
@@ -88,13 +93,30 @@ def test_a_running_scorer_picks_up_a_new_version(spark, registry, store, tmp_pat
     assert sorted(served.collect()) == [(1, "9"), (2, "12")]
 
 
-def test_request_counts_survive_late_rows_and_a_stop(spark, awkward_dir, tmp_path, bumpy_run):
+def test_the_scorer_loads_only_the_versions_that_a_batch_needs(spark, registry):
+    batch = spark.sql("SELECT TIMESTAMP '2025-06-01 00:00:00Z' AS received_at")
+    assert list(Deployment.as_received(registry, None, batch).models) == ["2"]
+
+
+@pytest.mark.parametrize("failure", [(monitors, "append_one_file"), (KeyedTable, "append")])
+def test_request_counts_survive_late_rows_and_a_stop(
+    spark, awkward_dir, tmp_path, bumpy_run, failure
+):
     counts = monitors.RequestOutcomeCounts(spark, str(tmp_path / "monitor"))
-    bumpy_run("api_requests", counts.start, monitors, "replace_partitions")
+    bumpy_run("api_requests", counts.start, *failure)
     assert_matches_sql(counts.read(), awkward_dir, requests_sql.DAILY_VERDICT_COUNTS)
 
 
-@pytest.mark.parametrize(
+def assert_follows(monitor, data_dir, statement, version):
+    """The table equals a fresh computation with that version in production."""
+    cutoff = monitor.registry.cutoff_of(version)
+    table = monitor.read().where(f"training_cutoff = '{cutoff}'").drop("training_cutoff")
+    aliases = f"(SELECT 'production' AS alias_name, '{version}' AS model_version)"
+    assert ALIASES in statement
+    assert_matches_sql(table, data_dir, statement.replace(ALIASES, aliases))
+
+
+both_drift_monitors = pytest.mark.parametrize(
     ("kind", "write", "statement"),
     [
         (monitors.DailyBinCounts, "replace_partitions", drift_sql.DAILY_BIN_COUNTS),
@@ -102,18 +124,42 @@ def test_request_counts_survive_late_rows_and_a_stop(spark, awkward_dir, tmp_pat
     ],
     ids=["bin_counts", "status"],
 )
-def test_drift_monitors_survive_late_rows_a_stop_and_a_promotion(
+
+
+@both_drift_monitors
+def test_restarted_drift_monitors_survive_late_rows_a_stop_a_promotion_and_a_rollback(
     spark, awkward_dir, training_rows, registry, tmp_path, bumpy_run, kind, write, statement
 ):
-    monitor = kind(spark, str(tmp_path / "monitor"))
+    monitor, versions = kind(registry, str(tmp_path / "monitor")), iter(["9", "11", "11", "9"])
 
     def start(log):
-        stream = monitor.start(log, training_rows, registry)
-        registry.promote("2")
-        return stream
+        registry.promote(next(versions))
+        return monitor.start(log, lambda: training_rows)
 
     bumpy_run("prediction_logs", start, monitors, write)
-    assert_matches_sql(monitor.read(), awkward_dir, statement)
+    assert_follows(monitor, awkward_dir, statement, "11")
+    start(stream_table(spark, str(tmp_path / "inbox"), "prediction_logs")).awaitTermination()
+    assert_follows(monitor, awkward_dir, statement, "9")
+
+
+@both_drift_monitors
+def test_running_drift_monitors_follow_a_promotion(
+    spark, awkward_dir, training_rows, registry, tmp_path, monkeypatch, kind, write, statement
+):
+    monkeypatch.setattr(runner, "SECONDS_BETWEEN_LOOKS", 0)
+    monitor = kind(registry, str(tmp_path / "monitor"))
+    log = stream_table(spark, awkward_dir, "prediction_logs")
+    rolling = monitor.start(log, lambda: training_rows, every="100 milliseconds")
+    try:
+        for version in ("9", "11"):
+            registry.promote(version)
+            assert not rolling.awaitTermination(timeout=1)
+            (stream,) = spark.streams.active
+            stream.processAllAvailable()
+            assert_follows(monitor, awkward_dir, statement, version)
+    finally:
+        rolling.stop()
+    assert rolling.awaitTermination()
 
 
 def test_the_loop_retrains_on_drift_and_monthly_however_it_is_fed(
@@ -135,24 +181,57 @@ def test_the_loop_retrains_on_drift_and_monthly_however_it_is_fed(
         def run():
             loop.start(stream_table(spark, str(folder), "api_requests")).awaitTermination()
 
-        for delivery, is_stopped in deliveries:
+        for delivery, *failures in deliveries:
             deliver(folder, "api_requests", delivery)
-            if is_stopped:
-                fail_once(monkeypatch, ClosedLoop, "_add_to_journal")
+            for failure in failures:
+                fail_once(monkeypatch, *failure)
                 pytest.raises(StreamingQueryException, run)
             run()
         log = store.predictions.read().select("request_no", "instance_no", "model_version")
         return records(loop.report().orderBy("check_date")), records(log)
 
-    nights, log = feed(tmp_path / "at-once", [(calls, False)])
+    nights, log = feed(tmp_path / "at-once", [(calls,)])
     runs = {night["check_date"]: night["retrain_reason"] for night in nights if night["run_status"]}
-    assert runs == {date(2025, 9, 27): "drift", date(2025, 10, 1): "monthly"}
+    drifted = [night["check_date"] for night in nights if night["drift_status"] == "drift"]
+    assert drifted[0] == date(2025, 9, 27) and len(drifted) > 1
+    assert runs == dict.fromkeys(drifted, "drift") | {date(2025, 10, 1): "monthly"}
     serving = {night["check_date"]: night["serving_version"] for night in nights}
     assert (serving[date(2025, 9, 26)], serving[date(2025, 9, 27)]) == ("9", "12")
     assert len(log) == 20 * len(calls)
     for row in log:
         assert row["model_version"] == serving[calls[row["request_no"]]["received_at"].date()]
 
-    cut_nights, cut_log = feed(tmp_path / "cut", [(calls[:2], False), (calls[1:], True)])
+    stops = (ClosedLoop, "_add_to_journal"), (Registry, "promote")
+    cut_nights, cut_log = feed(tmp_path / "cut", [(calls[:2],), (calls[1:], *stops)])
     assert_same_rows(cut_nights, nights)
     assert_same_rows(cut_log, log)
+
+
+def test_lasting_drift_starts_a_run_each_night_and_each_log_row_is_counted_once(
+    spark, training_rows, registry, store, tmp_path, monkeypatch
+):
+    no_better = Challenger(registry.load("9"), BoostingParams())
+    monkeypatch.setattr(Recipe, "train", lambda *_: no_better)
+    counted, count = [], DriftTally.count
+
+    def counting(tally, log):
+        counted.append(log.count())
+        return count(tally, log)
+
+    monkeypatch.setattr(DriftTally, "count", counting)
+    first = datetime(2025, 9, 24, 12, tzinfo=UTC)
+    calls = [call(no, first + timedelta(days=no), phone_change=500) for no in range(5)]
+    from_the_future = call(9, datetime.now(UTC) + timedelta(days=800))
+    for delivery in (calls[:2], [calls[2], from_the_future], calls[3:]):
+        deliver(tmp_path, "api_requests", delivery)
+        # Files are taken in the order of their modification times.
+        time.sleep(0.02)
+    one_by_one = spark.readStream.schema(API_REQUESTS).option("maxFilesPerTrigger", 1)
+    loop = ClosedLoop(lambda: training_rows, registry, store, DriftPolicy(threshold=5, min_rows=20))
+    loop.start(one_by_one.parquet(str(tmp_path / "api_requests.parquet"))).awaitTermination()
+
+    nights = records(loop.report().orderBy("check_date"))
+    assert column(nights, "check_date") == [it["received_at"].date() for it in calls]
+    assert column(nights, "n_recent") == [0, 20, 40, 60, 80]
+    assert column(nights, "run_status") == [None, *[NOT_PROMOTED] * 4]
+    assert sum(counted) == store.predictions.read().count() == 120
