@@ -8,38 +8,27 @@ from riskflow.workspace import broadcast_if_small, stage
 _HOPS_PER_PASS = 4
 
 
-def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
-    """Extend ``components``, as ``find_roots`` gives them, by links between roots ``a`` and ``b``.
+def merge_components(components: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Join components by links between their roots ``a`` and ``b``.
+
+    A table of components gives each ``node`` its ``component``, the smallest node that it reaches;
+    such a root has no row itself. None stands for no links so far.
 
     Each pass hooks every root to its smallest smaller neighbour, which at least halves the linked
     roots in two passes. A hub is only ever pre-aggregated or looked up, never gathered.
     """
     links = stage(links.select("a", "b"))
+    if components is None:
+        components = links.toDF("node", "component").limit(0)
     while not links.isEmpty():
         hooks = links.groupBy(F.greatest("a", "b").alias("node"))
-        moves = find_roots(hooks.agg(F.min(F.least("a", "b")).alias("component")))
+        moves = _find_roots(hooks.agg(F.min(F.least("a", "b")).alias("component")))
         table = as_lookup(moves)
         components = stage(relabel(components, "component", table).unionByName(moves))
         links = stage(relabel(relabel(links, "a", table), "b", table).where("a != b").distinct())
     return components
 
 
-def find_roots(parents: DataFrame) -> DataFrame:
-    """Turn each ``node``'s one pointer ``component`` into the root that it leads to.
-
-    Roots themselves have no row. The number of passes is logarithmic in the longest path.
-    """
-    parents = stage(parents.select("node", "component"))
-    while True:
-        table, almost = as_lookup(parents), parents
-        for _ in range(_HOPS_PER_PASS - 1):
-            almost = relabel(almost, "component", table)
-        jumped = stage(relabel(almost.withColumn("before", F.col("component")), "component", table))
-        parents = jumped.select("node", "component")
-        if jumped.where("component != before").isEmpty():
-            return parents
-
-
 def as_lookup(components: DataFrame) -> DataFrame:
     """Prepare a written table of ``node`` and ``component`` for ``relabel``."""
     renamed = components.select(F.col("node").alias("old"), F.col("component").alias("new"))
@@ -50,3 +39,16 @@ def relabel(rows: DataFrame, column: str, lookup: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their components."""
     joined = rows.join(lookup, F.col(column) == F.col("old"), "left")
     return joined.withColumn(column, F.coalesce("new", column)).drop("old", "new")
+
+
+def _find_roots(parents: DataFrame) -> DataFrame:
+    """Follow each node's one pointer to its end, in passes logarithmic in the longest path."""
+    parents = stage(parents)
+    while True:
+        table, almost = as_lookup(parents), parents
+        for _ in range(_HOPS_PER_PASS - 1):
+            almost = relabel(almost, "component", table)
+        jumped = stage(relabel(almost.withColumn("before", F.col("component")), "component", table))
+        parents = jumped.select("node", "component")
+        if jumped.where("component != before").isEmpty():
+            return parents

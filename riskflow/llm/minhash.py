@@ -57,7 +57,7 @@ class Similarity:
         """The similarity, corrected for the fields that agree although their minima differ."""
         return 1 - differing_fields / (self.n_hashes * (1 - 2.0**-self.bits))
 
-    def is_met(self, common: np.ndarray, total_size: np.ndarray) -> np.ndarray:
+    def is_met[Count: (Column, np.ndarray)](self, common: Count, total_size: Count) -> Count:
         """Exactly, from the size of the intersection and the sum of both sets' sizes."""
         ratio = Fraction(self.threshold).limit_denominator()
         return common * ratio.denominator >= (total_size - common) * ratio.numerator

@@ -1,30 +1,32 @@
 """Groups of near copies, by b-bit MinHash with every link confirmed on the full shingle sets.
 
 Equal texts become one node. Nodes that agree in a band of their minima share a bucket, and only
-those are ever compared or shuffled with their text. Buckets are then settled in two steps, neither
-of which lists a bucket's pairs:
+those are ever compared. Buckets are then settled in three steps, none of which lists their pairs:
 
-1. Each node tries the most similar of its buckets' leaders. That one comparison per node connects
+1. A boilerplate passage can crowd a bucket with texts that are no copies. There, shingles are
+   counted, and a node leaves if too many of its own occur in no other member to allow any link.
+2. Each node tries the most similar of its buckets' leaders. That one comparison per node connects
    most of a group of near copies, however large it is.
-2. In a bucket that still spans several components, the nodes outside its largest one, the strays,
+3. In a bucket that still spans several components, the nodes outside its largest one, the strays,
    are compared with all the others. This happens in tiles of two blocks of bounded size, each of
    which returns only the links that connect something new.
 
-So no candidate is dropped, and the work in a bucket is its size times its number of strays.
+Nothing is capped. Two steps are linear, and the third costs a bucket's size times its strays.
 """
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.llm import minhash
-from riskflow.llm.batches import PORTION_SIZE, portions
+from riskflow.llm.batches import PORTION_SIZE, owners_of, portions
 from riskflow.llm.columns import content, digest, whole_number
-from riskflow.llm.components import as_lookup, find_roots, merge_components, relabel
+from riskflow.llm.components import as_lookup, merge_components, relabel
 from riskflow.llm.joins import DIGEST_VALUES, lookup_table, one_row_per_digest
-from riskflow.llm.minhash import Similarity, are_linked, sketch, spanning_links
+from riskflow.llm.minhash import Similarity, are_linked, shingle_sets, sketch, spanning_links
 from riskflow.operators.ordering import with_running_totals
 from riskflow.workspace import stage
 
@@ -32,6 +34,7 @@ BLOCK_TEXTS = 1024
 # A block of longer texts than this holds fewer of them.
 _SHINGLES_PER_TEXT = 1024
 _BLOCKS_PER_MASK = 63
+_LINKS = "a BIGINT, b BIGINT"
 
 
 def find_near_duplicates(
@@ -93,7 +96,11 @@ def _grouped_rows(documents: DataFrame, similarity: Similarity, block_texts: int
     needed_texts = one_row_per_digest(texts.select("digest", "text"), census)
     candidates = stage(needed_texts.join(census.where("wanted"), "digest"))
 
-    components = find_roots(_links_to_leaders(members, candidates, similarity))
+    is_crowded = F.col("bucket_size") > block_texts // 4
+    if not members.where(is_crowded).isEmpty():
+        viable = _viable_members(members.where(is_crowded), candidates, similarity)
+        members = stage(members.where(~is_crowded).unionByName(viable))
+    components = merge_components(None, _links_to_leaders(members, candidates, similarity))
     unsettled = _unsettled_members(members, components)
     if not unsettled.isEmpty():
         visits = _tile_visits(unsettled, _blocks(unsettled, candidates, block_texts))
@@ -119,16 +126,48 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and the smallest node, ``leader``, for buckets of two or more."""
+    """``bucket``, ``node``, ``bucket_size`` and smallest node, ``leader``, of shared buckets."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
-    ends = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    return stage(entries.join(lookup_table(ends.where("leader < last").drop("last"), 2), "bucket"))
+    summary = (F.count("*").alias("bucket_size"), F.min("node").alias("leader"))
+    shared = entries.groupBy("bucket").agg(*summary).where("bucket_size > 1")
+    return stage(entries.join(lookup_table(shared, 3), "bucket"))
+
+
+def _viable_members(crowded: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could have a link in their bucket, led by the one with least of its own.
+
+    At best, a partner has all of a node's shared shingles and is as small as any in the bucket.
+    """
+
+    def shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "text"):
+            sets = shingle_sets(batch["text"], similarity)
+            holders = batch["node"].take(owners_of(sets.offsets))
+            yield pa.record_batch({"node": holders, "shingle": sets.hashes.view(np.int64)})
+
+    crowd = candidates.join(lookup_table(crowded.select("node").distinct(), 1), "node")
+    own_counts = (
+        crowd.select("node", "text")
+        .mapInArrow(shingle_batches, "node BIGINT, shingle BIGINT")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_own"))
+    )
+    sizes = crowd.select("node", "n_shingles").join(own_counts, "node", "left").fillna(0)
+    measured = crowded.drop("leader").join(lookup_table(sizes, 3), "node")
+    leader = F.min(F.struct("n_own", "node"))["node"].alias("leader")
+    buckets = measured.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"), leader)
+    shared = F.col("n_shingles") - F.col("n_own")
+    may_link = similarity.is_met(shared, F.col("n_shingles") + F.greatest("smallest", shared))
+    return measured.join(lookup_table(buckets, 3), "bucket").where(may_link).select(crowded.columns)
 
 
 def _links_to_leaders(
     members: DataFrame, candidates: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Each ``node`` that is linked to its most promising leader, with that as ``component``."""
+    """The links ``a``, ``b`` between nodes and their most promising leaders."""
 
     def with_both(pairs: DataFrame, column: str) -> DataFrame:
         values = candidates.select("node", column)
@@ -137,7 +176,7 @@ def _links_to_leaders(
     def confirm_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):
             linked = batch.filter(are_linked(batch["text"], batch["leader_text"], similarity))
-            yield pa.record_batch({"node": linked["node"], "component": linked["leader"]})
+            yield pa.record_batch({"a": linked["node"], "b": linked["leader"]})
 
     pairs = members.where("node != leader").select("node", "leader").distinct()
     estimate = minhash.estimated_similarity("signature", "leader_signature", similarity)
@@ -148,7 +187,7 @@ def _links_to_leaders(
         .agg(F.max_by("leader", "estimate").alias("leader"), F.max("estimate").alias("estimate"))
         .where(F.col("estimate") >= similarity.min_estimate)
     )
-    return with_both(best, "text").mapInArrow(confirm_batches, "node BIGINT, component BIGINT")
+    return with_both(best, "text").mapInArrow(confirm_batches, _LINKS)
 
 
 def _unsettled_members(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -218,7 +257,7 @@ def _tile_links(visits: DataFrame, candidates: DataFrame, similarity: Similarity
         .withColumn("low", F.least("block", "other_block"))
         .withColumn("high", F.greatest("block", "other_block"))
         .groupBy("low", "high")
-        .applyInArrow(link_tile, "a BIGINT, b BIGINT")
+        .applyInArrow(link_tile, _LINKS)
     )
 
 
