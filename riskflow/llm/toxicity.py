@@ -39,7 +39,7 @@ class Training:
     max_terms: int = 512
     folds: int = 3
     evidence: float = 2.0
-    ridge: float = 0.3
+    ridge: float = 0.03
 
 
 @dataclass(frozen=True)
