@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskflow.errors import InvalidInput
 from riskflow.llm.columns import content, digest, whole_number
-from riskflow.llm.joins import DIGEST_VALUES, lookup_table, one_row_per_digest
+from riskflow.llm.joins import one_row_per_digest
 from riskflow.sources import files
 from riskflow.workspace import small_table, stage
 
@@ -102,8 +102,7 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, cache: CountCache)
         fresh = stage(_encode(misses, tokenizer))
         cache.append(version, fresh)
         counts = counts.unionByName(fresh.withColumn("cached", F.lit(False)))
-    counted = keys.join(lookup_table(counts, DIGEST_VALUES + 2), "digest")
-    return counted.select("doc_id", "n_bytes", "n_tokens", "cached")
+    return keys.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens", "cached")
 
 
 def _encode(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
