@@ -1,4 +1,9 @@
+import subprocess
+import sys
+
 import pytest
+from pyspark import cloudpickle
+from pyspark.sql.classic.dataframe import DataFrame
 
 from riskflow import workspace
 
@@ -8,3 +13,21 @@ def either_join(request, monkeypatch):
     """Run a test also with the plans that tables too large to broadcast get."""
     if request.param == "shuffled":
         monkeypatch.setattr(workspace, "MAX_BROADCAST_VALUES", -1)
+
+
+@pytest.fixture(scope="package", autouse=True)
+def tasks_load_without_the_package():
+    """Load each task function once in a Python that, like an executor, cannot import riskflow."""
+    load = "import pickle, sys; sys.modules['riskflow'] = None; pickle.load(sys.stdin.buffer)"
+    map_in_arrow, checked = DataFrame.mapInArrow, set()
+
+    def checking(rows, function, schema):
+        if function.__qualname__ not in checked:
+            pickled = cloudpickle.dumps(function)
+            subprocess.run([sys.executable, "-c", load], input=pickled, check=True)
+            checked.add(function.__qualname__)
+        return map_in_arrow(rows, function, schema)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "mapInArrow", checking)
+        yield
