@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, pseudonymize and encode.
 
 Each stage takes the session, the documents that its predecessor kept and the data folder. All but
-the last return the columns that they were given, and each returns no rows for no rows.
+the last return the columns that they were given, whatever their names. Texts of any length are read
+whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
