@@ -36,6 +36,7 @@ _FURNITURE_WORDS = frozenset(
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NEVER_CLOSED = re.compile(r"<!--|<[A-Za-z/!?][^>]*\Z")
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
@@ -112,6 +113,9 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def close(self) -> None:
+        """A comment or tag that never ends is no text. The base class would take quadratic time."""
+        if _NEVER_CLOSED.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_line()
 

@@ -50,8 +50,10 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ("<ul><li>a<li>b<ul><li>c</ul></ul>d</i></div> < &amp;lt;", ["a", "b", "c", "d < &lt;"]),
         (f"<![if x]>a<![bogus[ ]]>&#{'9' * 5000};&#{'0' * 5000}66;", ["a\ufffdB"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("a" + "<b " * 100_000, ["a"]),
+        ("a" + "<!-- <p>" * 100_000, ["a"]),
     ],
-    ids=["inline", "unseen", "hidden", "unclosed", "bogus", "deep"],
+    ids=["inline", "unseen", "hidden", "unclosed", "bogus", "deep", "open tag", "open comment"],
 )
 def test_visible_lines(markup, expected):
     assert [line.text for line in visible_lines(markup)] == expected
