@@ -20,6 +20,8 @@ from riskflow.workspace import broadcast_if_small, collect_bounded, materialize,
 
 MIN_ROWS_PER_WRITER = 1_000
 MAX_ROWS_PER_WRITER = 2_000_000
+# When work is shared out, starting a partition's file weighs as much as so many rows.
+ROWS_PER_NEW_FILE = 200
 MAX_PARTITIONS_PER_APPEND = 100_000
 MAX_UNINDEXED_FILES = 64
 
@@ -120,7 +122,7 @@ class KeyedTable:
         sizes = dict(_per_partition(rows.groupBy(partition).count()))
         if not sizes:
             return
-        *starts, total = accumulate(sizes.values(), initial=0)
+        *starts, total = accumulate((n + ROWS_PER_NEW_FILE for n in sizes.values()), initial=0)
         spans = small_table(
             self.spark,
             [
