@@ -5,24 +5,24 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> set[str]:
     """The names of a folder's entries that match a glob pattern; none if there is no folder."""
-    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    file_system, location = locate(spark, f"{folder}/{pattern}")
     return {status.getPath().getName() for status in file_system.globStatus(location) or []}
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file under exactly this name."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location)
     try:
         stream.write(text.encode())
@@ -30,6 +30,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path as that takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,7 +6,9 @@ Nothing here lives only on an executor, so every job survives the loss of execut
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -16,10 +18,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskflow.errors import InvalidInput, SizeLimitExceeded
+from riskflow.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_VALUES = 2_000_000
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where tasks share one disk and one JVM."""
@@ -53,11 +58,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[str]:
+    """A new folder that takes all that this thread stages in the block, and is removed after it.
+
+    Results must be collected or written elsewhere within the block. Blocks may be nested.
+    """
+    folder = new_work_folder(spark, "scratch")
+    file_system, location = files.locate(spark, folder)
+    file_system.mkdirs(location)
+    outer = _scratch_folder.set(folder)
+    try:
+        yield folder
+    finally:
+        _scratch_folder.reset(outer)
+        file_system.delete(location, True)
+
+
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table, for plans that count them or reread a few columns."""
-    folder = new_work_folder(rows.sparkSession, "staged")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Compute ``rows`` once into a table, for plans that count them or reread a few columns.
+
+    The table lasts as long as the enclosing ``scratch_space``. Outside of any, it stays.
+    """
+    return _write_and_reread(rows, _staging_folder(rows.sparkSession))
+
+
+def stage_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what a job returns, and remove the tables that the job staged on its way."""
+    folder = _staging_folder(spark)
+    with scratch_space(spark):
+        return _write_and_reread(job(), folder)
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
@@ -83,3 +113,13 @@ def small_table(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist(list(records), to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)
+
+
+def _staging_folder(spark: SparkSession) -> str:
+    scratch = _scratch_folder.get()
+    return f"{scratch}/{uuid.uuid4().hex}" if scratch else new_work_folder(spark, "staged")
+
+
+def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

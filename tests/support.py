@@ -92,3 +92,8 @@ def _order(record):
     values = [record[name] for name in sorted(record)]
     exact = [str(value) for value in values if not isinstance(value, float | datetime)]
     return exact, [value for value in values if isinstance(value, float)]
+
+
+def work_folders(spark):
+    """What the library has in the session's shared folder."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("riskflow/*"))
