@@ -3,9 +3,6 @@
 Sentencepiece merges the adjacent pair whose joined piece has the highest score, leftmost first.
 With one character per byte, each piece scored by its negative rank and no normalisation, that is
 exactly the merge order of a rank file. Nothing is trained.
-
-Letters and digits are those of the ``regex`` package. An encoder with older Unicode tables splits
-differently around the characters that were added since.
 """
 
 from __future__ import annotations
@@ -23,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import sentencepiece
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +50,7 @@ class ByteModel:
     def encoder(self) -> Callable[[str], bytes]:
         """Turns a text into its ids, packed as 32-bit integers."""
         processor = sentencepiece.SentencePieceProcessor(model_proto=self.serialized)
-        pattern = regex.compile(self.split_pattern)
+        pre_tokens = _splitter(self.split_pattern)
         ranks = {piece: rank for rank, piece in enumerate(self._pieces())}
 
         def merged(pre_token: str) -> bytes:
@@ -66,7 +64,7 @@ class ByteModel:
         def packed_ids(text: str) -> bytes:
             packed = [
                 remembered(match) if len(match) <= _LONGEST_REMEMBERED else merged(match)
-                for match in pattern.findall(text, concurrent=False)
+                for match in pre_tokens(text)
             ]
             return b"".join(packed)
 
@@ -150,6 +148,24 @@ def round_trip(documents: DataFrame, model: ByteModel) -> DataFrame:
     )
 
 
+def _splitter(split_pattern: str) -> Callable[[str], list[str]]:
+    """Finds the pre-tokens of a text.
+
+    The ``regex`` package is the faster engine, but its Unicode tables are newer than those of the
+    common encoders, so it takes more code points for letters and digits. A text that may hold such
+    a one, as Python cannot print all of it, is split by the engine of ``tokenizers``.
+    """
+    quick = regex.compile(split_pattern)
+    exact = tokenizers.pre_tokenizers.Split(tokenizers.Regex(split_pattern), "removed", invert=True)
+
+    def pre_tokens(text: str) -> list[str]:
+        if text.isascii() or "".join(text.split()).isprintable():
+            return quick.findall(text, concurrent=False)
+        return [match for match, _ in exact.pre_tokenize_str(text)]
+
+    return pre_tokens
+
+
 def _as_piece(token: bytes) -> str:
     return token.decode("latin-1").translate(_TO_LETTERS)
 

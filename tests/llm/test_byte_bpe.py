@@ -48,17 +48,17 @@ def expected_digests(rows):
 
 @pytest.mark.parametrize("name", RANK_FILES)
 @settings(deadline=None, database=None, max_examples=300)
-@given(strategies.text() | strategies.text("ab 's\n\t0.é-="))
+@given(strategies.text() | strategies.text("ab 's\n\t0.é-=\x1c\x85\u088f\U00011de0"))
 def test_any_text_gets_the_ids_that_tiktoken_gives(name, text):
     ours, theirs = both_encoders(name)
     assert ours(text) == theirs(text)
 
 
-def test_every_assigned_character_is_classed_as_tiktoken_classes_it():
+@pytest.mark.parametrize("printable", [True, False])
+def test_every_code_point_is_classed_as_tiktoken_classes_it(printable):
     ours, theirs = both_encoders(RANK_FILES[0])
-    characters = map(chr, range(sys.maxunicode + 1))
-    assigned = [it for it in characters if unicodedata.category(it) not in ("Cn", "Cs")]
-    for some in batched(assigned, 2000):
+    characters = (it for it in map(chr, range(sys.maxunicode + 1)) if it.isprintable() == printable)
+    for some in batched((it for it in characters if unicodedata.category(it) != "Cs"), 2000):
         text = "'s".join(some)
         assert ours(text) == theirs(text)
 
