@@ -4,7 +4,8 @@ Documents without personal data pass through one filter and are never shuffled.
 split into mentions. Mentions of one entity get one surrogate throughout the corpus, each in its
 own case and punctuation, and different entities get different ones.
 
-The intermediate tables in the shared folder hold the real values and need the input's protection.
+The working tables hold the real values beside their surrogates. They lie in the shared folder only
+during a call, and are removed also when it fails.
 """
 
 import hashlib
@@ -19,7 +20,7 @@ from riskflow.llm.columns import content, whole_number
 from riskflow.llm.entities import CARD, DIGIT_KINDS, FAMILY_NAME, GIVEN_NAME, GIVEN_NAMES
 from riskflow.llm.joins import lookup_table
 from riskflow.llm.surrogates import assign_surrogates, given_name_swaps
-from riskflow.workspace import small_table, stage
+from riskflow.workspace import small_table, stage, stage_result
 
 _SURROGATES = "kind STRING, value STRING, surrogate STRING"
 
@@ -40,7 +41,7 @@ def replace_personal_data(
     repeated id each get their own result, other columns are ignored, and no rows give no rows.
     """
     replaced = _replaced(documents.select(whole_number("doc_id"), "text"), key, given_names)
-    return replaced.select("row.doc_id", F.coalesce("new_text", "row.text").alias("text"), "kinds")
+    return replaced.select("row.doc_id", "row.text", "kinds")
 
 
 def pseudonymize(
@@ -50,23 +51,36 @@ def pseudonymize(
 
     Where the text changes and there is a column ``n_chars``, that is brought up to date.
     """
-    changed = F.col("row").withField("text", F.col("new_text"))
-    if "n_chars" in documents.columns:
-        n_chars = F.length("new_text").cast(documents.schema["n_chars"].dataType)
-        changed = changed.withField("n_chars", n_chars)
-    row = F.when(F.isnull("new_text"), F.col("row")).otherwise(changed)
-    return _replaced(documents, key, given_names).select(row.alias("row")).select("row.*")
+    return _replaced(documents, key, given_names).select("row.*")
 
 
 def _replaced(documents: DataFrame, key: str | None, given_names: Mapping[str, str]) -> DataFrame:
-    """Each ``row`` as a struct, its ``new_text`` if it has one, and the ``kinds`` replaced."""
+    """Each ``row`` as a struct, with surrogates in its text, and the ``kinds`` replaced."""
     if any(name == other for name, other in given_name_swaps(given_names, "").items()):
         raise InvalidInput("each list of given names needs at least two names of its own")
     person = entities.person_pattern(given_names)
     suspect = content("row.text").rlike(entities.standalone(f"{entities.STRUCTURED}|{person}"))
     rows = documents.select(F.struct("*").alias("row"))
+
+    changed = F.col("row").withField("text", F.col("new_text"))
+    if "n_chars" in documents.columns:
+        n_chars = F.length("new_text").cast(documents.schema["n_chars"].dataType)
+        changed = changed.withField("n_chars", n_chars)
+    row = F.when(F.size("kinds") > 0, changed).otherwise(F.col("row")).alias("row")
+    rewritten = stage_result(
+        documents.sparkSession,
+        lambda: _rewritten(rows.where(suspect), person, key, given_names).select(row, "kinds"),
+    )
+    everything = rows.where(~suspect).unionByName(rewritten, allowMissingColumns=True)
+    return everything.withColumn("kinds", F.coalesce("kinds", F.array()))
+
+
+def _rewritten(
+    rows: DataFrame, person: str, key: str | None, given_names: Mapping[str, str]
+) -> DataFrame:
+    """Each ``row`` as it came, its ``new_text`` and the ``kinds`` replaced."""
     # The numbers only have to be distinct. They are fixed once written.
-    suspects = stage(rows.where(suspect).withColumn("row_no", F.monotonically_increasing_id()))
+    suspects = stage(rows.withColumn("row_no", F.monotonically_increasing_id()))
     mentions = stage(_mentions(suspects, person, given_names))
     surrogates = _surrogates(mentions, key, given_names)
 
@@ -79,13 +93,11 @@ def _replaced(documents: DataFrame, key: str | None, given_names: Mapping[str, s
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     )
     gaps = F.split(content("row.text"), _mention_pattern(person))
-    rewritten = suspects.join(pieces, "row_no", "left").select(
+    return suspects.join(pieces, "row_no", "left").select(
         "row",
-        F.when(F.isnotnull("pieces"), _interleave(gaps, F.col("pieces.text"))).alias("new_text"),
+        _interleave(gaps, F.col("pieces.text")).alias("new_text"),
         F.array_compact("pieces.kind").alias("kinds"),
     )
-    everything = rows.where(~suspect).unionByName(rewritten, allowMissingColumns=True)
-    return everything.withColumn("kinds", F.coalesce("kinds", F.array()))
 
 
 def _mention_pattern(person: str) -> Column:
