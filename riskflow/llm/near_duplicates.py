@@ -1,17 +1,19 @@
 """Groups of near copies, by b-bit MinHash with every link confirmed on the full shingle sets.
 
 Equal texts become one node. Nodes that agree in a band of their minima share a bucket, and only
-those are ever compared. Buckets are then settled in three steps, none of which lists their pairs:
+those are ever compared. Buckets are then settled in four steps, none of which lists their pairs:
 
 1. A boilerplate passage can crowd a bucket with texts that are no copies. There, shingles are
    counted, and a node leaves if too many of its own occur in no other member to allow any link.
 2. Each node tries the most similar of its buckets' leaders. That one comparison per node connects
    most of a group of near copies, however large it is.
-3. In a bucket that still spans several components, the nodes outside its largest one, the strays,
-   are compared with all the others. This happens in tiles of two blocks of bounded size, each of
-   which returns only the links that connect something new.
+3. Large groups that resemble each other share buckets without being linked. Shingles are counted
+   again, by component, and a node is settled if too few of its own occur in the other groups.
+4. The unsettled nodes outside a bucket's largest component, the strays, are compared with all its
+   other members. This happens in tiles of two blocks of bounded size, each of which returns only
+   the links that connect something new.
 
-Nothing is capped. Two steps are linear, and the third costs a bucket's size times its strays.
+Nothing is capped. Three steps are linear, and the last costs a bucket's size times its strays.
 """
 
 from collections.abc import Iterator
@@ -96,13 +98,15 @@ def _grouped_rows(documents: DataFrame, similarity: Similarity, block_texts: int
     needed_texts = one_row_per_digest(texts.select("digest", "text"), census)
     candidates = stage(needed_texts.join(census.where("wanted"), "digest"))
 
-    is_crowded = F.col("bucket_size") > block_texts // 4
+    crowd_size = block_texts // 4
+    is_crowded = F.col("bucket_size") > crowd_size
     if not members.where(is_crowded).isEmpty():
         viable = _viable_members(members.where(is_crowded), candidates, similarity)
         members = stage(members.where(~is_crowded).unionByName(viable))
     components = merge_components(None, _links_to_leaders(members, candidates, similarity))
     unsettled = _unsettled_members(members, components)
-    if not unsettled.isEmpty():
+    unsettled = _part_rivals(unsettled, candidates, similarity, crowd_size)
+    if not unsettled.where("component != anchor").isEmpty():
         visits = _tile_visits(unsettled, _blocks(unsettled, candidates, block_texts))
         components = merge_components(components, _tile_links(visits, candidates, similarity))
 
@@ -134,21 +138,10 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _viable_members(crowded: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could have a link in their bucket, led by the one with least of its own.
-
-    At best, a partner has all of a node's shared shingles and is as small as any in the bucket.
-    """
-
-    def shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "text"):
-            sets = shingle_sets(batch["text"], similarity)
-            holders = batch["node"].take(owners_of(sets.offsets))
-            yield pa.record_batch({"node": holders, "shingle": sets.hashes.view(np.int64)})
-
+    """The members that could have a link in their bucket, led by that with least of its own."""
     crowd = candidates.join(lookup_table(crowded.select("node").distinct(), 1), "node")
     own_counts = (
-        crowd.select("node", "text")
-        .mapInArrow(shingle_batches, "node BIGINT, shingle BIGINT")
+        _shingles(crowd, similarity, "node")
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
         .where("holders = 1")
@@ -159,11 +152,28 @@ def _viable_members(crowded: DataFrame, candidates: DataFrame, similarity: Simil
     measured = crowded.drop("leader").join(lookup_table(sizes, 3), "node")
     leader = F.min(F.struct("n_own", "node"))["node"].alias("leader")
     buckets = measured.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"), leader)
-    shared = F.col("n_shingles") - F.col("n_own")
-    may_link = similarity.is_met(shared, F.col("n_shingles") + F.greatest("smallest", shared))
+    may_link = _may_link(F.col("n_shingles") - F.col("n_own"), similarity)
     return measured.join(lookup_table(buckets, 3), "bucket").where(may_link).select(crowded.columns)
 
 
+def _shingles(texts: DataFrame, similarity: Similarity, *ids: str) -> DataFrame:
+    """One row with these id columns for each distinct ``shingle`` of a text."""
+
+    def shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "text"):
+            sets = shingle_sets(batch["text"], similarity)
+            holders = batch.drop_columns("text").take(owners_of(sets.offsets))
+            yield holders.append_column("shingle", pa.array(sets.hashes.view(np.int64)))
+
+    schema = ", ".join(f"{name} BIGINT" for name in (*ids, "shingle"))
+    return texts.select(*ids, "text").mapInArrow(shingle_batches, schema)
+
+
+def _may_link(n_shared: Column, similarity: Similarity) -> Column:
+    """At best, a partner has all of a node's shared shingles and is its bucket's ``smallest``."""
+    return similarity.is_met(n_shared, F.col("n_shingles") + F.greatest("smallest", n_shared))
+
+
 def _links_to_leaders(
     members: DataFrame, candidates: DataFrame, similarity: Similarity
 ) -> DataFrame:
@@ -209,6 +219,40 @@ def _unsettled_members(members: DataFrame, components: DataFrame) -> DataFrame:
     return stage(labelled.join(lookup_table(buckets, 3), "bucket"))
 
 
+def _part_rivals(
+    unsettled: DataFrame, candidates: DataFrame, similarity: Similarity, crowd_size: int
+) -> DataFrame:
+    """Anchor in its own component each member that can have no link to a rival in its bucket.
+
+    Components are rivals in a bucket where each has over ``crowd_size`` members. The anchor is
+    always one of them, so two members that are no strays afterwards still need no comparison.
+    """
+    parts = unsettled.groupBy("bucket", "component", "anchor").count()
+    others = parts.where("component != anchor").where(F.col("count") > crowd_size)
+    if others.isEmpty():
+        return unsettled
+    both = F.explode(F.array("component", "anchor")).alias("component")
+    rivals = lookup_table(others.select("bucket", both).distinct(), 2)
+    members = unsettled.join(rivals, rivals.columns, "left_semi")
+
+    crowd = candidates.join(lookup_table(members.select("node", "component").distinct(), 2), "node")
+    shingles = _shingles(crowd, similarity, "node", "component")
+    is_shared = (F.min("component") != F.max("component")).alias("is_shared")
+    shared = shingles.groupBy("shingle").agg(is_shared).where("is_shared").select("shingle")
+    shared_counts = shingles.join(lookup_table(shared, 1), "shingle").groupBy("node").count()
+    sizes = crowd.select("node", "n_shingles").join(shared_counts, "node", "left").fillna(0)
+
+    measured = members.join(lookup_table(sizes, 3), "node")
+    buckets = measured.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
+    may_link = _may_link(F.col("count"), similarity)
+    parted = (
+        measured.join(lookup_table(buckets, 2), "bucket")
+        .withColumn("anchor", F.when(may_link, F.col("anchor")).otherwise(F.col("component")))
+        .select(unsettled.columns)
+    )
+    return stage(unsettled.join(rivals, rivals.columns, "left_anti").unionByName(parted))
+
+
 def _blocks(unsettled: DataFrame, candidates: DataFrame, block_texts: int) -> DataFrame:
     """Each node's ``block``. Nodes around one anchor lie together, so buckets span few blocks."""
     around = F.max_by("anchor", "anchor_size").alias("around")
