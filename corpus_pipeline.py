@@ -14,7 +14,7 @@ from riskflow.llm.pii import pseudonymize
 from riskflow.llm.quality import keep_passing
 from riskflow.llm.queries import ENCODING_RANKS, SURROGATE_KEY_SETTING
 from riskflow.llm.tables import read_corpus_table, tokenizer_file
-from riskflow.workspace import stage
+from riskflow.workspace import stage_result
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each written to the shared folder and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``, each written to the shared folder and reread.
+
+    Once a stage is written, its working tables and its predecessor's output are removed. The
+    folder thus holds the output of two stages at most, and in the end only the token ids.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        _, apply_stage = STAGES[n_stages - 1]
+        return stage_result(spark, lambda: apply_stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))

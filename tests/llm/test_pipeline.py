@@ -3,7 +3,7 @@ from riskflow.llm import byte_bpe, queries
 from riskflow.llm.tables import tokenizer_file
 from riskflow.workspace import stage
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, table
-from tests.support import records
+from tests.support import records, work_folders
 
 ITEM = prose("item", 30)
 # The address is made up for the test.
@@ -40,7 +40,9 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     texts = {row["doc_id"]: row["decoded"].decode() for row in decoded}
     assert texts[1] == prose(1, 200) and texts[None] == prose(6, 30_000)
     assert texts[4].startswith(prose(4, 200)) and ADDRESS not in texts[4] and "@" in texts[4]
+    before = work_folders(spark)
     whole_run = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(work_folders(spark) - before) == 1
     assert bag(whole_run, "doc_id", "ids_sha256") == bag(docs, "doc_id", "ids_sha256")
 
 
