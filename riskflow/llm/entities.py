@@ -7,8 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GIVEN_NAME, FAMILY_NAME, CARD, IPV4 = "given_name", "family_name", "card", "ipv4"
-# Two mentions of these kinds are one entity if their digits agree, however they are grouped.
-DIGIT_KINDS = (CARD, "phone", "ssn")
+ACCOUNT, IBAN = "account_number", "iban"
+# Two mentions of these kinds are one entity if their characters agree, however they are grouped.
+NUMBER_KINDS = (CARD, ACCOUNT, IBAN, "phone", "ssn")
 
 # Common given names by script and the gender that they usually suggest.
 GIVEN_NAMES: Mapping[str, str] = {
@@ -41,6 +42,11 @@ class Form(NamedTuple):
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # The leading digits that the large payment networks issue.
 _CARD_NETWORK = "(?=2[2-7]|3[04-8]|4|5[1-5]|6011|6[245])"
+_CARD = _CARD_NETWORK + r"\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}|\d{9,15}+)"
+_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}+| [A-Z\d]{4}(?: [A-Z]{0,3}\d[A-Z\d]{0,3}){2,7})"
+# Labels of numbers that name a thing and not a person.
+_REFERENCE = r"(?i:(?:invoice|order|serial|timestamp|tracking)(?: id| no\.?| number)?):? #?"
+_STREET_TYPES = "Ave|Avenue|Blvd|Boulevard|Lane|Rd|Road|St|Street"
 _NUMBER_ENDS = r"(?![.-]?\d)"
 _ASSIGNED = r"""["']?[ \t]{0,3}(?:=[ \t]{0,3}["']?|:[ \t]{0,3}(?:["']|(?=\S{0,64}\d)))"""
 
@@ -58,9 +64,12 @@ FORMS = (
     ),
     Form("secret", "A[KS]IA", "[A-Z0-9]{16}"),
     Form("secret", "(?:gh[opsu]_|sk[-_]|xox[abp]-)", r"(?=[\w-]{0,64}\d)[\w-]{20,}+"),
-    Form(CARD, "", _CARD_NETWORK + r"\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}|\d{9,15}+)"),
+    Form(IBAN, "", _IBAN),
+    Form(CARD, f"(?:{_REFERENCE})?", rf"(?<!\d\.)(?:{_CARD}|\d{{16}})"),
     Form(IPV4, "", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Form("ipv6", "", r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}+){7}"),
+    Form("mac", "", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}"),
+    Form("street", "", rf"\d{{1,5}}+(?: \p{{Lu}}\p{{Ll}}++){{1,2}} (?:{_STREET_TYPES})"),
     Form("ssn", "", rf"\d{{3}}-\d\d-\d{{4}}{_NUMBER_ENDS}"),
     Form("phone", r"(?:\+1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}" + _NUMBER_ENDS),
     Form(
@@ -98,6 +107,33 @@ def classify(mention: Column) -> Column:
     return F.coalesce(*map(as_form, FORMS))
 
 
+def verified_kind(kind: Column, mention: Column, value: Column) -> Column:
+    """The kind once check digits are taken into account; null for a mere lookalike.
+
+    Sixteen digits in a row that are no valid card may be a mistyped one or another account. They
+    count as personal unless a label says what else they number.
+    """
+    luhn_holds = value.endswith(luhn_digit(F.left(value, F.length(value) - 1)))
+    as_card = F.when(value.rlike(rf"\A{_CARD_NETWORK}") & luhn_holds, CARD)
+    return (
+        F.when(kind == CARD, as_card.when(mention.rlike(r"\A\d{16}\z"), ACCOUNT))
+        .when(kind == IBAN, F.when(value == with_iban_check(value), IBAN))
+        .otherwise(kind)
+    )
+
+
+def with_iban_check(iban: Column) -> Column:
+    """An IBAN without spaces, its third and fourth place set to the check digits of ISO 13616."""
+
+    def step(rest: Column, character: Column) -> Column:
+        number = F.conv(character, 36, 10).cast("int")
+        return (rest * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    country, account = F.substring(iban, 1, 2), F.substr(iban, F.lit(5))
+    rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), step)
+    return F.concat(country, F.format_string("%02d", 98 - rest), account)
+
+
 def luhn_digit(digits: Column) -> Column:
     """The check digit that completes a card number."""
 

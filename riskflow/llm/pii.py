@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskflow.errors import InvalidInput
 from riskflow.llm import entities
 from riskflow.llm.columns import content, whole_number
-from riskflow.llm.entities import CARD, DIGIT_KINDS, FAMILY_NAME, GIVEN_NAME, GIVEN_NAMES
+from riskflow.llm.entities import FAMILY_NAME, GIVEN_NAME, GIVEN_NAMES, NUMBER_KINDS
 from riskflow.llm.joins import lookup_table
 from riskflow.llm.surrogates import assign_surrogates, given_name_swaps
 from riskflow.workspace import small_table, stage, stage_result
@@ -121,8 +121,7 @@ def _mentions(suspects: DataFrame, person: str, given_names: Mapping[str, str])
 
     is_given = mention.isin([name for names in given_names.values() for name in names.split()])
     name_kind = F.when(F.col("is_name"), F.when(is_given, GIVEN_NAME).otherwise(FAMILY_NAME))
-    digits = F.when(F.col("kind").isin(*DIGIT_KINDS), F.regexp_replace("written", r"\D", ""))
-    checks_out = value.endswith(entities.luhn_digit(F.left(value, F.length(value) - 1)))
+    ungrouped = F.when(F.col("kind").isin(*NUMBER_KINDS), F.regexp_replace("written", r"\W", ""))
     return (
         suspects.select("row_no", matches.alias("position", "mention"))
         .join(name_words, ["row_no", "mention"], "left")
@@ -130,8 +129,8 @@ def _mentions(suspects: DataFrame, person: str, given_names: Mapping[str, str])
         .withColumn("kind", F.coalesce("form.kind", name_kind))
         .withColumn("lead", F.coalesce("form.lead", F.lit("")))
         .withColumn("written", F.substr(mention, F.length("lead") + 1))
-        .withColumn("value", F.coalesce(digits, F.lower("written")))
-        .withColumn("kind", F.when((F.col("kind") != CARD) | checks_out, F.col("kind")))
+        .withColumn("value", F.lower(F.coalesce(ungrouped, "written")))
+        .withColumn("kind", entities.verified_kind(F.col("kind"), mention, value))
         .drop("form", "is_name")
     )
 
@@ -159,9 +158,10 @@ def _in_format_of(written: Column, surrogate: Column, kind: Column) -> Column:
         return F.when(model != F.lower(model), F.upper(character)).otherwise(character)
 
     characters = F.split(surrogate, "")
-    grouped = _interleave(F.split(written, r"\d"), characters)
+    grouped = _interleave(F.split(written, r"[A-Z\d]"), characters)
     capitalised = F.concat_ws("", F.zip_with(F.split(written, ""), characters, cased))
-    return F.when(kind.isin(*DIGIT_KINDS), grouped).when(F.isnotnull(surrogate), capitalised)
+    is_number = kind.isin(*NUMBER_KINDS)
+    return F.when(is_number, F.upper(grouped)).when(F.isnotnull(surrogate), capitalised)
 
 
 def _interleave(gaps: Column, pieces: Column) -> Column:

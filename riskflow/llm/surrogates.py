@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskflow.errors import SizeLimitExceeded
 from riskflow.llm.columns import let
-from riskflow.llm.entities import CARD, FAMILY_NAME, IPV4, luhn_digit
+from riskflow.llm.entities import CARD, FAMILY_NAME, IBAN, IPV4, luhn_digit, with_iban_check
 from riskflow.workspace import stage
 
 # After so many collisions a value's format is taken to be full, and its surrogate may be longer.
@@ -39,9 +39,10 @@ _ALPHABETS = (
     (r"\p{IsHan}", _letters("一", 200)),
     (r"\p{L}", "bcdfghjklmnprstvwz"),
 )
-# The endings that stay: a top-level domain, and those of family names that show a gender.
+# The endings that stay: a top-level domain, a type of street, and those that show a gender.
 _KEPT_ENDINGS = {
     "email": r"\.[^.]+\z",
+    "street": r" \S+\z",
     FAMILY_NAME: r"(?<=..)(?:[oe]va?|ová|sk[ia]|dóttir|[ое]ва?|ина?|ский|ская|[αηο]ς|ου)\z",
 }
 
@@ -94,14 +95,16 @@ def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
     padded = F.concat(stem, F.repeat(F.when(kind == FAMILY_NAME, "na").otherwise("0"), extra))
 
     def seeded(seed: Column) -> Column:
-        is_hex = kind.isin("secret", "ipv6") & stem.rlike(r"\A[0-9a-f:-]+\z")
+        is_hex = kind.isin("secret", "ipv6", "mac") & stem.rlike(r"\A[0-9a-f:-]+\z")
         scrambled = let(is_hex, lambda hexadecimal: _scramble(padded, seed, hexadecimal))
 
         def completed(drawn: Column) -> Column:
             # A card keeps the digit that names its network and gets a valid check digit.
             account = F.concat(F.left(value, F.lit(1)), F.substring(drawn, 2, F.length(drawn) - 2))
             card = F.concat(account, luhn_digit(account))
-            return F.when(kind == CARD, card).otherwise(F.concat(drawn, ending))
+            iban = with_iban_check(F.overlay(drawn, F.substring(value, 1, 2), 1))
+            checked = F.when(kind == CARD, card).when(kind == IBAN, iban)
+            return checked.otherwise(F.concat(drawn, ending))
 
         address = _ip_address(value, seed, same_digits=not extra)
         return F.when(kind == IPV4, address).otherwise(let(scrambled, completed))
