@@ -4,12 +4,13 @@ Each link is a logistic regression on the terms that a text contains and on the
 the categories before it. In training those probabilities are out-of-fold predictions, so a link
 learns to trust its predecessors only as far as they are right on texts they have not seen.
 
-Spark draws a bounded sample of labelled texts and finds its telling terms. The small matrix of
-sample rows by terms is fitted in memory. Scoring is one scan of all documents, without a shuffle.
+Spark draws a bounded sample of labelled texts and finds all its terms that pass a G test. The
+sparse matrix of sample rows by those terms is fitted in memory. Scoring is one scan of all
+documents, without a shuffle.
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,21 +27,25 @@ from riskflow.workspace import stage
 
 _NEWTON_STEPS = 50
 _UNKNOWN = -1
+# Spark and NumPy round differently, which must not cost a term right at the threshold.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds and strengths of a fit, which holds ``max_rows`` x ``max_terms`` values in memory.
+    """Bounds and strengths of a fit, which holds the telling terms of ``max_rows`` texts.
 
     A term enters a model if its G statistic exceeds ``evidence`` times the log of the row count.
     """
 
     max_rows: int = 20_000
-    max_terms: int = 512
     folds: int = 3
     evidence: float = 2.0
     ridge: float = 0.03
 
+    def threshold(self, n_rows: int) -> float:
+        return self.evidence * float(np.log(n_rows))
+
 
 @dataclass(frozen=True)
 class Link:
@@ -71,6 +76,27 @@ class Chain:
         return predicted
 
 
+@dataclass(frozen=True)
+class _Incidence:
+    """A matrix of zeros and ones, held as the places of its ones."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    shape: tuple[int, int]
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, weights[self.columns], self.shape[0])
+
+    def __getitem__(self, is_wanted: np.ndarray) -> "_Incidence":
+        kept, numbers = is_wanted[self.rows], offsets_of(is_wanted)
+        shape = (int(numbers[-1]), self.shape[1])
+        return _Incidence(numbers[self.rows[kept]], self.columns[kept], shape)
+
+    @property
+    def transposed(self) -> "_Incidence":
+        return _Incidence(self.columns, self.rows, self.shape[::-1])
+
+
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int
 ) -> DataFrame:
@@ -124,7 +150,7 @@ def fit_chain(
     if rows.count() > training.max_rows:
         raise SizeLimitExceeded(f"expected a sample of at most {training.max_rows} texts")
 
-    vocabulary = _telling_terms(rows, len(categories), training.max_terms)
+    vocabulary = _telling_terms(rows, len(categories), training)
     contains, label_matrix, folds = _as_matrices(rows, vocabulary, len(categories))
     links, out_of_fold = {}, np.empty(label_matrix.shape)
     for number, name in enumerate(categories):
@@ -172,36 +198,65 @@ def _term_sets(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(split_batches, schema)
 
 
-def _telling_terms(rows: DataFrame, n_categories: int, max_terms: int) -> np.ndarray:
-    """The terms most over-represented among some category's positives, by a z-score."""
-    positive = [F.col("labels")[number] == 1 for number in range(n_categories)]
-    shares = rows.agg(*[F.zeroifnull(F.avg(it.cast("int"))) for it in positive]).first()
-    texts = F.count("*")
-    z_scores = [
-        (F.count_if(is_positive) - share * texts) / F.sqrt(share * (1 - share) * texts + 1)
-        for is_positive, share in zip(positive, shares)
+def _telling_terms(rows: DataFrame, n_categories: int, training: Training) -> np.ndarray:
+    """Every term that passes the G test for some category, on all folds or on all but one."""
+    shape = (n_categories, 2, training.folds)
+    cells = [
+        F.count_if((F.col("labels")[number] == label) & (F.col("fold") == fold_no))
+        for number, label, fold_no in np.ndindex(shape)
     ]
-    best = (
-        rows.select("labels", F.explode("terms").alias("term"))
+    counts = F.array(*cells).alias("counts")
+    totals = np.array(rows.agg(counts).first()[0])
+    passes = F.lit(False)
+    for number, places in enumerate(np.arange(len(cells)).reshape(shape)):
+        held_out = range(training.folds if number < n_categories - 1 else 0)
+        for used in [places, *[np.delete(places, fold_no, axis=1) for fold_no in held_out]]:
+            by_class = totals[used].sum(axis=1).tolist()
+            if all(by_class):
+                with_term = [F.expr(" + ".join(f"counts[{at}]" for at in it)) for it in used]
+                threshold = training.threshold(sum(by_class)) - _ROUNDING
+                passes |= _g_statistic(with_term, by_class) > threshold
+    telling = (
+        rows.select("labels", "fold", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.greatest(*z_scores, F.lit(0.0)).alias("z_score"))
-        .where("z_score > 0")
-        .orderBy(F.desc("z_score"), "term")
-        .limit(max_terms)
+        .agg(counts)
+        .where(passes)
+        .select("term")
     )
-    return best.toArrow()["term"].to_numpy().view(np.uint64)
+    return np.sort(telling.toArrow()["term"].to_numpy().view(np.uint64))
+
+
+def _g_statistic(with_term: Sequence[Column], by_class: Sequence[int]) -> Column:
+    """``_g_statistics`` for a term's count of texts in each class, given the classes' sizes."""
+
+    def x_log_x(count: Column) -> Column:
+        return count * F.log(F.greatest(count, F.lit(1)))
+
+    n_rows, n_with_term = sum(by_class), sum(with_term)
+    cells = [*with_term, *[size - count for size, count in zip(by_class, with_term)]]
+    entropy = float(sum(size * np.log(n_rows / size) for size in by_class))
+    margins = x_log_x(n_with_term) + x_log_x(n_rows - n_with_term)
+    return 2 * (sum(map(x_log_x, cells)) - margins + entropy)
 
 
 def _as_matrices(
     rows: DataFrame, vocabulary: np.ndarray, n_categories: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[_Incidence, np.ndarray, np.ndarray]:
     """Which terms each row contains, its labels and its fold, in an order fixed by the texts."""
-    wanted = F.from_json(F.lit(str(vocabulary.view(np.int64).tolist())), "ARRAY<BIGINT>")
-    table = rows.withColumn("terms", F.array_intersect("terms", wanted)).toArrow().sort_by("digest")
-    found, labels = table["terms"].combine_chunks(), table["labels"].combine_chunks()
-    places, columns = HashIndex(vocabulary).join(found.flatten().to_numpy().view(np.uint64))
-    contains = np.zeros((len(table), len(vocabulary)), bool)
-    contains[found.value_parent_indices().to_numpy()[places], columns] = True
+
+    def number_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = HashIndex(vocabulary)
+        for batch in portions(batches, "terms"):
+            places, columns = index.join(batch["terms"].flatten().to_numpy().view(np.uint64))
+            starts = offsets_of(batch["terms"].value_lengths().to_numpy())
+            lists = pa.ListArray.from_arrays(places.searchsorted(starts), columns.astype(np.int32))
+            yield batch.drop_columns("terms").append_column("columns", lists)
+
+    schema = "labels ARRAY<INT>, fold BIGINT, digest BINARY, columns ARRAY<INT>"
+    table = rows.mapInArrow(number_batches, schema).toArrow().sort_by("digest")
+    found, labels = table["columns"].combine_chunks(), table["labels"].combine_chunks()
+    ones = [it.to_numpy().astype(np.intp) for it in (found.value_parent_indices(), found.flatten())]
+    contains = _Incidence(*ones, (len(table), len(vocabulary)))
     label_matrix = labels.flatten().to_numpy().reshape(len(table), n_categories)
     return contains, label_matrix, table["fold"].to_numpy()
 
@@ -215,7 +270,7 @@ def _contained_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarra
 
 
 def _fit_link(
-    contains: np.ndarray, earlier: np.ndarray, target: np.ndarray, training: Training
+    contains: _Incidence, earlier: np.ndarray, target: np.ndarray, training: Training
 ) -> Link:
     """Select terms on these rows alone, then run a ridge-penalised logistic regression."""
     term_weights = np.zeros(contains.shape[1])
@@ -224,37 +279,53 @@ def _fit_link(
     if positives in (0, len(target)):
         return Link(term_weights, np.zeros(earlier.shape[1]), log_odds)
 
-    selected = _g_statistics(contains, target != 0) > training.evidence * np.log(len(target))
-    features = np.column_stack([contains[:, selected], earlier, np.ones(len(target))])
-    weights = _logistic_regression(features, target != 0, training.ridge)
+    selected = _g_statistics(contains, target != 0) > training.threshold(len(target))
+    telling = contains.transposed[selected].transposed
+    others = np.column_stack([earlier, np.ones(len(target))])
+    weights = _logistic_regression(telling, others, target != 0, training.ridge)
     term_weights[selected], earlier_weights = np.split(weights[:-1], [selected.sum()])
     return Link(term_weights, earlier_weights, float(weights[-1]))
 
 
-def _g_statistics(contains: np.ndarray, is_positive: np.ndarray) -> np.ndarray:
+def _g_statistics(contains: _Incidence, is_positive: np.ndarray) -> np.ndarray:
     """The likelihood-ratio statistic of each term's two-by-two table against the label."""
     by_class = np.array([is_positive.sum(), (~is_positive).sum()])[:, None]
-    with_term = np.stack([contains[is_positive].sum(axis=0), contains[~is_positive].sum(axis=0)])
+    with_term = np.stack([contains.transposed @ is_positive, contains.transposed @ ~is_positive])
     observed = np.stack([with_term, by_class - with_term])
     expected = observed.sum(axis=1, keepdims=True) * by_class / len(is_positive)
     ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
     return 2 * (observed * np.log(ratios)).sum(axis=(0, 1))
 
 
-def _logistic_regression(features: np.ndarray, target: np.ndarray, ridge: float) -> np.ndarray:
-    """Newton's method with step halving. The last feature is the intercept and is not penalised."""
-    penalties = np.append(np.full(features.shape[1] - 1, ridge), 0.0)
+def _logistic_regression(
+    contains: _Incidence, others: np.ndarray, target: np.ndarray, ridge: float
+) -> np.ndarray:
+    """Newton's method with step halving: the weights of the terms, then of the other features.
+
+    The last feature is the intercept and is not penalised. The Hessian is only multiplied with,
+    never built, so memory does not grow with the square of the vocabulary.
+    """
+    n_terms = contains.shape[1]
+    penalties = np.append(np.full(n_terms + others.shape[1] - 1, ridge), 0.0)
+
+    def by_row(weights: np.ndarray) -> np.ndarray:
+        return contains @ weights[:n_terms] + others @ weights[n_terms:]
+
+    def by_feature(amounts: np.ndarray) -> np.ndarray:
+        return np.concatenate([contains.transposed @ amounts, amounts @ others])
 
     def loss(weights: np.ndarray) -> float:
-        margins = features @ weights
+        margins = by_row(weights)
         return np.sum(np.logaddexp(0, margins) - target * margins) + penalties @ weights**2 / 2
 
-    weights = np.zeros(features.shape[1])
+    def newton_step(gradient: np.ndarray, variances: np.ndarray) -> np.ndarray:
+        return _solve(lambda it: by_feature(variances * by_row(it)) + penalties * it, gradient)
+
+    weights = np.zeros(len(penalties))
     for _ in range(_NEWTON_STEPS):
-        predicted = _sigmoid(features @ weights)
-        gradient = features.T @ (predicted - target) + penalties * weights
-        hessian = (features.T * (predicted * (1 - predicted))) @ features + np.diag(penalties)
-        step, current = np.linalg.solve(hessian, gradient), loss(weights)
+        predicted = _sigmoid(by_row(weights))
+        gradient = by_feature(predicted - target) + penalties * weights
+        step, current = newton_step(gradient, predicted * (1 - predicted)), loss(weights)
         if gradient @ step < 1e-8:
             break
         while loss(weights - step) > current:
@@ -263,5 +334,19 @@ def _logistic_regression(features: np.ndarray, target: np.ndarray, ridge: float)
     return weights
 
 
+def _solve(times_hessian: Callable[[np.ndarray], np.ndarray], gradient: np.ndarray) -> np.ndarray:
+    """A Newton step by conjugate gradients, the more exact the smaller the gradient has become."""
+    step, residual, direction = np.zeros(len(gradient)), gradient, gradient
+    error = gradient @ gradient
+    tolerance = error * min(0.01, np.sqrt(error))
+    while error > tolerance:
+        product = times_hessian(direction)
+        length = error / (direction @ product)
+        step, residual = step + length * direction, residual - length * product
+        error, previous = residual @ residual, error
+        direction = residual + error / previous * direction
+    return step
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))

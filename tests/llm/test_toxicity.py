@@ -9,6 +9,7 @@ from riskflow.errors import SizeLimitExceeded
 from riskflow.llm import queries, toxicity
 from riskflow.llm.tables import read_corpus_table
 from riskflow.llm.toxicity import Training, fit_chain, labelled_sample, score
+from riskflow.llm.words import terms
 from riskflow.workspace import small_table
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, table, with_odd_ids
 from tests.support import records, table_records
@@ -60,6 +61,29 @@ def test_the_fit_does_not_depend_on_the_layout(sample, chain):
     assert again.links["toxic"].term_weights.tolist() == chain.links["toxic"].term_weights.tolist()
 
 
+def test_near_copies_of_a_long_toxic_text_push_out_no_telling_term(spark):
+    # Made up for the test: the nonsense words stand for abuse.
+    abuse, long_text = [f"grrx{number}" for number in range(20)], prose("long", 1200)
+    rows = [{"text": prose(n, 30), "toxic": 0} for n in range(1500)]
+    rows += [{"text": f"{prose(f'rude {n}', 30)} {abuse[n % 20]}", "toxic": 1} for n in range(240)]
+    rows += [{"text": f"{long_text} {abuse[0]} copy{n}", "toxic": 1} for n in range(300)]
+    fitted = fit_chain(small_table(spark, rows, "text STRING, toxic INT"), ["toxic"])
+    harmless = [prose(word, 30) for word in abuse]
+    abusive = [f"{text} {word}" for text, word in zip(harmless, abuse)]
+    assert np.count_nonzero(fitted.predict(pa.array(abusive)) > 0.5) == len(abuse)
+    assert fitted.predict(pa.array(harmless)).max() < 0.5
+    weighted = fitted.vocabulary[fitted.links["toxic"].term_weights != 0]
+    rare_words = [word for word in long_text.split() if len(word) == 6]
+    assert np.isin(terms(pa.array([*abuse, *rare_words])).hashes, weighted).all()
+
+
+def test_each_fit_selects_what_it_would_from_all_terms(sample, monkeypatch):
+    texts, lenient = sample.toArrow()["text"].combine_chunks(), Training(evidence=0.6)
+    found = fit_chain(sample, CATEGORIES, lenient).predict(texts)
+    monkeypatch.setattr(toxicity, "_telling_terms", lambda *_: np.unique(terms(texts).hashes))
+    assert found == pytest.approx(fit_chain(sample, CATEGORIES, lenient).predict(texts))
+
+
 def test_odd_rows_are_scored_as_harmless(spark, chain):
     rows = with_odd_ids(ODD_TEXTS)
     found = records(score(documents(spark, rows), chain))
