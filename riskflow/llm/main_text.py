@@ -7,13 +7,18 @@ prose inside a marked article stays even if the neighbour happens to quote it.
 
 Pages are shuffled once, into balanced ranges of the URL order, so a huge host spans many tasks.
 The first and last page of a range also visit the range next to it. Every page thus meets its true
-neighbours wherever the cuts fall, and a task holds three parsed pages at a time.
+neighbours wherever the cuts fall. A run of copies is compared with the pages beyond its ends. Where
+a cut parts such a run, the ranges on both sides are shuffled once more to find those pages first.
+A task holds a few parsed pages at a time, and a long run waits in a temporary file.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import chain
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from os.path import commonprefix
-from typing import Any, NamedTuple
+from tempfile import SpooledTemporaryFile
+from typing import IO, Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,16 +27,24 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskflow.llm.alignment import common_positions
-from riskflow.llm.batches import portions, record_batches
+from riskflow.llm.batches import PORTION_SIZE, portions, record_batches
 from riskflow.llm.columns import content, digest, url_host, url_path, url_query, whole_number
 from riskflow.llm.html_lines import ARTICLE, FURNITURE, Line, visible_lines
 from riskflow.operators.ordering import KeyRanges
+from riskflow.workspace import stage
 
 # A neighbour that would leave less of a page's text is a copy of it and no witness of a template.
 MIN_OWN_SHARE = 0.05
 
 _ORDER = ("host", "target", "page_id")
 _RESULT = "page_id BIGINT, url STRING, text STRING, neighbour_id BIGINT, n_shared_lines BIGINT"
+_WITNESSES = (
+    "range_no INT, side STRING, "
+    "witness STRUCT<page_id: BIGINT, closeness: INT, texts: ARRAY<STRING>>"
+)
+_BEFORE, _AFTER = "before", "after"
+
+_Record = dict[str, Any]
 
 
 class _Page(NamedTuple):
@@ -44,13 +57,22 @@ class _Page(NamedTuple):
     lines: list[Line]
 
 
+class _Witness(NamedTuple):
+    """A page that shows the template, and how far its target equals that of the page beside it."""
+
+    page_id: int | None
+    closeness: int
+    texts: list[str]
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text``, ``neighbour_id`` and ``n_shared_lines`` for every row.
 
     ``text`` is the remaining lines of the whole ``html`` in page order, joined by single spaces.
     ``n_shared_lines`` were deleted for aligning with the page ``neighbour_id``. Of the pages
     before and after, that with the longer common start of path and query is taken, the earlier one
-    on a tie, and a copy of the page is passed over.
+    on a tie. A copy of the page hands on its own neighbour on that side, so all members of a run
+    of copies, however long, are compared with the same page outside it.
 
     A page without a host, or without a usable neighbour, is cleaned by its markup alone. Null or
     empty html gives an empty text. Rows with a null or repeated id each get their own result,
@@ -64,18 +86,34 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         content("html").alias("html"),
     )
     ranges = KeyRanges.balanced(keyed, _ORDER, keyed.count())
-    schema = to_arrow_schema(StructType.fromDDL(_RESULT))
+    n_ranges = len(ranges.cuts) + 1
+    visited = _with_visitors(ranges.assign(keyed))
+    if ranges.cuts:
+        parted = stage(_by_range(visited.where("is_end"), n_ranges, _parted_runs, "range_no INT"))
+        if not parted.isEmpty():
+            distant = _distant_witnesses(visited, F.broadcast(parted), n_ranges)
+            visited = visited.unionByName(distant, allowMissingColumns=True)
+    return _by_range(visited, n_ranges, _differences, _RESULT)
 
-    def extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in portions(batches, "html") for row in batch.to_pylist())
-        parsed = (_Page(lines=visible_lines(row.pop("html")), **row) for row in rows)
-        yield from record_batches(_differences(parsed), schema, "text")
+
+def _by_range(
+    rows: DataFrame, n_ranges: int, work: Callable[[Iterable[_Record]], Iterable[_Record]], ddl: str
+) -> DataFrame:
+    """Apply ``work`` to the rows of each range, in URL order. Rows that are no pages come first."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+
+    def work_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (row for batch in portions(batches, "html") for row in batch.to_pylist())
+        for _, in_range in groupby(records, itemgetter("range_no")):
+            if "text" in schema.names:
+                yield from record_batches(work(in_range), schema, "text")
+            else:
+                yield from (pa.RecordBatch.from_pylist([it], schema) for it in work(in_range))
 
     return (
-        _with_visitors(ranges.assign(keyed))
-        .repartitionById(len(ranges.cuts) + 1, "range_no")
+        rows.repartitionById(n_ranges, "range_no")
         .sortWithinPartitions("range_no", *_ORDER, F.xxhash64("url", "html"))
-        .mapInArrow(extract_batches, _RESULT)
+        .mapInArrow(work_batches, ddl)
     )
 
 
@@ -96,7 +134,7 @@ def _with_visitors(ranged: DataFrame) -> DataFrame:
         F.when(_key_digest(key) == F.col("last_key"), F.col("range_after")),
     )
     return (
-        ranged.join(F.broadcast(ends), "range_no", "left")
+        ranged.join(F.broadcast(stage(ends)), "range_no", "left")
         .withColumn("destination", F.explode(F.array_compact(destinations)))
         .select(
             *_ORDER,
@@ -104,6 +142,7 @@ def _with_visitors(ranged: DataFrame) -> DataFrame:
             "html",
             F.col("destination").alias("range_no"),
             (F.col("destination") != F.col("range_no")).alias("is_visitor"),
+            _key_digest(key).isin(F.col("first_key"), F.col("last_key")).alias("is_end"),
         )
     )
 
@@ -112,33 +151,131 @@ def _key_digest(key: Column) -> Column:
     return digest(F.to_json(key))
 
 
-def _differences(pages: Iterable[_Page]) -> Iterator[dict[str, Any]]:
-    before, page = None, None
-    for after in chain(pages, [None]):
-        if page and not page.is_visitor:
-            place = (page.range_no, page.host)
-            beside = [it for it in (before, after) if it and (it.range_no, it.host) == place]
-            beside.sort(key=lambda other: -len(commonprefix([other.target, page.target])))
-            yield _difference(page, beside if page.host else [])
-        before, page = page, after
+def _parted_runs(rows: Iterable[_Record]) -> Iterator[_Record]:
+    """The range's number, if the two pages around one of its cuts are a page and its copy."""
+    for page, following in pairwise(map(_parsed, rows)):
+        at_cut = page.is_visitor != following.is_visitor
+        if at_cut and (_is_copy(page, following) or _is_copy(following, page)):
+            yield {"range_no": page.range_no}
+            return
+
+
+def _distant_witnesses(visited: DataFrame, parted: DataFrame, n_ranges: int) -> DataFrame:
+    """For each range in ``parted``, the nearest witness that the ranges on either side offer."""
+    pages = visited.join(parted, "range_no", "left_semi")
+    offers = stage(_by_range(pages, n_ranges, _outermost_witnesses, _WITNESSES))
+    # The window sees one row of fixed width per side for at most ordering.MAX_RANGES ranges.
+    in_order = Window.partitionBy("side").orderBy("range_no")
+    onwards = F.sequence("range_no", F.lead("range_no", 1, n_ranges - 1).over(in_order))
+    backwards = F.sequence(F.lag("range_no", 1, 0).over(in_order), "range_no")
+    reach = F.when(F.col("side") == _BEFORE, onwards).otherwise(backwards).alias("reach")
+    return (
+        offers.join(F.broadcast(offers.select("range_no", "side", reach)), ["range_no", "side"])
+        .withColumn("range_no", F.explode(F.array_remove("reach", F.col("range_no"))))
+        .join(parted, "range_no", "left_semi")
+    )
+
+
+def _outermost_witnesses(rows: Iterable[_Record]) -> Iterator[_Record]:
+    """The witness before the range's last page and that after its first, where it can tell them.
+
+    A null witness means that the host ends there.
+    """
+    found = {}
+    for page, following in pairwise(map(_parsed, rows)):
+        if not following.is_visitor and not _is_copy(page, following):
+            found[_BEFORE] = _witness(page, following)
+        if _AFTER not in found and not page.is_visitor and not _is_copy(following, page):
+            found[_AFTER] = _witness(following, page)
+    for side, witness in found.items():
+        yield {"range_no": page.range_no, "side": side, "witness": witness and witness._asdict()}
+
+
+def _differences(rows: Iterable[_Record]) -> Iterator[_Record]:
+    """The results of one range. A page that is followed by its copy waits for the run to end."""
+    page, nearest = None, {_BEFORE: None, _AFTER: None}
+    with SpooledTemporaryFile(PORTION_SIZE) as waiting:
+
+        def end_run(last: _Page, after: _Witness | None) -> Iterator[_Record]:
+            for member, before in _take_all(waiting):
+                yield _difference(member, before, after)
+            if not last.is_visitor:
+                yield _difference(last, nearest[_BEFORE], after)
+
+        for row in rows:
+            if row.get("side"):
+                nearest[row["side"]] = row["witness"] and _Witness(**row["witness"])
+                continue
+            following = _parsed(row)
+            if page:
+                if not _is_copy(following, page):
+                    yield from end_run(page, _witness(following, page))
+                elif not page.is_visitor:
+                    _put(waiting, page, nearest[_BEFORE])
+                if not _is_copy(page, following):
+                    nearest[_BEFORE] = _witness(page, following)
+            page = following
+        if page:
+            yield from end_run(page, nearest[_AFTER])
+
+
+def _put(waiting: IO[bytes], page: _Page, before: _Witness | None) -> None:
+    """Write plain tuples, because a task cannot import the classes by name."""
+    plain = page._replace(lines=[*map(tuple, page.lines)])
+    pickle.dump((tuple(plain), before and tuple(before)), waiting)
+
+
+def _take_all(waiting: IO[bytes]) -> Iterator[tuple[_Page, _Witness | None]]:
+    end = waiting.tell()
+    waiting.seek(0)
+    while waiting.tell() < end:
+        (*fields, lines), before = pickle.load(waiting)
+        yield _Page(*fields, [*map(Line._make, lines)]), before and _Witness(*before)
+    waiting.seek(0)
+
+
+def _parsed(row: _Record) -> _Page:
+    return _Page(*[row[name] for name in _Page._fields[:-1]], visible_lines(row["html"]))
+
+
+def _share_host(other: _Page, page: _Page) -> bool:
+    return other.host == page.host != ""
+
+
+def _is_copy(other: _Page, page: _Page) -> bool:
+    return _share_host(other, page) and _leave_too_little([it.text for it in other.lines], page)
+
+
+def _leave_too_little(theirs: list[str], page: _Page) -> bool:
+    """Whether less than ``MIN_OWN_SHARE`` of the page's text fails to align with these lines."""
+    ours = [line.text for line in page.lines]
+    sizes = {number: len(ours[number]) for number in _possible_main_lines(page.lines)}
+    least, known = MIN_OWN_SHARE * sum(sizes.values()), set(theirs)
+    # Lines that the other page lacks cannot align, which settles most pairs.
+    if sum(size for number, size in sizes.items() if ours[number] not in known) >= least:
+        return False
+    return sum(sizes[number] for number in sizes.keys() - common_positions(ours, theirs)) < least
+
+
+def _witness(other: _Page, page: _Page) -> _Witness | None:
+    if not _share_host(other, page):
+        return None
+    closeness = len(commonprefix([other.target, page.target]))
+    return _Witness(other.page_id, closeness, [line.text for line in other.lines])
 
 
-def _difference(page: _Page, nearest_first: list[_Page]) -> dict[str, Any]:
+def _difference(page: _Page, before: _Witness | None, after: _Witness | None) -> _Record:
     texts = [line.text for line in page.lines]
     possible = _possible_main_lines(page.lines)
-    least = MIN_OWN_SHARE * sum(len(texts[number]) for number in possible)
-    neighbour_id, deleted = None, set()
-    for neighbour in nearest_first:
-        aligned = common_positions(texts, [line.text for line in neighbour.lines])
-        shared = {number for number in aligned if not _is_article_prose(page.lines[number])}
-        if sum(len(texts[number]) for number in set(possible).difference(aligned)) >= least:
-            neighbour_id, deleted = neighbour.page_id, shared
-            break
+    usable = [it for it in (before, after) if it and not _leave_too_little(it.texts, page)]
+    neighbour = max(usable, key=lambda it: it.closeness, default=None)
+    aligned = common_positions(texts, neighbour.texts) if neighbour else []
+    deleted = {number for number in aligned if not _is_article_prose(page.lines[number])}
     return {
         "page_id": page.page_id,
         "url": page.url,
         "text": " ".join(texts[number] for number in possible if number not in deleted),
-        "neighbour_id": neighbour_id,
+        "neighbour_id": neighbour and neighbour.page_id,
         "n_shared_lines": len(deleted),
     }
 

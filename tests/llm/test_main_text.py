@@ -81,10 +81,38 @@ def test_the_nearest_path_is_taken_unless_it_is_a_copy(spark):
         for number, (path, seed) in enumerate(paths.items())
     ]
     found = records(extract_main_text(table(spark, "pages", rows)).orderBy("page_id"))
-    assert column(found, "neighbour_id") == [1, 2, 1, 4, 3]
+    assert column(found, "neighbour_id") == [1, 2, 1, 1, 3]
     assert column(found, "text") == [story(seed) for seed in paths.values()]
 
 
+@pytest.mark.parametrize("rows_per_range", [1000, 3])
+def test_a_run_of_copies_meets_the_nearest_page_outside_it(spark, monkeypatch, rows_per_range):
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_RANGE", rows_per_range)
+    # Each run's address, its number of pages, and the page that they should be compared with.
+    runs = [("a/about", 1, 100), ("a/news/1", 15, 200), ("a/news/2", 3, 114)]
+    runs += [("b/1", 12, 400), ("b/2", 12, 311), ("c/1", 12, None)]
+    rows, expected = [], Counter()
+    for run_no, (address, size, neighbour_id) in enumerate(runs):
+        whole = " ".join(line.text for line in visible_lines(unmarked_page(story(run_no))))
+        for page_id in range(100 * run_no, 100 * run_no + size):
+            rows.append((page_id, f"http://{address}?v={page_id}", unmarked_page(story(run_no))))
+            expected[page_id, story(run_no) if neighbour_id else whole, neighbour_id] += 1
+    for n in range(901, 910):
+        rows.append((n, f"http://d/1?v={n}", unmarked_page(story("near"), f"v{n}")))
+        expected[n, f"{story('near')} v{n}", 910] += 1
+    rows.append((910, "http://d/2", unmarked_page(story("other"))))
+    expected[910, story("other"), 909] += 1
+    found = extract_main_text(table(spark, "pages", rows))
+    assert bag(found, "page_id", "text", "neighbour_id") == expected
+
+
+def test_a_page_is_not_emptied_by_the_neighbour_of_its_copy(spark):
+    bodies = [[story(0), story(1)], [story(0), story(2)], [story(0)], [story(3)]]
+    rows = [(n, f"http://a.com/{n}", unmarked_page(*body)) for n, body in enumerate(bodies)]
+    found = extract_main_text(table(spark, "pages", rows)).where("page_id = 2")
+    assert bag(found, "text", "neighbour_id") == {(story(0), 3): 1}
+
+
 def test_markup_removes_changing_furniture_and_saves_quoted_prose(spark):
     def page(n):
         return f"""<body class="has-sidebar"><header>Site {n}</header><nav>Menu {n}</nav>
