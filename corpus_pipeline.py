@@ -31,7 +31,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds half of an item of ``benchmark``. Null texts stay."""
+    """Drop every row that holds half or a long passage of a ``benchmark`` item. Null texts stay."""
     return keep_uncontaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 

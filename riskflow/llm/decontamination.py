@@ -40,12 +40,14 @@ class Overlap:
     """When a document holds an item.
 
     Tiles of at least ``min_tile`` terms must cover ``min_coverage`` of the item's terms, and also
-    ``min_terms`` of them or, in a shorter item, all.
+    ``min_terms`` of them or, in a shorter item, all. One tile of ``long_tile`` terms is enough on
+    its own, however long the item is.
     """
 
     min_tile: int = 4
     min_coverage: float = 0.5
     min_terms: int = 8
+    long_tile: int = 13
 
 
 def find_matches(
@@ -101,6 +103,7 @@ class _SeedIndex:
 
     def __init__(self, items: pa.Table, overlap: Overlap):
         self._width = overlap.min_tile
+        self._long_tile = overlap.long_tile
         self._item_ids = items["item_id"].to_pylist()
         self._terms = terms(items["text"].combine_chunks())
         seeds = windows(self._terms, self._width)
@@ -121,7 +124,8 @@ class _SeedIndex:
                 item_terms = self._terms.of(item)
                 tiles = greedy_tiles(item_terms, texts.of(row), self._width)
                 covered = sum(tile.length for tile in tiles)
-                if covered >= self._needed[item]:
+                longest = max((tile.length for tile in tiles), default=0)
+                if covered >= self._needed[item] or longest >= self._long_tile:
                     yield {
                         "digest": batch["digest"][row].as_py(),
                         "item_id": self._item_ids[item],
@@ -135,7 +139,8 @@ class _SeedIndex:
         items, firsts = np.unique(self._item_of_seed[places], return_index=True)
         new_terms = np.minimum(np.diff(places, prepend=0), self._width)
         new_terms[firsts] = self._width
-        return items[np.add.reduceat(new_terms, firsts) >= self._needed[items]]
+        enough = np.minimum(self._needed[items], self._long_tile)
+        return items[np.add.reduceat(new_terms, firsts) >= enough]
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:

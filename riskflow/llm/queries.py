@@ -77,7 +77,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, whether it holds half of a benchmark item, and which passages match."""
+    """Whether each document holds half or a long passage of a benchmark item, and what matches."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return flag_contaminated(documents, read_corpus_table(spark, data_dir, "benchmark"))
 

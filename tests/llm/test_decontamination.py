@@ -54,10 +54,12 @@ def test_reordered_and_partial_passages_are_measured(spark, either_join):
         (", ".join(ITEM).upper(), 1.0),
         (quoting(ITEM[30:], ITEM[10:30], ITEM[:10]), 1.0),
         (quoting(ITEM[:20]), 0.5),
-        (quoting(ITEM[:19]), 0.0),
+        (quoting(ITEM[:10], ITEM[10:19]), 0.0),
         (quoting(*[ITEM[:10]] * 5), 0.0),
         (quoting(ITEM[::-1]), 0.0),
         (f"{prose('long', 60_000)} {' '.join(ITEM)}", 1.0),
+        (quoting(ITEM[:10], ITEM[10:20]), 0.5),
+        (quoting(ITEM[:19]), 19 / 40),
     ]
     benchmark = table(spark, "benchmark", [(7, " ".join(ITEM)), (3, " ".join(ITEM))])
     rows = documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])
@@ -71,6 +73,18 @@ def test_reordered_and_partial_passages_are_measured(spark, either_join):
     assert clean.columns == rows.columns and sorted(bag(clean, "doc_id")) == [(4,), (5,), (6,)]
 
 
+def test_one_long_passage_counts_however_long_the_item_is(spark):
+    short, long = prose("short item", 59).split(), prose("long item", 1000).split()
+    benchmark = table(spark, "benchmark", [(1, " ".join(short)), (2, " ".join(long))])
+    passages = [short[15:44], long[-13:], long[:12], [*long[:12], "filler", *long[50:62]]]
+    rows = documents(spark, [(n, f"start {' '.join(it)} end") for n, it in enumerate(passages)])
+    found = flag_contaminated(rows, benchmark)
+    assert bag(found, "doc_id", "item_id", "coverage") == Counter(
+        [(0, 1, 29 / 59), (1, 2, 13 / 1000), (2, None, 0.0), (3, None, 0.0)]
+    )
+    assert sorted(bag(keep_uncontaminated(rows, benchmark), "doc_id")) == [(2,), (3,)]
+
+
 def test_odd_rows_and_odd_items(spark):
     rows = with_odd_ids(ODD_TEXTS)
     items = [(1, None), (2, ""), (3, "one"), (None, "again " * 50), (None, "again " * 50)]
