@@ -235,3 +235,27 @@ def test_lasting_drift_starts_a_run_each_night_and_each_log_row_is_counted_once(
     assert column(nights, "n_recent") == [0, 20, 40, 60, 80]
     assert column(nights, "run_status") == [None, *[NOT_PROMOTED] * 4]
     assert sum(counted) == store.predictions.read().count() == 120
+
+
+def test_nights_fitted_ahead_of_a_promotion_are_not_fitted_again(
+    spark, training_rows, registry, store, tmp_path, monkeypatch
+):
+    fitted, train = [], Recipe.train
+
+    def counting(recipe, split):
+        fitted.append(split.cutoff)
+        return train(recipe, split)
+
+    monkeypatch.setattr(Recipe, "train", counting)
+    first = datetime(2025, 9, 24, 12, tzinfo=UTC)
+    calls = [call(no, first + timedelta(days=no), phone_change=500) for no in range(4)]
+    deliver(tmp_path, "api_requests", calls)
+    policy = DriftPolicy(threshold=5, min_rows=20)
+    recipe = Recipe([BoostingParams(tree_count=3)], always_cross_validate=False)
+    loop = ClosedLoop(lambda: training_rows, registry, store, policy, recipe)
+    loop.start(stream_table(spark, str(tmp_path), "api_requests")).awaitTermination()
+
+    runs = records(loop.report().where("run_status IS NOT NULL").orderBy("check_date"))
+    assert column(runs, "model_version")[:2] == ["9", "12"]
+    assert column(runs, "check_date") == [date(2025, 9, day) for day in (25, 26, 27)]
+    assert sorted(fitted) == column(runs, "check_date")
